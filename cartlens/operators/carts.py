@@ -50,7 +50,8 @@ def cart_summary(events: DataFrame, scope: str = "day", include_failed: bool = T
     """One row per cart of a non-null user, from a single partial aggregation.
 
     Columns: the cart key, ``rows`` (all events), ``last_checkout`` (latest
-    successful checkout, null if none), ``has_cart_events``,
+    successful checkout, null if none), ``last_cart_event`` (latest cart-row
+    time), ``successful_checkouts`` (count), ``has_cart_events``,
     ``has_abandoned`` and, per cart type, whether the cart holds an abandoned
     row of that type. A type has an abandoned row when the cart has no
     successful checkout and a row of the type, or the type's latest
@@ -63,6 +64,8 @@ def cart_summary(events: DataFrame, scope: str = "day", include_failed: bool = T
         F.count(F.lit(1)).alias("rows"),
         F.max(F.when(is_successful_checkout(), ts)).alias("last_checkout"),
         F.count_if(is_cart_event()).alias("_cart_rows"),
+        F.max(F.when(is_cart_event(), ts)).alias("last_cart_event"),
+        F.count_if(is_successful_checkout()).alias("successful_checkouts"),
     ]
     for t in CART_TYPES:
         of_type = F.coalesce(F.col("activity_type") == t, F.lit(False)) & counted
@@ -80,6 +83,8 @@ def cart_summary(events: DataFrame, scope: str = "day", include_failed: bool = T
         *k,
         "rows",
         "last_checkout",
+        "last_cart_event",
+        "successful_checkouts",
         (F.col("_cart_rows") > 0).alias("has_cart_events"),
         *[flag.alias(name) for name, flag in flags.items()],
     )

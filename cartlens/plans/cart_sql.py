@@ -8,6 +8,12 @@ Tables are visible as views named after the Parquet tables.
 from __future__ import annotations
 
 CART_TYPES_SQL = "('cart-add', 'cart-update', 'cart-remove')"
+# Columns of the parsed activity table in published order.
+ACTIVITY_COLS_SQL = (
+    "landing_date, source_file, line_no, user_id, timestamp, session_id, activity_type, status, login_method, "
+    "logout_reason, failure_reason, product_id, product_name, category, quantity, cart_price, order_id, "
+    "cart_total_amount, item_count, payment_method"
+)
 RESET_TYPES_SQL = "('cart-update', 'cart-remove')"
 
 
@@ -79,16 +85,16 @@ SELECT landing_date, user_id, max(timestamp) AS last_checkout FROM cart_activity
 WHERE activity_type = 'checkout' AND status = 'success' AND user_id IS NOT NULL AND timestamp IS NOT NULL
 GROUP BY landing_date, user_id"""
 
-ABANDONED_CART_EVENTS_SQL = _with("SELECT * FROM abandoned")
-ABANDONED_CART_EVENTS_ALL_DAYS_SQL = _with("SELECT * FROM abandoned", scope="all")
-ABANDONED_CART_EVENTS_SUCCESS_ONLY_SQL = _with("SELECT * FROM abandoned", success_only=True)
-FLAGGED_CART_EVENTS_SQL = _with("SELECT * FROM flagged")
-FLAGGED_CART_EVENTS_LOSSLESS_SQL = _with("SELECT * EXCLUDE (ab), ab AS abandoned FROM flags")
+ABANDONED_CART_EVENTS_SQL = _with(f"SELECT {ACTIVITY_COLS_SQL} FROM abandoned")
+ABANDONED_CART_EVENTS_ALL_DAYS_SQL = _with(f"SELECT {ACTIVITY_COLS_SQL} FROM abandoned", scope="all")
+ABANDONED_CART_EVENTS_SUCCESS_ONLY_SQL = _with(f"SELECT {ACTIVITY_COLS_SQL} FROM abandoned", success_only=True)
+FLAGGED_CART_EVENTS_SQL = _with(f"SELECT {ACTIVITY_COLS_SQL}, abandoned FROM flagged")
+FLAGGED_CART_EVENTS_LOSSLESS_SQL = _with(f"SELECT {ACTIVITY_COLS_SQL}, ab AS abandoned FROM flags")
 LATEST_CART_RESET_SQL = _with(
     "SELECT landing_date, user_id, product_id, timestamp AS reset_time, activity_type AS reset_action,"
     " quantity AS reset_quantity FROM resets"
 )
-OPEN_CART_LINES_SQL = _with("SELECT * FROM counting_rows")
+OPEN_CART_LINES_SQL = _with(f"SELECT {ACTIVITY_COLS_SQL} FROM counting_rows")
 PRODUCT_LINE_TOTALS_SQL = _with(
     "SELECT landing_date, user_id, product_id, coalesce(sum(quantity), 0) AS final_quantity,"
     " coalesce(sum(value), 0) AS product_cart_price FROM counting GROUP BY ALL"

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.schemas import ACTIVITY_COLUMNS
+
 ACTIVITY = "cart_activity"
 CUSTOMERS = "customer_master"
 ACTIVITY_LANDING = "activity_landing"
@@ -22,7 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ACTIVITY)
+    """The parsed activity log, columns in published order."""
+    return read_table(spark, data_dir, ACTIVITY).select(*ACTIVITY_COLUMNS)
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
