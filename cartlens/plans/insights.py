@@ -463,3 +463,7 @@ SELECT session_id, count(DISTINCT user_id) AS users, count(*) AS events, min(tim
        max(timestamp) AS session_end, date_diff('microsecond', min(timestamp), max(timestamp)) / 1e6 AS duration_seconds,
        coalesce(bool_or(activity_type = 'checkout' AND status = 'success'), false) AS purchased
 FROM cart_activity WHERE session_id IS NOT NULL GROUP BY session_id"""
+
+CORRUPT_LANDING_LINES_SQL = """
+SELECT source_file, line_no, line FROM activity_landing
+WHERE trim(line) <> '' AND (NOT json_valid(line) OR json_type(line) <> 'OBJECT')"""
