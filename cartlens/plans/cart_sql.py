@@ -21,7 +21,9 @@ def _on(keys: list[str], left: str, right: str) -> str:
     return " AND ".join(f"{left}.{k} = {right}.{k}" for k in keys)
 
 
-def cart_ctes(scope: str = "day", success_only: bool = False, rows: str = "abandoned", value: str = "unit") -> str:
+def cart_ctes(
+    scope: str = "day", success_only: bool = False, rows: str = "abandoned", value: str = "unit", source: str = "cart_activity"
+) -> str:
     """WITH-clause bodies defining last_checkout, flags, abandoned, flagged, resets, counting_rows,
     counting and totals for one variant of the cart rules."""
     k = ["landing_date", "user_id"] if scope == "day" else ["user_id"]
@@ -31,12 +33,12 @@ def cart_ctes(scope: str = "day", success_only: bool = False, rows: str = "aband
     price = "cart_price" if value == "unit" else "quantity * cart_price"
     return f"""
 last_checkout AS (
-  SELECT {kc}, max(timestamp) AS l FROM cart_activity
+  SELECT {kc}, max(timestamp) AS l FROM {source}
   WHERE activity_type = 'checkout' AND status = 'success' AND user_id IS NOT NULL
   GROUP BY {kc}),
 flags AS (
   SELECT a.*, coalesce(c.l IS NULL OR a.timestamp > c.l, false) AS ab
-  FROM cart_activity a LEFT JOIN last_checkout c ON {_on(k, 'a', 'c')}
+  FROM {source} a LEFT JOIN last_checkout c ON {_on(k, 'a', 'c')}
   WHERE a.activity_type IN {CART_TYPES_SQL}{status}),
 abandoned AS (SELECT * EXCLUDE (ab) FROM flags WHERE ab),
 flagged AS (

@@ -466,4 +466,4 @@ FROM cart_activity WHERE session_id IS NOT NULL GROUP BY session_id"""
 
 CORRUPT_LANDING_LINES_SQL = """
 SELECT source_file, line_no, line FROM activity_landing
-WHERE trim(line) <> '' AND (NOT json_valid(line) OR json_type(line) <> 'OBJECT')"""
+WHERE trim(line) <> '' AND NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"""

@@ -237,12 +237,12 @@ SELECT CAST(strptime(regexp_extract(source_file, 'raw/([0-9]{{8}})/', 1), '%Y%m%
   TRY_CAST({_J.format('cart_total_amount')} AS DECIMAL(12,2)) AS cart_total_amount,
   TRY_CAST({_J.format('item_count')} AS BIGINT) AS item_count, {_J.format('payment_method')} AS payment_method
 FROM activity_landing
-WHERE trim(line) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'"""
+WHERE trim(line) <> '' AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"""
 
 LANDING_SCHEMA_DRIFT_SQL = """
-WITH l AS (SELECT source_file, line, json_valid(line) AND json_type(line) = 'OBJECT' AS ok
+WITH l AS (SELECT source_file, line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS ok
            FROM activity_landing WHERE trim(line) <> ''),
-k AS (SELECT source_file, ok, CASE WHEN ok THEN json_keys(line) END AS keys FROM l)
+k AS (SELECT source_file, ok, json_keys(CASE WHEN ok THEN line END) AS keys FROM l)
 SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE NOT ok) AS bad_lines,
   count(*) FILTER (WHERE ok AND NOT list_has_all(keys, ['timestamp', 'user_id', 'session_id', 'activity_type',
     'status'])) AS missing_core,
@@ -260,7 +260,7 @@ WITH parsed AS (
          json_extract_string(o, '$.region') AS region, json_extract_string(o, '$.ip_address') AS ip_address,
          source_file, landed_at
   FROM (SELECT source_file, landed_at, unnest(CAST(body AS JSON[])) AS o FROM customer_landing
-        WHERE json_valid(body) AND json_type(body) = 'ARRAY')),
+        WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END)),
 records AS (SELECT user_id, name, user_email, phone_number, address, device_type, region, ip_address, source_file,
                    landed_at FROM customer_master UNION ALL SELECT * FROM parsed),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY landed_at DESC, source_file DESC,
