@@ -1,0 +1,42 @@
+"""Row counts of each stage of the daily jobs per landing day, for run logs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartlens.functions.predicates import is_cart_event
+from cartlens.operators import carts, reports
+from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy
+
+
+def _per_day(df: DataFrame, name: str) -> DataFrame:
+    return df.groupBy("landing_date").agg(F.count(F.lit(1)).alias(name))
+
+
+def stage_row_counts(events: DataFrame, customers: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per landing day: events, cart events, abandoned, flagged, open cart lines, report and trend-table rows.
+
+    Abandoned and flagged counts come from one pass over the flagged cart
+    rows; the per-day counts of each stage are small and joined on the day.
+    """
+    base = events.groupBy("landing_date").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(is_cart_event()).alias("cart_events")
+    )
+    flags = carts.flag_cart_rows(events, policy=policy).groupBy("landing_date").agg(
+        F.count_if("abandoned").alias("abandoned_events"),
+        F.count_if(F.col("abandoned") | ~F.col("type_has_abandoned")).alias("flagged_events"),
+    )
+    stages = [
+        flags,
+        _per_day(carts.open_cart_lines(carts.abandoned_events(events, policy=policy), policy=policy), "open_cart_lines"),
+        _per_day(reports.promotion_report(events, customers, policy=policy), "report_rows"),
+        _per_day(reports.enriched_events(events, customers, policy=policy), "enriched_rows"),
+    ]
+    out = base
+    for stage in stages:
+        out = out.join(stage, "landing_date", "left")
+    names = ["abandoned_events", "flagged_events", "open_cart_lines", "report_rows", "enriched_rows"]
+    return out.select(
+        "landing_date", "events", "cart_events", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names]
+    )

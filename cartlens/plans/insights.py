@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import approx, customers as cust, history, insights, quality, sessions
+from cartlens.plans import cart_sql
 from cartlens.plans.cart_sql import CART_TYPES_SQL, cart_ctes
 from cartlens.sources.tables import activity, customers
 
@@ -467,3 +468,47 @@ FROM cart_activity WHERE session_id IS NOT NULL GROUP BY session_id"""
 CORRUPT_LANDING_LINES_SQL = """
 SELECT source_file, line_no, line FROM activity_landing
 WHERE trim(line) <> '' AND NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"""
+
+
+def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of each daily-job stage per landing day."""
+    from cartlens.operators.stages import stage_row_counts as counts
+
+    return counts(activity(spark, data_dir), customers(spark, data_dir))
+
+
+def shared_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids linked by a shared e-mail or phone number."""
+    return cust.shared_identity_groups(customers(spark, data_dir))
+
+
+def _daily_count(sql: str, name: str) -> str:
+    return f"(SELECT landing_date, count(*) AS {name} FROM ({sql}) GROUP BY landing_date)"
+
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT ev.landing_date, ev.events, ev.cart_events,
+       coalesce(ab.abandoned_events, 0) AS abandoned_events, coalesce(fl.flagged_events, 0) AS flagged_events,
+       coalesce(oc.open_cart_lines, 0) AS open_cart_lines, coalesce(rp.report_rows, 0) AS report_rows,
+       coalesce(en.enriched_rows, 0) AS enriched_rows
+FROM (SELECT landing_date, count(*) AS events,
+             count(*) FILTER (WHERE activity_type IN {CART_TYPES_SQL}) AS cart_events
+      FROM cart_activity GROUP BY landing_date) ev
+LEFT JOIN {_daily_count(cart_sql.ABANDONED_CART_EVENTS_SQL, "abandoned_events")} ab USING (landing_date)
+LEFT JOIN {_daily_count(cart_sql.FLAGGED_CART_EVENTS_SQL, "flagged_events")} fl USING (landing_date)
+LEFT JOIN {_daily_count(cart_sql.OPEN_CART_LINES_SQL, "open_cart_lines")} oc USING (landing_date)
+LEFT JOIN {_daily_count(cart_sql.DAILY_PROMOTION_REPORT_SQL, "report_rows")} rp USING (landing_date)
+LEFT JOIN {_daily_count(cart_sql.DAILY_ENRICHED_EVENTS_SQL, "enriched_rows")} en USING (landing_date)"""
+
+SHARED_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT user_id, ident FROM (
+    SELECT user_id, 'e:' || lower(trim(user_email)) AS ident FROM customer_master
+    WHERE user_id IS NOT NULL AND length(lower(trim(user_email))) > 0
+    UNION ALL
+    SELECT user_id, 'p:' || regexp_replace(phone_number, '[^0-9]', '', 'g') FROM customer_master
+    WHERE user_id IS NOT NULL AND length(regexp_replace(phone_number, '[^0-9]', '', 'g')) >= 7)),
+edges AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM links a JOIN links b ON a.ident = b.ident),
+reach(u, v) AS (SELECT u, v FROM edges UNION SELECT r.u, e.v FROM reach r JOIN edges e ON r.v = e.u)
+SELECT u AS user_id, min(v) AS group_id, count(DISTINCT v) AS group_size FROM reach GROUP BY u
+HAVING count(DISTINCT v) >= 2"""
