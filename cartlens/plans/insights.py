@@ -249,7 +249,7 @@ counted AS (
   LEFT JOIN last_checkout c USING (landing_date, user_id)
   WHERE a.status = 'failed' AND a.failure_reason IS NOT NULL AND (c.l IS NULL OR a.timestamp > c.l)),
 g AS (SELECT activity_type, failure_reason, count(*) AS failures FROM counted GROUP BY ALL)
-SELECT *, CAST(row_number() OVER (ORDER BY failures DESC, activity_type, failure_reason) AS INT) AS position
+SELECT *, CAST(row_number() OVER (ORDER BY failures DESC, activity_type NULLS FIRST, failure_reason NULLS FIRST) AS INT) AS position
 FROM g ORDER BY position LIMIT 10"""
 
 FAILURE_REASONS_ALL_EVENTS_SQL = """
@@ -318,14 +318,14 @@ FROM u JOIN d USING (landing_date) WHERE user_id IS NOT NULL AND events / n >= 0
 
 PRODUCT_CATALOG_SNAPSHOT_SQL = """
 WITH r AS (SELECT * FROM cart_activity WHERE activity_type IN ('cart-add', 'cart-update', 'cart-remove')
-           AND product_id IS NOT NULL AND timestamp IS NOT NULL)
-SELECT product_id,
-  arg_max(product_name, (timestamp, source_file, line_no)) AS product_name,
-  arg_max(category, (timestamp, source_file, line_no)) AS category,
-  arg_max(cart_price, (timestamp, source_file, line_no)) AS cart_price,
-  min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(*) AS cart_events,
-  count(DISTINCT cart_price) AS prices
-FROM r GROUP BY product_id"""
+           AND product_id IS NOT NULL AND timestamp IS NOT NULL),
+latest AS (SELECT * FROM (SELECT product_id, product_name, category, cart_price,
+             row_number() OVER (PARTITION BY product_id ORDER BY timestamp DESC, source_file DESC, line_no DESC) AS rn
+           FROM r) WHERE rn = 1),
+stats AS (SELECT product_id, min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(*) AS cart_events,
+                 count(DISTINCT cart_price) AS prices FROM r GROUP BY product_id)
+SELECT l.product_id, l.product_name, l.category, l.cart_price, s.first_seen, s.last_seen, s.cart_events, s.prices
+FROM latest l JOIN stats s USING (product_id)"""
 
 LATE_LANDING_REPORT_SQL = """
 WITH f AS (SELECT source_file, landing_date, count(*) AS n, max(timestamp) AS last FROM cart_activity GROUP BY ALL)

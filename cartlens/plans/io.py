@@ -209,13 +209,6 @@ CART_TOTALS_CSV_EXPORT_SQL = cart_sql.TREND_CART_TOTALS_SQL
 DAILY_PROMOTION_REPORT_SQL = cart_sql.DAILY_PROMOTION_REPORT_SQL
 DAILY_ENRICHED_EVENTS_SQL = cart_sql.DAILY_ENRICHED_EVENTS_SQL
 
-PUBLISH_DAILY_OUTPUTS_SQL = f"""WITH {cart_sql.cart_ctes()},
-days AS (SELECT DISTINCT landing_date FROM cart_activity),
-report AS (SELECT s.landing_date, count(*) AS n FROM segments s JOIN customer_master c ON s.user_id = c.user_id
-           GROUP BY ALL)
-SELECT d.landing_date, 'promotion_report' AS output, coalesce(r.n, 0) AS rows
-FROM days d LEFT JOIN report r USING (landing_date)"""
-
 PUBLISHED_REPORT_PREVIEW_SQL = (
     f"SELECT * FROM ({cart_sql.DAILY_PROMOTION_REPORT_SQL}) "
     "ORDER BY landing_date NULLS FIRST, user_id NULLS FIRST, name NULLS FIRST, user_email NULLS FIRST, "
@@ -268,3 +261,25 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY landed_at
       device_type DESC NULLS LAST, region DESC NULLS LAST, ip_address DESC NULLS LAST) AS rn
     FROM records WHERE user_id IS NOT NULL)
 SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1"""
+
+INGEST_CUSTOMER_FILES_SQL = """
+SELECT json_extract_string(o, '$.user_id') AS user_id, json_extract_string(o, '$.name') AS name,
+       json_extract_string(o, '$.user_email') AS user_email, json_extract_string(o, '$.phone_number') AS phone_number,
+       json_extract_string(o, '$.address') AS address, json_extract_string(o, '$.device_type') AS device_type,
+       json_extract_string(o, '$.region') AS region, json_extract_string(o, '$.ip_address') AS ip_address,
+       source_file, landed_at
+FROM (SELECT source_file, landed_at, unnest(CAST(body AS JSON[])) AS o FROM customer_landing
+      WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END)"""
+
+
+def _daily(sql: str, output: str) -> str:
+    return f"""SELECT d.landing_date, '{output}' AS output, coalesce(c.n, 0) AS rows
+FROM (SELECT DISTINCT landing_date FROM cart_activity) d
+LEFT JOIN (SELECT landing_date, count(*) AS n FROM ({sql}) GROUP BY landing_date) c USING (landing_date)"""
+
+
+PUBLISH_DAILY_OUTPUTS_SQL = (
+    _daily(cart_sql.DAILY_PROMOTION_REPORT_SQL, REPORT)
+    + "\nUNION ALL\n"
+    + _daily(cart_sql.DAILY_ENRICHED_EVENTS_SQL, ENRICHED)
+)
