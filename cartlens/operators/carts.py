@@ -26,8 +26,9 @@ from cartlens.functions.predicates import (
     is_reset,
     is_successful_checkout,
 )
-from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join
+from cartlens.operators.skew import DEFAULT_POLICY, SALT, SALTS, SkewPolicy, hot_keys, salted_join
 from cartlens.schemas import ACTIVITY_COLUMNS, TOTAL_MONEY
+from cartlens.sources.workspace import checkpoint_root
 
 # Columns whose hash spreads a hot key's rows over salts: a row's identity.
 ROW_ID = ["source_file", "line_no"]
@@ -111,20 +112,16 @@ def flag_cart_rows(
 
     Rows of a null user belong to no cart: they have no checkout, so they are
     always abandoned. With ``include_failed=False`` failed cart changes are
-    left out (the checkout time is unchanged).
+    left out (the checkout time is unchanged). The column ``_salts`` carries
+    how many salts the row's cart was split into (null for an ordinary cart);
+    the line operators reuse it, so a heavy cart stays spread out.
     """
     k = cart_keys(scope)
     summary = cart_summary(events, scope, include_failed)
     cart = events.where(is_cart_event() & _status_ok(include_failed))
     lookup = summary.select(*k, "last_checkout", *_TYPE_FLAG.values())
-    known = salted_join(
-        cart.where(F.col("user_id").isNotNull()),
-        lookup,
-        k,
-        "inner",
-        hot_keys(summary, k, "rows", policy),
-        ROW_ID,
-    )
+    hot = hot_keys(summary, k, "rows", policy)
+    known = salted_join(cart.where(F.col("user_id").isNotNull()), lookup, k, "inner", hot, ROW_ID, keep_salts=True)
     last = F.col("last_checkout")
     type_flag = F.lit(False)
     for t, name in _TYPE_FLAG.items():
@@ -134,16 +131,39 @@ def flag_cart_rows(
         "last_checkout",
         F.coalesce(last.isNull() | (F.col("timestamp") > last), F.lit(False)).alias("abandoned"),
         type_flag.alias("type_has_abandoned"),
+        F.col(SALTS),
     )
     unknown = cart.where(F.col("user_id").isNull()).select(
         *cart.columns,
         F.lit(None).cast("timestamp_ntz").alias("last_checkout"),
         F.lit(True).alias("abandoned"),
         F.lit(True).alias("type_has_abandoned"),
+        F.lit(None).cast("int").alias(SALTS),
     )
     return known.unionByName(unknown)
 
 
+def abandoned_rows(
+    events: DataFrame,
+    scope: str = "day",
+    include_failed: bool = True,
+    policy: SkewPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Abandoned cart rows with the cart's salt count, for the line operators."""
+    flags = flag_cart_rows(events, scope, include_failed, policy)
+    return flags.where("abandoned").select(*events.columns, SALTS)
+
+
+def flagged_rows(
+    events: DataFrame, lossless: bool = False, scope: str = "day", policy: SkewPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Flagged cart rows with the cart's salt count, for the line operators."""
+    flags = flag_cart_rows(events, scope, True, policy)
+    if not lossless:
+        flags = flags.where(F.col("abandoned") | ~F.col("type_has_abandoned"))
+    return flags.select(*events.columns, "abandoned", SALTS)
+
+
 def abandoned_events(
     events: DataFrame,
     scope: str = "day",
@@ -151,7 +171,7 @@ def abandoned_events(
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Cart events after the cart's last successful checkout (all, if none), columns unchanged."""
-    return flag_cart_rows(events, scope, include_failed, policy).where("abandoned").select(*events.columns)
+    return abandoned_rows(events, scope, include_failed, policy).drop(SALTS)
 
 
 def flag_cart_events(
@@ -167,10 +187,7 @@ def flag_cart_events(
     when its cart left a row of the same type abandoned. ``lossless=True``
     keeps every cart row.
     """
-    flags = flag_cart_rows(events, scope, True, policy)
-    if not lossless:
-        flags = flags.where(F.col("abandoned") | ~F.col("type_has_abandoned"))
-    return flags.select(*events.columns, "abandoned")
+    return flagged_rows(events, lossless, scope, policy).drop(SALTS)
 
 
 def _line_state(rows: DataFrame, line: list[str], payload: Sequence[str]) -> DataFrame:
@@ -180,29 +197,45 @@ def _line_state(rows: DataFrame, line: list[str], payload: Sequence[str]) -> Dat
         *[F.col(c) for c in ROW_ID],
         *[F.col(c) for c in payload if c not in ROW_ID],
     )
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if "_n" in rows.columns:
+        aggs.append(F.max("_n").alias("_n"))
     return rows.groupBy(*line).agg(
-        F.count(F.lit(1)).alias("rows"),
+        *aggs,
         F.min(F.when(is_reset() & F.col("timestamp").isNotNull(), reset)).alias("reset"),
     )
 
 
-def _counting(rows: DataFrame, keys: list[str], policy: SkewPolicy, payload: Sequence[str]) -> DataFrame:
+def _counting(rows: DataFrame, keys: list[str], payload: Sequence[str]) -> DataFrame:
     """Counting rows of each line: the latest reset once, plus adds strictly after it; all rows without a reset.
 
-    Returns the line keys plus ``payload`` columns.
+    The needed columns of the rows are checkpointed once to the session's
+    checkpoint folder: the per-line reset state and the join back to the rows
+    both read that copy, so the upstream scan and cart join run once. The
+    checkpoint also cuts the lineage, so a lost executor does not send the
+    job back to the scan. A line of a heavy
+    cart (``_salts`` set by :func:`flag_cart_rows`) is spread over its cart's
+    salts, and its state row is replicated to each salt. Returns the line keys
+    plus ``payload`` columns.
     """
     line = keys + ["product_id"]
     payload = [c for c in payload if c not in line]
-    in_line = rows.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    needed = list(dict.fromkeys(line + ROW_ID + ["timestamp", "activity_type"] + payload))
+    salts = F.coalesce(F.col(SALTS), F.lit(1)) if SALTS in rows.columns else F.lit(1)
+    in_line = rows.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).select(
+        *needed,
+        salts.alias("_n"),
+        F.pmod(F.xxhash64(*[F.col(c) for c in ROW_ID]), salts).cast("int").alias(SALT),
+    )
+    checkpoint_root(rows.sparkSession)
+    in_line = in_line.checkpoint(eager=True)
     state = _line_state(in_line, line, list(dict.fromkeys(["timestamp", "activity_type"] + payload)))
-    joined = salted_join(
-        in_line,
-        state.select(*line, F.col("reset.timestamp").alias("_reset_time")),
-        line,
-        "inner",
-        hot_keys(state, line, "rows", policy),
-        ROW_ID,
+    spread = state.select(
+        *line,
+        F.col("reset.timestamp").alias("_reset_time"),
+        F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias(SALT),
     )
+    joined = in_line.join(spread, [*line, SALT], "inner")
     reset_time = F.col("_reset_time")
     after_reset = joined.where(reset_time.isNull() | (is_add() & (F.col("timestamp") > reset_time)))
     resets = state.where(F.col("reset").isNotNull()).select(*line, *[F.col("reset." + c).alias(c) for c in payload])
@@ -222,10 +255,11 @@ def latest_cart_reset(rows: DataFrame, scope: str = "day") -> DataFrame:
     )
 
 
-def open_cart_lines(rows: DataFrame, scope: str = "day", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def open_cart_lines(rows: DataFrame, scope: str = "day") -> DataFrame:
     """The rows that still count for each line, with all columns of ``rows``."""
     keys = cart_keys(scope)
-    return _counting(rows, keys, policy, rows.columns).select(*rows.columns)
+    columns = [c for c in rows.columns if c != SALTS]
+    return _counting(rows, keys, columns).select(*columns)
 
 
 def _value(value_mode: str) -> Column:
@@ -243,25 +277,23 @@ def _sums(value_mode: str, quantity_name: str, value_name: str) -> list[Column]:
     ]
 
 
-def product_totals(
-    rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum", policy: SkewPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def product_totals(rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum") -> DataFrame:
     """Quantity and value per line over its counting rows (nulls skipped, empty sums 0)."""
     keys = cart_keys(scope)
-    counting = _counting(rows, keys, policy, ["quantity", "cart_price"])
+    counting = _counting(rows, keys, ["quantity", "cart_price"])
     return counting.groupBy(*keys, "product_id").agg(*_sums(value_mode, "final_quantity", "product_cart_price"))
 
 
-def cart_totals(
-    rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum", policy: SkewPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def cart_totals(rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum") -> DataFrame:
     """Quantity and value per cart over the counting rows of its lines.
 
     ``value_mode='unit_price_sum'`` adds unit prices, ignoring quantity;
-    ``'line_value'`` adds quantity times unit price.
+    ``'line_value'`` adds quantity times unit price. Rows from
+    :func:`abandoned_rows` or :func:`flagged_rows` carry their cart's salt
+    count, which keeps a heavy cart's lines spread over several tasks.
     """
     keys = cart_keys(scope)
-    counting = _counting(rows, keys, policy, ["quantity", "cart_price"])
+    counting = _counting(rows, keys, ["quantity", "cart_price"])
     return counting.groupBy(*keys).agg(*_sums(value_mode, "total_quantity", "total_cart_price"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.predicates import is_add, is_cart_event, is_checkout, is_failed, is_successful_checkout, safe_ratio
-from cartlens.operators.carts import ROW_ID, _counting, abandoned_events, cart_summary, cart_totals
+from cartlens.operators.carts import ROW_ID, _counting, abandoned_rows, cart_summary, cart_totals
 from cartlens.operators.customers import current_customers
 from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join
 from cartlens.schemas import TOTAL_MONEY
@@ -22,7 +22,7 @@ DAY = ["landing_date", "user_id"]
 def abandoned_carts(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Carts with at least one abandoned row, with their value (total_cart_price, 0 without counting lines)."""
     carts = cart_summary(events).where("has_abandoned").select(*DAY, "last_cart_event")
-    totals = cart_totals(abandoned_events(events, policy=policy), policy=policy)
+    totals = cart_totals(abandoned_rows(events, policy=policy))
     return carts.join(totals, DAY, "left").select(
         *DAY,
         "last_cart_event",
@@ -129,7 +129,7 @@ def failure_reason_trend_daily(events: DataFrame) -> DataFrame:
 
 def abandoned_value_by_category(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Lines, quantity and value left in abandoned carts per landing day and product category."""
-    counting = _counting(abandoned_events(events, policy=policy), DAY, policy, ["quantity", "cart_price", "category"])
+    counting = _counting(abandoned_rows(events, policy=policy), DAY, ["quantity", "cart_price", "category"])
     return counting.groupBy("landing_date", "category").agg(
         F.count_distinct("user_id", "product_id").alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
@@ -139,7 +139,7 @@ def abandoned_value_by_category(events: DataFrame, policy: SkewPolicy = DEFAULT_
 
 def top_abandoned_products(events: DataFrame, n: int = 20, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """The n products left in the most abandoned carts, with quantity and value left."""
-    counting = _counting(abandoned_events(events, policy=policy), DAY, policy, ["quantity", "cart_price"])
+    counting = _counting(abandoned_rows(events, policy=policy), DAY, ["quantity", "cart_price"])
     per_product = counting.groupBy("product_id").agg(
         F.count_distinct("landing_date", "user_id").alias("carts"),
         F.sum("quantity").cast("bigint").alias("quantity"),

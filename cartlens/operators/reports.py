@@ -9,11 +9,11 @@ from cartlens.functions.predicates import is_cart_event
 from cartlens.functions.segments import cart_status, discount_pct, price_bucket
 from cartlens.operators.carts import (
     ROW_ID,
-    abandoned_events,
+    abandoned_rows,
     cart_keys,
     cart_summary,
     cart_totals,
-    flag_cart_events,
+    flagged_rows,
 )
 from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join
 from cartlens.schemas import CUSTOMER_FIELDS, ENRICHED_COLUMNS
@@ -34,8 +34,8 @@ def cart_segments(
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Totals, status and bucket of every cart with counting lines among its abandoned rows."""
-    abandoned = abandoned_events(events, scope, include_failed, policy)
-    return segment_carts(cart_totals(abandoned, scope, value_mode, policy))
+    abandoned = abandoned_rows(events, scope, include_failed, policy)
+    return segment_carts(cart_totals(abandoned, scope, value_mode))
 
 
 def promotion_report(
@@ -69,7 +69,7 @@ def promotion_report(
 
 def trend_totals(events: DataFrame, scope: str = "day", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Cart totals over the flagged cart events (the flag value itself is ignored)."""
-    return cart_totals(flag_cart_events(events, False, scope, policy), scope, "unit_price_sum", policy)
+    return cart_totals(flagged_rows(events, False, scope, policy), scope, "unit_price_sum")
 
 
 def enriched_events(

@@ -60,19 +60,24 @@ def salted_join(
     how: str,
     hot: DataFrame,
     spread_by: Sequence[str],
+    keep_salts: bool = False,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``keys``, splitting the hot keys listed in ``hot``.
 
     ``spread_by`` are columns of ``big`` whose hash picks a row's salt; it must
     be deterministic so that a recomputed task sends each row to the same place.
     ``how`` is 'inner' or 'left' (rows of ``big`` are preserved).
+    ``keep_salts`` keeps the number of salts of each row's key as ``_salts``
+    (null for keys that are not hot).
     """
     keys = list(keys)
     hot_b = F.broadcast(hot)
     salt_of_row = F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col(SALTS)).cast("int")
     )
-    big_s = big.join(hot_b, keys, "left").withColumn(SALT, salt_of_row).drop(SALTS)
+    big_s = big.join(hot_b, keys, "left").withColumn(SALT, salt_of_row)
+    if not keep_salts:
+        big_s = big_s.drop(SALTS)
     small_s = (
         small.join(hot_b, keys, "left")
         .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)))

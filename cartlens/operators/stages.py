@@ -29,7 +29,7 @@ def stage_row_counts(events: DataFrame, customers: DataFrame, policy: SkewPolicy
     )
     stages = [
         flags,
-        _per_day(carts.open_cart_lines(carts.abandoned_events(events, policy=policy), policy=policy), "open_cart_lines"),
+        _per_day(carts.open_cart_lines(carts.abandoned_rows(events, policy=policy)), "open_cart_lines"),
         _per_day(reports.promotion_report(events, customers, policy=policy), "report_rows"),
         _per_day(reports.enriched_events(events, customers, policy=policy), "enriched_rows"),
     ]

@@ -50,17 +50,17 @@ def latest_cart_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandoned events that still count for their line after its latest reset."""
-    return carts.open_cart_lines(carts.abandoned_events(activity(spark, data_dir)))
+    return carts.open_cart_lines(carts.abandoned_rows(activity(spark, data_dir)))
 
 
 def product_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and value left in each abandoned cart line."""
-    return carts.product_totals(carts.abandoned_events(activity(spark, data_dir)))
+    return carts.product_totals(carts.abandoned_rows(activity(spark, data_dir)))
 
 
 def abandoned_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and value left in each abandoned cart."""
-    return carts.cart_totals(carts.abandoned_events(activity(spark, data_dir)))
+    return carts.cart_totals(carts.abandoned_rows(activity(spark, data_dir)))
 
 
 def trend_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
