@@ -512,3 +512,32 @@ edges AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM links a JOIN links
 reach(u, v) AS (SELECT u, v FROM edges UNION SELECT r.u, e.v FROM reach r JOIN edges e ON r.v = e.u)
 SELECT u AS user_id, min(v) AS group_id, count(DISTINCT v) AS group_size FROM reach GROUP BY u
 HAVING count(DISTINCT v) >= 2"""
+
+
+def abandonment_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active customer, the modelled chance of abandoning the next cart."""
+    from cartlens.operators.models import abandonment_propensity
+
+    return abandonment_propensity(activity(spark, data_dir), customers(spark, data_dir))
+
+
+def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer segments from cart and checkout behaviour."""
+    from cartlens.operators.models import behaviour_clusters
+
+    return behaviour_clusters(activity(spark, data_dir), customers(spark, data_dir))
+
+
+def co_abandoned_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products left together in abandoned carts, with the number of carts holding both."""
+    from cartlens.operators.pairs import co_abandoned_pairs
+
+    return co_abandoned_pairs(activity(spark, data_dir))
+
+
+CO_ABANDONED_PRODUCT_PAIRS_SQL = f"""WITH {cart_ctes()},
+lines AS (SELECT DISTINCT landing_date, user_id, product_id FROM abandoned
+          WHERE user_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS carts
+FROM lines a JOIN lines b ON a.landing_date = b.landing_date AND a.user_id = b.user_id AND a.product_id < b.product_id
+GROUP BY ALL"""
