@@ -54,9 +54,16 @@ def _block_product(pdf: pd.DataFrame) -> pd.DataFrame:
         b, names_b = incidence(bj)
     counts = a.T @ b
     rows, cols = np.nonzero(counts)
-    left, right = names_a[rows], names_b[cols]
-    keep = left < right
-    return pd.DataFrame({"product_a": left[keep], "product_b": right[keep], "carts": counts[rows, cols][keep]})
+    left, right, n = names_a[rows], names_b[cols], counts[rows, cols]
+    if bi == bj:
+        # One block against itself: the matrix is symmetric, keep each pair once.
+        keep = left < right
+        left, right, n = left[keep], right[keep], n[keep]
+    else:
+        # Two blocks hold disjoint products: each pair occurs once; put it in name order.
+        swap = left > right
+        left, right = np.where(swap, right, left), np.where(swap, left, right)
+    return pd.DataFrame({"product_a": left, "product_b": right, "carts": n})
 
 
 def co_abandoned_pairs(

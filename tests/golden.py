@@ -56,6 +56,11 @@ REGIONS = {
 
 
 def golden_events(spark: SparkSession, rows=EVENTS, day: dt.date = DAY, file: str = FILE) -> DataFrame:
+    return spark.createDataFrame(event_tuples(rows, day, file), ACTIVITY_SCHEMA)
+
+
+def event_tuples(rows, day: dt.date = DAY, file: str = FILE) -> list[tuple]:
+    """Activity-table tuples of (line, HH:MM, user, type, status, product, quantity, price, reason) rows."""
     data = []
     for line, hhmm, user, kind, status, product, qty, price, reason in rows:
         h, m = map(int, hhmm.split(":"))
@@ -65,7 +70,7 @@ def golden_events(spark: SparkSession, rows=EVENTS, day: dt.date = DAY, file: st
              None if product is None else "Item " + product, None if product is None else "Books", qty,
              None if price is None else Decimal(price), None, None, None, None)
         )
-    return spark.createDataFrame(data, ACTIVITY_SCHEMA)
+    return data
 
 
 def golden_customers(spark: SparkSession) -> DataFrame:
