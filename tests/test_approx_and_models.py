@@ -113,3 +113,13 @@ def test_clusters_recover_planted_groups(spark):
     for r in seg:
         groups[r.segment].add(int(r.user_id[4:]) % 2)
     assert all(len(g) == 1 for g in groups.values())
+
+
+def test_binned_auc_matches_pairwise_count(spark):
+    # Made-up scores and labels; the pairwise definition counts ties as one half.
+    data = [(0.1, 0.0), (0.4, 1.0), (0.35, 0.0), (0.8, 1.0), (0.8, 0.0), (0.65, 1.0), (0.2, 1.0)]
+    pos = [s for s, y in data if y == 1.0]
+    neg = [s for s, y in data if y == 0.0]
+    pairwise = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
+    df = spark.createDataFrame(data, "score double, abandoned double")
+    assert abs(models.binned_auc(df) - pairwise) < 1e-9
