@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.carts import abandoned_events
+from cartlens.operators.pairs import abandoned_lines
 from cartlens.operators.reports import cart_segments
 from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy
 from cartlens.schemas import TOTAL_MONEY
@@ -31,16 +31,12 @@ def approx_cart_value_quantiles(events: DataFrame, accuracy: int = 10_000, polic
 def frequent_abandoned_products(events: DataFrame, support: float = 0.01, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Products held by at least ``support`` of all abandoned cart lines, with their line counts.
 
-    Lines are distinct (landing_date, user_id, product_id). Counting is one
+    Lines are distinct (landing_date, user_id, product_id) of abandoned rows
+    with a product; rows of a null user form their own line. Counting is one
     partially aggregated pass; the threshold is a scalar subquery over the
     per-product counts, so only products at or above it are returned.
     """
-    lines = (
-        abandoned_events(events, policy=policy)
-        .where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-        .select("landing_date", "user_id", "product_id")
-        .distinct()
-    )
+    lines = abandoned_lines(events, policy, known_users=False)
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
     total = per_product.agg(F.sum("lines_estimate")).scalar()
     return per_product.where(F.col("lines_estimate") >= total * F.lit(support))

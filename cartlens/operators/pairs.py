@@ -24,11 +24,16 @@ from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy
 PAIR_SCHEMA = "product_a string, product_b string, carts bigint"
 
 
-def abandoned_lines(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Distinct (landing_date, user_id, product_id) among abandoned rows of known user and product."""
+def abandoned_lines(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY, known_users: bool = True) -> DataFrame:
+    """Distinct (landing_date, user_id, product_id) among abandoned rows with a product.
+
+    ``known_users=False`` keeps rows of a null user (always abandoned) as their own line.
+    """
+    rows = abandoned_rows(events, policy=policy).where(F.col("product_id").isNotNull())
+    if known_users:
+        rows = rows.where(F.col("user_id").isNotNull())
     return (
-        abandoned_rows(events, policy=policy)
-        .where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+        rows
         .select("landing_date", "user_id", "product_id")
         .distinct()
     )

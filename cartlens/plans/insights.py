@@ -161,8 +161,16 @@ def event_quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity log without lines read twice and files landed twice."""
-    return quality.deduplicated_activity(activity(spark, data_dir))
+    """Activity log without lines read twice and files landed twice, written by landing_date and read back."""
+    import os
+
+    from cartlens.schemas import ACTIVITY_SCHEMA
+    from cartlens.sources.workspace import run_folder
+
+    target = os.path.join(run_folder(spark, "deduplicated"), "cart_activity")
+    deduplicated = quality.deduplicated_activity(activity(spark, data_dir))
+    deduplicated.hint("rebalance", "landing_date").write.partitionBy("landing_date").parquet(target)
+    return spark.read.schema(ACTIVITY_SCHEMA).parquet(target).select(*deduplicated.columns)
 
 
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:

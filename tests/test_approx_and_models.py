@@ -54,7 +54,7 @@ def test_checkout_latency_quantiles_rank_error(spark, odd_dir):
 
 def test_frequent_products_meet_support(spark, odd_dir):
     events = activity(spark, odd_dir)
-    lines = pairs.abandoned_lines(events).collect()
+    lines = pairs.abandoned_lines(events, known_users=False).collect()
     count = defaultdict(int)
     for r in lines:
         count[r.product_id] += 1

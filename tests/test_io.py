@@ -88,3 +88,20 @@ def test_upsert_rerun_gives_same_table(spark, odd_dir):
     one = _rows(io.upsert_customers(spark, master, files, os.path.join(base, "a")))
     two = _rows(io.upsert_customers(spark, master, files, os.path.join(base, "b")))
     assert one == two
+
+
+def test_reading_selected_and_missing_days(spark, small_dir):
+    import datetime as dt
+
+    import pytest
+
+    events = activity(spark, small_dir)
+    raw = os.path.join(tempfile.mkdtemp(prefix="raw-"), "raw")
+    raw_files.write_event_files(events, raw)
+    day = sorted(r[0] for r in events.select("landing_date").distinct().collect())[0]
+    one = raw_files.read_event_files(spark, raw, days=[day, dt.date(1999, 1, 1)])
+    assert one.count() == events.where(F.col("landing_date") == day).count()
+    none = raw_files.read_event_files(spark, raw, days=[dt.date(1999, 1, 1)])
+    assert none.count() == 0 and none.columns == one.columns
+    with pytest.raises(FileNotFoundError):
+        raw_files.read_customer_files(spark, os.path.join(raw, "no-such-folder"))
