@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.predicates import (
@@ -206,17 +206,18 @@ def _line_state(rows: DataFrame, line: list[str], payload: Sequence[str]) -> Dat
     )
 
 
-def _counting(rows: DataFrame, keys: list[str], payload: Sequence[str]) -> DataFrame:
-    """Counting rows of each line: the latest reset once, plus adds strictly after it; all rows without a reset.
+def _joined_lines(rows: DataFrame, keys: list[str], payload: Sequence[str]) -> tuple[list[str], DataFrame]:
+    """The rows of each line joined to the line's latest reset, flagged ``_after`` and ``_is_reset``.
 
-    The needed columns of the rows are checkpointed once to the session's
-    checkpoint folder: the per-line reset state and the join back to the rows
-    both read that copy, so the upstream scan and cart join run once. The
-    checkpoint also cuts the lineage, so a lost executor does not send the
-    job back to the scan. A line of a heavy
-    cart (``_salts`` set by :func:`flag_cart_rows`) is spread over its cart's
-    salts, and its state row is replicated to each salt. Returns the line keys
-    plus ``payload`` columns.
+    ``_after``: an add strictly after the reset, or any row of a line without
+    one. ``_is_reset``: a copy of the latest reset row itself. The needed
+    columns of the rows are checkpointed once to the session's checkpoint
+    folder: the reset aggregate and the join both read that copy, so the
+    upstream scan and cart join run once, and the lineage is cut, so a lost
+    executor does not send the job back to the scan. A line of a heavy cart
+    (``_salts`` set by :func:`flag_cart_rows`) is spread over its cart's
+    salts, and its reset row is replicated to each salt. The join output is
+    partitioned by (line, salt), which later per-line steps reuse.
     """
     line = keys + ["product_id"]
     payload = [c for c in payload if c not in line]
@@ -229,17 +230,67 @@ def _counting(rows: DataFrame, keys: list[str], payload: Sequence[str]) -> DataF
     )
     checkpoint_root(rows.sparkSession)
     in_line = in_line.checkpoint(eager=True)
-    state = _line_state(in_line, line, list(dict.fromkeys(["timestamp", "activity_type"] + payload)))
+    state = _line_state(in_line, line, ["timestamp"])
     spread = state.select(
         *line,
         F.col("reset.timestamp").alias("_reset_time"),
+        F.col("reset.source_file").alias("_reset_file"),
+        F.col("reset.line_no").alias("_reset_line"),
         F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias(SALT),
     )
-    joined = in_line.join(spread, [*line, SALT], "inner")
     reset_time = F.col("_reset_time")
-    after_reset = joined.where(reset_time.isNull() | (is_add() & (F.col("timestamp") > reset_time)))
-    resets = state.where(F.col("reset").isNotNull()).select(*line, *[F.col("reset." + c).alias(c) for c in payload])
-    return after_reset.select(*line, *payload).unionByName(resets)
+    joined = in_line.join(spread, [*line, SALT], "inner").select(
+        *line,
+        SALT,
+        *[c for c in needed if c not in line],
+        (reset_time.isNull() | (is_add() & F.coalesce(F.col("timestamp") > reset_time, F.lit(False)))).alias("_after"),
+        F.coalesce(
+            (F.col("source_file") == F.col("_reset_file")) & (F.col("line_no") == F.col("_reset_line")), F.lit(False)
+        ).alias("_is_reset"),
+    )
+    return line, joined
+
+
+def _counting(rows: DataFrame, keys: list[str], payload: Sequence[str]) -> DataFrame:
+    """Counting rows of each line: the latest reset once, plus adds strictly after it; all rows without a reset.
+
+    Copies of the reset row share their salt, so they are numbered within
+    (line, salt, source_file, line_no) - keys the join's partitioning already
+    satisfies - and only the first is kept. Returns the line keys plus ``payload``.
+    """
+    line, joined = _joined_lines(rows, keys, payload)
+    payload = [c for c in payload if c not in line]
+    copy = F.row_number().over(Window.partitionBy(*line, SALT, *ROW_ID).orderBy("timestamp"))
+    return (
+        joined.withColumn("_copy", F.when(F.col("_is_reset"), copy))
+        .where(F.col("_after") | (F.col("_is_reset") & (F.col("_copy") == 1)))
+        .select(*line, *payload)
+    )
+
+
+def _line_sums(rows: DataFrame, keys: list[str], value_mode: str) -> DataFrame:
+    """Per (line, salt): quantity and value of the adds after the reset, and of the reset itself.
+
+    The reset's copies are identical, so ``max`` takes its values once. The
+    grouping matches the join's partitioning, so it needs no shuffle.
+    """
+    line, joined = _joined_lines(rows, keys, ["quantity", "cart_price"])
+    value = _value(value_mode)
+    after, reset = F.col("_after"), F.col("_is_reset")
+    return joined.groupBy(*line, SALT).agg(
+        F.sum(F.when(after, F.col("quantity"))).alias("_qa"),
+        F.sum(F.when(after, value)).alias("_va"),
+        F.max(F.when(reset, F.col("quantity"))).alias("_qr"),
+        F.max(F.when(reset, value)).alias("_vr"),
+    )
+
+
+def _totals(sums: DataFrame, keys: list[str], quantity_name: str, value_name: str) -> DataFrame:
+    zero = F.lit(0)
+    return sums.groupBy(*keys).agg(
+        (F.coalesce(F.sum("_qa"), zero) + F.coalesce(F.sum("_qr"), zero)).cast("bigint").alias(quantity_name),
+        (F.coalesce(F.sum("_va"), zero) + F.coalesce(F.sum("_vr"), zero)).cast(TOTAL_MONEY).alias(value_name),
+    )
 
 
 def latest_cart_reset(rows: DataFrame, scope: str = "day") -> DataFrame:
@@ -270,18 +321,10 @@ def _value(value_mode: str) -> Column:
     raise ValueError(f"value_mode must be 'unit_price_sum' or 'line_value', not {value_mode!r}")
 
 
-def _sums(value_mode: str, quantity_name: str, value_name: str) -> list[Column]:
-    return [
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias(quantity_name),
-        F.coalesce(F.sum(_value(value_mode)), F.lit(0)).cast(TOTAL_MONEY).alias(value_name),
-    ]
-
-
 def product_totals(rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum") -> DataFrame:
     """Quantity and value per line over its counting rows (nulls skipped, empty sums 0)."""
     keys = cart_keys(scope)
-    counting = _counting(rows, keys, ["quantity", "cart_price"])
-    return counting.groupBy(*keys, "product_id").agg(*_sums(value_mode, "final_quantity", "product_cart_price"))
+    return _totals(_line_sums(rows, keys, value_mode), keys + ["product_id"], "final_quantity", "product_cart_price")
 
 
 def cart_totals(rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum") -> DataFrame:
@@ -293,8 +336,7 @@ def cart_totals(rows: DataFrame, scope: str = "day", value_mode: str = "unit_pri
     count, which keeps a heavy cart's lines spread over several tasks.
     """
     keys = cart_keys(scope)
-    counting = _counting(rows, keys, ["quantity", "cart_price"])
-    return counting.groupBy(*keys).agg(*_sums(value_mode, "total_quantity", "total_cart_price"))
+    return _totals(_line_sums(rows, keys, value_mode), keys, "total_quantity", "total_cart_price")
 
 
 def columns_of(df: DataFrame, names: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
