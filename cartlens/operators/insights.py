@@ -277,3 +277,38 @@ def late_landing_report(events: DataFrame) -> DataFrame:
         .groupBy("landing_date", "lag_days")
         .agg(F.count_distinct("source_file").alias("files"), F.sum("rows").cast("bigint").alias("events"))
     )
+
+
+def abandoned_value_by_hour(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Abandoned carts and their value by hour of day (0-23) of the cart's last cart event.
+
+    Shows when shoppers leave carts, for timing promotion messages. A cart
+    whose cart events have no time falls in the null hour.
+    """
+    return (
+        abandoned_carts(events, policy)
+        .groupBy(F.hour("last_cart_event").cast("int").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("abandoned_carts"), F.sum("value").cast(TOTAL_MONEY).alias("abandoned_value"))
+    )
+
+
+def checkout_failure_recovery(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per landing day: failed checkouts and those the same shopper follows with a successful one that day.
+
+    A failed checkout (known user and time) is recovered when the cart's last
+    successful checkout is strictly later. Failed rows meet the per-cart
+    summary through the salted join, so a heavy account stays spread out.
+    """
+    summary = cart_summary(events)
+    failed = events.where(
+        is_checkout() & is_failed() & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    joined = salted_join(
+        failed, summary.select(*DAY, "last_checkout"), DAY, "inner", hot_keys(summary, DAY, "rows", policy), ROW_ID
+    )
+    recovered = F.coalesce(F.col("last_checkout") > F.col("timestamp"), F.lit(False))
+    return (
+        joined.groupBy("landing_date")
+        .agg(F.count(F.lit(1)).alias("failed_checkouts"), F.count_if(recovered).alias("recovered"))
+        .withColumn("rate", safe_ratio("recovered", "failed_checkouts"))
+    )

@@ -549,3 +549,30 @@ lines AS (SELECT DISTINCT landing_date, user_id, product_id FROM abandoned
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS carts
 FROM lines a JOIN lines b ON a.landing_date = b.landing_date AND a.user_id = b.user_id AND a.product_id < b.product_id
 GROUP BY ALL"""
+
+
+def abandoned_value_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abandoned carts and value by hour of the last cart event."""
+    return insights.abandoned_value_by_hour(activity(spark, data_dir))
+
+
+def checkout_failure_recovery_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed checkouts per day and the share recovered by a later successful checkout."""
+    return insights.checkout_failure_recovery(activity(spark, data_dir))
+
+
+ABANDONED_VALUE_BY_HOUR_SQL = f"""WITH {cart_ctes()}, {_ABANDONED_CARTS},
+last_event AS (SELECT landing_date, user_id, max(timestamp) AS t FROM cart_activity
+               WHERE user_id IS NOT NULL AND activity_type IN {CART_TYPES_SQL} GROUP BY ALL)
+SELECT CAST(hour(l.t) AS INT) AS hour, count(*) AS abandoned_carts, sum(c.value) AS abandoned_value
+FROM ab_carts c JOIN last_event l USING (landing_date, user_id) GROUP BY ALL"""
+
+CHECKOUT_FAILURE_RECOVERY_DAILY_SQL = """
+WITH f AS (SELECT * FROM cart_activity WHERE activity_type = 'checkout' AND status = 'failed'
+           AND user_id IS NOT NULL AND timestamp IS NOT NULL),
+r AS (SELECT f.landing_date, EXISTS (SELECT 1 FROM cart_activity s WHERE s.landing_date = f.landing_date
+        AND s.user_id = f.user_id AND s.activity_type = 'checkout' AND s.status = 'success'
+        AND s.timestamp > f.timestamp) AS rec FROM f)
+SELECT landing_date, count(*) AS failed_checkouts, count(*) FILTER (WHERE rec) AS recovered,
+       count(*) FILTER (WHERE rec) / count(*) AS rate
+FROM r GROUP BY landing_date"""
