@@ -105,3 +105,15 @@ def test_reading_selected_and_missing_days(spark, small_dir):
     assert none.count() == 0 and none.columns == one.columns
     with pytest.raises(FileNotFoundError):
         raw_files.read_customer_files(spark, os.path.join(raw, "no-such-folder"))
+
+
+def test_only_complete_objects_parse(spark):
+    from cartlens.sources import landing
+
+    # Made-up landed lines: trailing text, spaces, truncation, an array, a brace in a value, a carriage return.
+    rows = [
+        ("f", 1, '{"a": 1} xyz'), ("f", 2, '{"a": 1}  '), ("f", 3, '{"a": 1'), ("f", 4, "[1]"),
+        ("f", 5, '{"a": "}"}'), ("f", 6, '{"a": {"b": 1}}\r'), ("f", 7, "  "),
+    ]
+    df = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+    assert sorted(r.line_no for r in landing.corrupt_lines(df).collect()) == [1, 3, 4]
