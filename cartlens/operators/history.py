@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.predicates import safe_ratio
-from cartlens.operators.carts import cart_summary
+from cartlens.operators.carts import abandoned_rows, cart_summary, cart_totals
 from cartlens.operators.customers import current_customers
 from cartlens.operators.insights import DAY, abandoned_carts
-from cartlens.operators.reports import cart_segments
+from cartlens.operators.reports import cart_segments, segment_carts
 from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy
 from cartlens.schemas import TOTAL_MONEY
 
@@ -22,8 +22,9 @@ PROMOTED = ("Bucket5", "Bucket10")
 
 def customer_abandonment_history(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per user: abandoned days, value, first and last abandoned day, and days with a promotion bucket."""
-    carts = abandoned_carts(events, policy)
-    buckets = cart_segments(events, policy=policy).select(*DAY, "price_bucket")
+    totals = cart_totals(abandoned_rows(events, policy=policy))
+    carts = abandoned_carts(events, policy, totals)
+    buckets = segment_carts(totals).select(*DAY, "price_bucket")
     return (
         carts.join(buckets, DAY, "left")
         .groupBy("user_id")

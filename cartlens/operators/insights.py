@@ -19,11 +19,18 @@ from cartlens.schemas import TOTAL_MONEY
 DAY = ["landing_date", "user_id"]
 
 
-def abandoned_carts(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Carts with at least one abandoned row, with their value (total_cart_price, 0 without counting lines)."""
+def abandoned_carts(
+    events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY, totals: DataFrame | None = None
+) -> DataFrame:
+    """Carts with at least one abandoned row, with their value (total_cart_price, 0 without counting lines).
+
+    ``totals`` may pass cart totals of the abandoned rows already built, so
+    callers that also need segments compute them once.
+    """
     carts = cart_summary(events).where("has_abandoned").select(*DAY, "last_cart_event")
-    totals = cart_totals(abandoned_rows(events, policy=policy))
-    return carts.join(totals, DAY, "left").select(
+    if totals is None:
+        totals = cart_totals(abandoned_rows(events, policy=policy))
+    return carts.join(totals.select(*DAY, "total_cart_price"), DAY, "left").select(
         *DAY,
         "last_cart_event",
         F.coalesce("total_cart_price", F.lit(0).cast(TOTAL_MONEY)).cast(TOTAL_MONEY).alias("value"),
