@@ -39,9 +39,19 @@ def is_failed() -> Column:
 
 
 def epoch_micros(col: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, with no time-zone shift."""
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Built from the date and clock fields, which never pass through the
+    session time zone: a cast to an instant would make wall times in a
+    daylight-saving gap collide and could reorder events.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    return (
+        F.unix_date(F.to_date(c)).cast("bigint") * 86_400_000_000
+        + F.hour(c).cast("bigint") * 3_600_000_000
+        + F.minute(c).cast("bigint") * 60_000_000
+        + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    )
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:

@@ -16,15 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.predicates import is_cart_event, is_successful_checkout, safe_ratio
+from cartlens.functions.predicates import epoch_micros, is_cart_event, is_successful_checkout, safe_ratio
 
 ORDER = ["timestamp", "source_file", "line_no"]
+# Bucket widths in microseconds; buckets follow the event order whatever the session time zone.
+BUCKET_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
 
 
 def numbered_events(events: DataFrame, bucket: str = "hour") -> DataFrame:
     """Events of non-null user and time with ``session_no`` (1, 2, ... per user)."""
+    width = BUCKET_MICROS[bucket]
     rows = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
-        "_bucket", F.date_trunc(bucket, "timestamp")
+        "_bucket", F.floor(epoch_micros("timestamp") / F.lit(width)).cast("bigint")
     )
     login = F.coalesce(F.col("activity_type") == "login", F.lit(False))
     ender = F.coalesce(F.col("activity_type") == "logout", F.lit(False)) | is_successful_checkout()
@@ -105,7 +108,7 @@ def checkout_latencies(events: DataFrame) -> DataFrame:
         "user_id",
         "session_no",
         F.to_date("_checkout.timestamp").alias("checkout_date"),
-        (F.timestamp_diff("MICROSECOND", F.col("_add.timestamp"), F.col("_checkout.timestamp")) / 1e6).alias("latency"),
+        ((epoch_micros("_checkout.timestamp") - epoch_micros("_add.timestamp")) / 1e6).alias("latency"),
     )
 
 
@@ -136,7 +139,7 @@ def recorded_session_summary(events: DataFrame) -> DataFrame:
         )
         .withColumn(
             "duration_seconds",
-            F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")) / 1e6,
+            (epoch_micros("session_end") - epoch_micros("session_start")) / 1e6,
         )
         .select("session_id", "users", "events", "session_start", "session_end", "duration_seconds", "purchased")
     )

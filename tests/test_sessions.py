@@ -12,8 +12,8 @@ def test_bucket_size_does_not_change_sessions(spark, odd_dir):
     events = activity(spark, odd_dir)
     by_hour = normalise([tuple(r) for r in sessions.sessionize(events, "hour").collect()])
     by_minute = normalise([tuple(r) for r in sessions.sessionize(events, "minute").collect()])
-    by_month = normalise([tuple(r) for r in sessions.sessionize(events, "month").collect()])
-    assert by_hour == by_minute == by_month
+    by_day = normalise([tuple(r) for r in sessions.sessionize(events, "day").collect()])
+    assert by_hour == by_minute == by_day
 
 
 def test_boundaries(spark):
