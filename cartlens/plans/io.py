@@ -119,13 +119,21 @@ def ingest_activity(
     """Append parsed landed lines to the event table and bad lines to the quarantine.
 
     Files already present in either table are skipped, so rerunning over the
-    same files adds nothing. Returns the stored event rows of the files taken.
+    same files adds nothing; the check reads only the event partitions of the
+    incoming landing days. Returns the stored event rows of the files taken.
     """
     done = None
-    for path in (table, quarantine):
-        if _exists(spark, path):
-            seen = spark.read.parquet(path).select("source_file")
-            done = seen if done is None else done.unionByName(seen)
+    days = [
+        r[0]
+        for r in lines.select(raw_files.landing_date_of(F.col("source_file")).alias("d")).distinct().collect()
+        if r[0] is not None
+    ]
+    if _exists(spark, table):
+        # The event table is partitioned by landing_date: only the incoming days are read.
+        done = spark.read.parquet(table).where(F.col("landing_date").isin(days)).select("source_file")
+    if _exists(spark, quarantine):
+        seen = spark.read.parquet(quarantine).select("source_file")
+        done = seen if done is None else done.unionByName(seen)
     new = lines if done is None else lines.join(done.distinct(), "source_file", "left_anti")
     new = new.checkpoint(eager=True)
     landing.parse_activity_lines(new).write.mode("append").partitionBy("landing_date").parquet(table)
