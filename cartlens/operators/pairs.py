@@ -11,8 +11,6 @@ input is bounded by the chunk and block sizes, whatever the size of a cart.
 from __future__ import annotations
 
 import math
-from typing import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
