@@ -54,3 +54,10 @@ def test_no_unpartitioned_window_over_events(spark, small_dir):
     # Unpartitioned windows are only allowed on small aggregated results (ranks of days or regions).
     plan = _plan(carts.daily_promotion_report(spark, small_dir))
     assert "Window" not in plan
+
+
+def test_cart_joins_are_salted(spark, small_dir):
+    # The joins of events with per-cart and per-line state carry the salt column as a join key.
+    for job in (carts.flagged_cart_events, carts.daily_enriched_events, insights.top_failure_reasons):
+        plan = _plan(job(spark, small_dir))
+        assert "_salt" in plan, job.__name__
