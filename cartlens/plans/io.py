@@ -15,8 +15,9 @@ from cartlens.plans import cart_sql
 from cartlens.operators.customers import current_customers
 from cartlens.schemas import CUSTOMER_FIELDS, CUSTOMER_MASTER_SCHEMA
 from cartlens.sources import landing, published, raw_files
+from cartlens.sources.ingest import ingest_activity
 from cartlens.sources.tables import activity, activity_landing, customer_landing, customers
-from cartlens.sources.workspace import run_folder
+from cartlens.sources.workspace import checkpoint_root, run_folder
 
 REPORT = "promotion_report"
 ENRICHED = "enriched_events"
@@ -113,43 +114,6 @@ def published_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(PREVIEW_SQL)
 
 
-def ingest_activity(
-    spark: SparkSession, lines: DataFrame, table: str, quarantine: str
-) -> DataFrame:
-    """Append parsed landed lines to the event table and bad lines to the quarantine.
-
-    Files already present in either table are skipped, so rerunning over the
-    same files adds nothing; the check reads only the event partitions of the
-    incoming landing days. Returns the stored event rows of the files taken.
-    """
-    done = None
-    days = [
-        r[0]
-        for r in lines.select(raw_files.landing_date_of(F.col("source_file")).alias("d")).distinct().collect()
-        if r[0] is not None
-    ]
-    if _exists(spark, table):
-        # The event table is partitioned by landing_date: only the incoming days are read.
-        done = spark.read.parquet(table).where(F.col("landing_date").isin(days)).select("source_file")
-    if _exists(spark, quarantine):
-        seen = spark.read.parquet(quarantine).select("source_file")
-        done = seen if done is None else done.unionByName(seen)
-    new = lines if done is None else lines.join(done.distinct(), "source_file", "left_anti")
-    new = new.checkpoint(eager=True)
-    landing.parse_activity_lines(new).write.mode("append").partitionBy("landing_date").parquet(table)
-    landing.corrupt_lines(new).write.mode("append").parquet(quarantine)
-    taken = new.select("source_file").distinct()
-    return spark.read.parquet(table).join(taken, "source_file", "left_semi").select(
-        *landing.parse_activity_lines(new).columns
-    )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def ingest_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse landed activity lines into the typed event table, quarantining bad lines."""
     base = run_folder(spark, "ingest_activity")
@@ -169,6 +133,7 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_customers(spark: SparkSession, files: DataFrame, master: str, rejected: str) -> DataFrame:
     """Append parsed customer files to the customer master and list files that do not parse."""
+    checkpoint_root(spark)
     files = files.checkpoint(eager=True)
     parsed = landing.parse_customer_bodies(files)
     parsed.write.mode("append").parquet(master)
