@@ -4,8 +4,14 @@ With A the carts x products incidence matrix of abandoned cart lines, the
 number of carts holding both p and q is (AᵀA)[p, q]. Carts are cut into
 chunks and products into blocks by hash; every (chunk, block pair) task
 multiplies two small dense slices of A with NumPy, and Spark adds the
-chunk results. No task ever lists the pairs of one cart, and each task's
-input is bounded by the chunk and block sizes, whatever the size of a cart.
+chunk results. Each block task's input is bounded by the chunk and block
+sizes, whatever the size of a cart.
+
+Sending a cart of k products through the blocks costs k x blocks rows, while
+listing its pairs costs about k x k / 2, so small carts list their pairs with
+a self-join on the cart (bounded per cart) and only large carts take the
+blocks. Cart sizes are joined back with a salted join, so a cart holding a
+large share of all lines is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.carts import abandoned_rows
-from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy
+from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join
 
 PAIR_SCHEMA = "product_a string, product_b string, carts bigint"
 
@@ -74,6 +80,7 @@ def co_abandoned_pairs(
     min_carts: int = 1,
     carts_per_chunk: int = 4096,
     products_per_block: int = 512,
+    max_listed_cart: int | None = None,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Pairs (product_a < product_b) held together by at least ``min_carts`` abandoned carts, with the count.
@@ -81,7 +88,10 @@ def co_abandoned_pairs(
     A cart is (landing_date, user_id); a product is in it when the cart has an
     abandoned row of that product. Chunk and block counts come from the
     numbers of carts and products (two scalars), so task inputs stay bounded
-    as the data grows; each line is sent to one task per product block.
+    as the data grows. Carts of at most ``max_listed_cart`` products (by
+    default the size below which listing is cheaper than the blocks, at least
+    64 and at most 2048) list their pairs; larger carts send each line to one
+    task per product block.
     """
     lines = abandoned_lines(events, policy)
     stats = lines.agg(
@@ -89,7 +99,22 @@ def co_abandoned_pairs(
     ).first()
     blocks = max(1, math.ceil((stats["products"] or 0) / products_per_block))
     chunks = max(1, math.ceil((stats["carts"] or 0) / carts_per_chunk))
-    tagged = lines.select(
+    listed = max_listed_cart if max_listed_cart is not None else min(max(2 * blocks, 64), 2048)
+
+    cart = ["landing_date", "user_id"]
+    sizes = lines.groupBy(*cart).agg(F.count(F.lit(1)).alias("_k"))
+    sized = salted_join(lines, sizes, cart, "inner", hot_keys(sizes, cart, "_k", policy), spread_by=["product_id"])
+    small = sized.where(F.col("_k") <= listed).select(*cart, "product_id")
+    large = sized.where(F.col("_k") > listed).select(*cart, "product_id")
+
+    a, b = small.alias("a"), small.alias("b")
+    listed_pairs = a.join(b, cart).where(F.col("a.product_id") < F.col("b.product_id")).select(
+        F.col("a.product_id").alias("product_a"),
+        F.col("b.product_id").alias("product_b"),
+        F.lit(1).cast("bigint").alias("carts"),
+    )
+
+    tagged = large.select(
         F.concat_ws("|", F.col("landing_date").cast("string"), "user_id").alias("cart"),
         "product_id",
         F.pmod(F.xxhash64("landing_date", "user_id"), F.lit(chunks)).alias("chunk"),
@@ -102,7 +127,8 @@ def co_abandoned_pairs(
     )
     partial = spread.groupBy("chunk", "bi", "bj").applyInPandas(_block_product, PAIR_SCHEMA)
     return (
-        partial.groupBy("product_a", "product_b")
+        listed_pairs.unionByName(partial)
+        .groupBy("product_a", "product_b")
         .agg(F.sum("carts").cast("bigint").alias("carts"))
         .where(F.col("carts") >= min_carts)
     )

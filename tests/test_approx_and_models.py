@@ -9,6 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from cartlens.operators import approx, models, pairs, reports, sessions
+from cartlens.operators.skew import SkewPolicy
 from cartlens.schemas import ACTIVITY_SCHEMA, CUSTOMER_MASTER_SCHEMA
 from cartlens.sources.tables import activity
 from tests.golden import event_tuples
@@ -77,6 +78,15 @@ def test_pairs_small_blocks_equal_brute_force(spark, odd_dir):
                 expected[(a, b)] += 1
     got = pairs.co_abandoned_pairs(events, carts_per_chunk=40, products_per_block=7).collect()
     assert {(r.product_a, r.product_b): r.carts for r in got} == dict(expected)
+    # Carts above two products take the block product, the rest list their pairs; carts above
+    # two lines count as hot and are split over salts when their sizes are joined back.
+    tiny = SkewPolicy(rows_per_task=2, max_hot_keys=1_000_000)
+    mixed = pairs.co_abandoned_pairs(
+        events, carts_per_chunk=40, products_per_block=7, max_listed_cart=2, policy=tiny
+    ).collect()
+    assert {(r.product_a, r.product_b): r.carts for r in mixed} == dict(expected)
+    blocks_only = pairs.co_abandoned_pairs(events, carts_per_chunk=40, products_per_block=7, max_listed_cart=0).collect()
+    assert {(r.product_a, r.product_b): r.carts for r in blocks_only} == dict(expected)
 
 
 def _planted(spark):
