@@ -37,13 +37,29 @@ _PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|(?<!\d)\d{2,5})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{8,15}(?!\d)",
-    "person": rf"(?<!\w)(?P<title>{'|'.join(sorted(map(re.escape, TITLES), key=len, reverse=True))})\s(?P<names>{_NAME}(?: {_NAME}){{0,2}})",
 }
-PATTERN = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in _PATTERNS.items()))
+NUMBERS = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in _PATTERNS.items()))
+PERSON = re.compile(
+    rf"(?<!\w)(?P<title>{'|'.join(sorted(map(re.escape, TITLES), key=len, reverse=True))})\s(?P<names>{_NAME}(?: {_NAME}){{0,2}})"
+)
 #: Texts without a digit, an at sign or a title cannot hold any of the above.
 MAY_HOLD = rf"[0-9@]|(?=[{''.join(sorted({t[0] for t in TITLES}))}])(?:{'|'.join(re.escape(t) for t in TITLES)})"
 
 
+def _near_triggers(text: str, reach: int = 24) -> list[tuple[int, int]]:
+    """The stretches of whole words around every digit and at sign, outside of which only persons can be."""
+    spans: list[tuple[int, int]] = []
+    for m in re.finditer("[0-9@]+", text):
+        if spans and m.end() + reach <= spans[-1][1]:
+            continue
+        start, end = text.rfind(" ", 0, max(0, m.start() - reach)) + 1, text.find(" ", m.end() + reach)
+        end = len(text) if end < 0 else end
+        if spans and start <= spans[-1][1]:
+            start = spans.pop()[0]
+        spans.append((start, end))
+    return spans
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) of every entity in order; equal entities have equal values however they are written.
 
@@ -51,28 +67,24 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     names elsewhere in the text count as mentions of that person.
     """
     found, names = [], {}
-    for m in PATTERN.finditer(text):
-        kind, value, start = m.lastgroup, m.group(), m.start()
-        kind = next(k for k in _PATTERNS if m.group(k) is not None)
-        if kind == "person":
-            gender, at = TITLES[m["title"]], m.start("names")
-            words = m["names"].split(" ")
-            for i, word in enumerate(words):
-                part = ("surname_" if i == len(words) - 1 else "given_") + gender
-                names.setdefault(word, part)
-                found.append((at, at + len(word), names[word], word))
-                at += len(word) + 1
-            continue
-        if kind == "phone":
-            country = re.match(r"\+\d{1,3}(?=\D)", value)
-            start += country.end() if country else 0
-        if kind in ("phone", "card"):
-            value = re.sub(r"\D", "", text[start : m.end()])
-        found.append((start, m.end(), kind, value.lower()))
+    for m in (m for span in _near_triggers(text) for m in NUMBERS.finditer(text, *span)):
+        kind, start = m.lastgroup, m.start()
+        if kind == "phone" and (country := re.match(r"\+\d{1,3}(?=\D)", m.group())):
+            start += country.end()
+        value = text[start : m.end()]
+        found.append((start, m.end(), kind, re.sub(r"\D", "", value) if kind in ("phone", "card") else value.lower()))
+    for m in PERSON.finditer(text) if any(t in text for t in TITLES) else ():
+        *given, surname = m["names"].split(" ")
+        for word in given:
+            names.setdefault(word, "given_" + TITLES[m["title"]])
+        names.setdefault(surname, "surname_" + TITLES[m["title"]])
     if names:
-        taken = [(a, b) for a, b, _, _ in found]
+        taken = iter([*found, (len(text), len(text), "", "")])
+        start, end, *_ = next(taken)
         for m in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, names))})(?!\w)", text):
-            if not any(a < m.end() and m.start() < b for a, b in taken):
+            while end <= m.start():
+                start, end, *_ = next(taken)
+            if m.end() <= start:
                 found.append((m.start(), m.end(), names[m.group()], m.group()))
         found.sort()
     return found

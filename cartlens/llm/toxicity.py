@@ -66,7 +66,7 @@ def fit_toxicity_chain(labelled: DataFrame, per_class: int = 4000, n_stems: int
 
     About ``per_class`` toxic and as many other documents are used, picked by a
     hash of the text. The stems are those that toxic documents have more often by the
-    largest margin. A later model is trained on earlier categories'
+    largest margin, if it is over four standard errors. A later model is trained on earlier categories'
     probabilities from models that did not see the document (out of fold), as
     it will meet them in new texts. This sample, whose size does not depend on the
     table's, is all that comes to the driver.
@@ -86,11 +86,14 @@ def fit_toxicity_chain(labelled: DataFrame, per_class: int = 4000, n_stems: int
         yield pd.DataFrame(rows, columns=["stem", "toxic", "other"])
 
     n = {r["toxic"]: r["count"] for r in picked.groupBy("toxic").count().collect()}
-    contrast = F.col("toxic") / n.get(1, 1) - F.col("other") / n.get(0, 1)
+    n1, n0 = n.get(1, 1), n.get(0, 1)
+    contrast = F.col("toxic") / n1 - F.col("other") / n0
+    share = (F.col("toxic") + F.col("other")) / (n1 + n0)
+    chance = F.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
     chosen = (
         picked.select("text", "toxic").mapInPandas(count_stems, "stem string, toxic long, other long")
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .orderBy(contrast.desc(), "stem").limit(n_stems).collect()
+        .where(contrast > 4 * chance).orderBy(contrast.desc(), "stem").limit(n_stems).collect()
     )
     stems = {r["stem"]: i for i, r in enumerate(chosen)}
 
