@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cartlens.llm.columns import unused
 from cartlens.sources.workspace import checkpoint_root
 
-ROWS_PER_BUCKET = 10_000
 BROADCAST_LEAVES = 100_000
 
 
@@ -103,8 +102,9 @@ def draw_mix(documents: DataFrame, levels: Mapping[str, Column], policy: MixPoli
     cost nothing and come with every epoch up to the last one drawn from.
     Rows equal in doc_id and text are taken together.
 
-    No leaf is sorted as a whole: sums over ranges of the order find the range
-    in which the budget ends, and only that range is ordered by row.
+    No leaf is sorted as a whole: a leaf of n rows is cut into sqrt(n) ranges of
+    the order, their sums show in which one the budget ends, and only that range
+    is ordered by row.
     """
     checkpoint_root(documents.sparkSession)
     names = [f"level_{i}" for i in range(len(levels))]
@@ -116,7 +116,7 @@ def draw_mix(documents: DataFrame, levels: Mapping[str, Column], policy: MixPoli
     plan = (
         split_budget(leaves, names, policy).withColumn("full", full)
         .withColumn("rest", F.col("budget") - F.col("full") * F.col("tokens"))
-        .withColumn("buckets", F.ceil(F.col("n") / ROWS_PER_BUCKET))
+        .withColumn("buckets", F.ceil(F.sqrt("n")))
         .drop("tokens", "budget", "n").checkpoint()
     )
     small = plan.count() <= BROADCAST_LEAVES

@@ -34,8 +34,7 @@ def test_weights_and_epochs(spark):
     assert got == {("a", "x", "1"): 375, ("b", "x", "2"): 125}
 
 
-def test_documents_are_drawn_in_seeded_order(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "ROWS_PER_BUCKET", 7)
+def test_documents_are_drawn_in_seeded_order(spark):
     rows = [(i, " ".join(["w"] * (i % 5 + 1)), "big" if i % 4 else "small", "clash", 1) for i in range(200)]
     rows += [(5, rows[5][1], "big", "clash", 1), (900, None, "big", "clash", 1), (901, "", None, "clash", 1), (902, "one two", None, "clash", 1)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, level_0 string, cut int")
