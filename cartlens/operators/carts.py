@@ -92,6 +92,12 @@ def cart_summary(events: DataFrame, scope: str = "day", include_failed: bool = T
     return out.withColumn("has_abandoned", F.greatest(*[F.col(n) for n in _TYPE_FLAG.values()]))
 
 
+def stored_cart_summary(events: DataFrame, scope: str = "day", include_failed: bool = True) -> DataFrame:
+    """The cart summary as a checkpoint, for jobs that need it more than once."""
+    checkpoint_root(events.sparkSession)
+    return cart_summary(events, scope, include_failed).checkpoint()
+
+
 def last_successful_checkout(events: DataFrame, scope: str = "day") -> DataFrame:
     """Per cart with a successful checkout of non-null time: its latest time."""
     k = cart_keys(scope)
@@ -107,6 +113,7 @@ def flag_cart_rows(
     scope: str = "day",
     include_failed: bool = True,
     policy: SkewPolicy = DEFAULT_POLICY,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Every cart row with ``abandoned`` and ``type_has_abandoned`` flags and ``last_checkout``.
 
@@ -115,32 +122,27 @@ def flag_cart_rows(
     left out (the checkout time is unchanged). The column ``_salts`` carries
     how many salts the row's cart was split into (null for an ordinary cart);
     the line operators reuse it, so a heavy cart stays spread out.
+    ``summary`` is the :func:`stored_cart_summary` of the events, if there is one.
     """
     k = cart_keys(scope)
-    summary = cart_summary(events, scope, include_failed)
+    if summary is None:
+        summary = stored_cart_summary(events, scope, include_failed)
     cart = events.where(is_cart_event() & _status_ok(include_failed))
     lookup = summary.select(*k, "last_checkout", *_TYPE_FLAG.values())
     hot = hot_keys(summary, k, "rows", policy)
-    known = salted_join(cart.where(F.col("user_id").isNotNull()), lookup, k, "inner", hot, ROW_ID, keep_salts=True)
+    flagged = salted_join(cart, lookup, k, "left", hot, ROW_ID, keep_salts=True)
     last = F.col("last_checkout")
     type_flag = F.lit(False)
     for t, name in _TYPE_FLAG.items():
         type_flag = F.when(F.col("activity_type") == t, F.col(name)).otherwise(type_flag)
-    known = known.select(
+    no_cart = F.col("user_id").isNull()
+    return flagged.select(
         *cart.columns,
         "last_checkout",
         F.coalesce(last.isNull() | (F.col("timestamp") > last), F.lit(False)).alias("abandoned"),
-        type_flag.alias("type_has_abandoned"),
+        (no_cart | type_flag).alias("type_has_abandoned"),
         F.col(SALTS),
     )
-    unknown = cart.where(F.col("user_id").isNull()).select(
-        *cart.columns,
-        F.lit(None).cast("timestamp_ntz").alias("last_checkout"),
-        F.lit(True).alias("abandoned"),
-        F.lit(True).alias("type_has_abandoned"),
-        F.lit(None).cast("int").alias(SALTS),
-    )
-    return known.unionByName(unknown)
 
 
 def abandoned_rows(
@@ -148,17 +150,22 @@ def abandoned_rows(
     scope: str = "day",
     include_failed: bool = True,
     policy: SkewPolicy = DEFAULT_POLICY,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Abandoned cart rows with the cart's salt count, for the line operators."""
-    flags = flag_cart_rows(events, scope, include_failed, policy)
+    flags = flag_cart_rows(events, scope, include_failed, policy, summary)
     return flags.where("abandoned").select(*events.columns, SALTS)
 
 
 def flagged_rows(
-    events: DataFrame, lossless: bool = False, scope: str = "day", policy: SkewPolicy = DEFAULT_POLICY
+    events: DataFrame,
+    lossless: bool = False,
+    scope: str = "day",
+    policy: SkewPolicy = DEFAULT_POLICY,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Flagged cart rows with the cart's salt count, for the line operators."""
-    flags = flag_cart_rows(events, scope, True, policy)
+    flags = flag_cart_rows(events, scope, True, policy, summary)
     if not lossless:
         flags = flags.where(F.col("abandoned") | ~F.col("type_has_abandoned"))
     return flags.select(*events.columns, "abandoned", SALTS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.predicates import is_add, is_cart_event, is_checkout, is_failed, is_successful_checkout, safe_ratio
-from cartlens.operators.carts import ROW_ID, _counting, abandoned_rows, cart_summary, cart_totals
+from cartlens.operators.carts import ROW_ID, _counting, abandoned_rows, cart_summary, cart_totals, stored_cart_summary
 from cartlens.operators.customers import current_customers
 from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join
 from cartlens.schemas import TOTAL_MONEY
@@ -104,7 +104,7 @@ def top_failure_reasons(
     """
     failed = events.where(is_failed() & F.col("failure_reason").isNotNull())
     if abandoned_only:
-        summary = cart_summary(events)
+        summary = stored_cart_summary(events)
         lookup = summary.where("has_abandoned").select(*DAY, "last_checkout")
         failed = salted_join(
             failed.where(F.col("user_id").isNotNull()), lookup, DAY, "inner", hot_keys(summary, DAY, "rows", policy), ROW_ID
@@ -306,7 +306,7 @@ def checkout_failure_recovery(events: DataFrame, policy: SkewPolicy = DEFAULT_PO
     successful checkout is strictly later. Failed rows meet the per-cart
     summary through the salted join, so a heavy account stays spread out.
     """
-    summary = cart_summary(events)
+    summary = stored_cart_summary(events)
     failed = events.where(
         is_checkout() & is_failed() & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
     )

@@ -102,7 +102,7 @@ def co_abandoned_pairs(
     listed = max_listed_cart if max_listed_cart is not None else min(max(2 * blocks, 64), 2048)
 
     cart = ["landing_date", "user_id"]
-    sizes = lines.groupBy(*cart).agg(F.count(F.lit(1)).alias("_k"))
+    sizes = lines.groupBy(*cart).agg(F.count(F.lit(1)).alias("_k")).checkpoint()
     sized = salted_join(lines, sizes, cart, "inner", hot_keys(sizes, cart, "_k", policy), spread_by=["product_id"])
     small = sized.where(F.col("_k") <= listed).select(*cart, "product_id")
     large = sized.where(F.col("_k") > listed).select(*cart, "product_id")

@@ -7,13 +7,6 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.predicates import ACTIVITY_TYPES, STATUSES, is_cart_event
 
-# The rules, in report order.
-RULES = [
-    "bad_activity_type", "bad_status", "missing_timestamp", "missing_user_id", "cart_missing_field",
-    "bad_quantity", "bad_price", "failed_without_reason", "reason_without_failure", "unknown_customer",
-    "repeated_line", "repeated_customer",
-]
-
 
 def event_quality_violations(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Violations per data rule; every rule is reported, with 0 when clean.
@@ -47,15 +40,8 @@ def event_quality_violations(events: DataFrame, customers: DataFrame) -> DataFra
         .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("unknown_customer"))
     )
     repeated = customers.agg((F.count(F.lit(1)) - F.count_distinct("user_id")).alias("repeated_customer"))
-    stacked = []
-    for frame, names in [(row_rules, RULES[:9] + ["repeated_line"]), (unknown, ["unknown_customer"]),
-                         (repeated, ["repeated_customer"])]:
-        for name in names:
-            stacked.append(frame.select(F.lit(name).alias("rule"), F.col(name).cast("bigint").alias("violations")))
-    out = stacked[0]
-    for frame in stacked[1:]:
-        out = out.unionByName(frame)
-    return out
+    by_rule = [f.unpivot([], f.columns, "rule", "violations") for f in (row_rules, unknown, repeated)]
+    return by_rule[0].unionByName(by_rule[1]).unionByName(by_rule[2])
 
 
 def deduplicated_activity(events: DataFrame) -> DataFrame:

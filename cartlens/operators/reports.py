@@ -11,7 +11,7 @@ from cartlens.operators.carts import (
     ROW_ID,
     abandoned_rows,
     cart_keys,
-    cart_summary,
+    stored_cart_summary,
     cart_totals,
     flagged_rows,
 )
@@ -67,9 +67,11 @@ def promotion_report(
     )
 
 
-def trend_totals(events: DataFrame, scope: str = "day", policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def trend_totals(
+    events: DataFrame, scope: str = "day", policy: SkewPolicy = DEFAULT_POLICY, summary: DataFrame | None = None
+) -> DataFrame:
     """Cart totals over the flagged cart events (the flag value itself is ignored)."""
-    return cart_totals(flagged_rows(events, False, scope, policy), scope, "unit_price_sum")
+    return cart_totals(flagged_rows(events, False, scope, policy, summary), scope, "unit_price_sum")
 
 
 def enriched_events(
@@ -86,8 +88,8 @@ def enriched_events(
     successful checkout, or in a cart without one.
     """
     keys = cart_keys("day")
-    totals = trend_totals(events, "day", policy)
-    summary = cart_summary(events, "day")
+    summary = stored_cart_summary(events, "day")
+    totals = trend_totals(events, "day", policy, summary)
     profile = totals.join(customers.select(*CUSTOMER_FIELDS), "user_id", "inner")
     if with_flag:
         profile = profile.join(summary.select(*keys, "last_checkout"), keys, "inner")

@@ -8,9 +8,8 @@ several salt values on the large side, and the lookup rows of those keys are
 replicated once per salt value on the small side. Cold keys keep salt 0, so
 the small side grows only by the number of extra salts of hot keys.
 
-The hot-key list is bounded before it is broadcast: a key is hot only when it
-holds more than ``total_rows / max_hot_keys`` rows, so at most
-``max_hot_keys`` keys can qualify whatever the data size.
+The hot-key list is counted before it is used: a short list is broadcast, a
+longer one is joined like any other table.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 SALTS = "_salts"
+NULL_SALTS = 1024
 
 
 @dataclass(frozen=True)
@@ -30,11 +30,11 @@ class SkewPolicy:
     """How hot keys are detected and split.
 
     rows_per_task: rows of one key that one join task should receive.
-    max_hot_keys: upper bound on the number of hot keys (bounds the broadcast).
+    max_broadcast_keys: longest list of hot keys that is broadcast.
     """
 
     rows_per_task: int = 2_000_000
-    max_hot_keys: int = 10_000
+    max_broadcast_keys: int = 100_000
 
 
 DEFAULT_POLICY = SkewPolicy()
@@ -43,14 +43,14 @@ DEFAULT_POLICY = SkewPolicy()
 def hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Keys of ``counts`` heavy enough to split, with the number of salts for each.
 
-    ``counts`` has one row per key and the key's row count in ``count_col``.
-    The threshold uses the total as a scalar subquery, so this stays lazy.
+    ``counts`` has one row per key and the key's row count in ``count_col``. It
+    is read here to count the hot keys, so it should be a stored table.
     """
-    total = counts.agg(F.sum(count_col)).scalar()
-    threshold = F.greatest(F.lit(policy.rows_per_task).cast("double"), total.cast("double") / policy.max_hot_keys)
-    return counts.where(F.col(count_col) > threshold).select(
+    hot = counts.where(F.col(count_col) > policy.rows_per_task).select(
         *keys, F.ceil(F.col(count_col) / F.lit(policy.rows_per_task)).cast("int").alias(SALTS)
     )
+    short = hot.limit(policy.max_broadcast_keys + 1).count() <= policy.max_broadcast_keys
+    return F.broadcast(hot) if short else hot
 
 
 def salted_join(
@@ -66,20 +66,22 @@ def salted_join(
 
     ``spread_by`` are columns of ``big`` whose hash picks a row's salt; it must
     be deterministic so that a recomputed task sends each row to the same place.
-    ``how`` is 'inner' or 'left' (rows of ``big`` are preserved).
+    ``how`` is 'inner' or 'left' (rows of ``big`` are preserved). Rows with a
+    null key match nothing and are spread over many salts.
     ``keep_salts`` keeps the number of salts of each row's key as ``_salts``
     (null for keys that are not hot).
     """
     keys = list(keys)
-    hot_b = F.broadcast(hot)
-    salt_of_row = F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col(SALTS)).cast("int")
-    )
-    big_s = big.join(hot_b, keys, "left").withColumn(SALT, salt_of_row)
+    no_key = F.lit(False)
+    for k in keys:
+        no_key = no_key | F.col(k).isNull()
+    salts = F.when(no_key, F.lit(NULL_SALTS)).otherwise(F.coalesce(F.col(SALTS), F.lit(1)))
+    salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), salts).cast("int")
+    big_s = big.join(hot, keys, "left").withColumn(SALT, salt_of_row)
     if not keep_salts:
         big_s = big_s.drop(SALTS)
     small_s = (
-        small.join(hot_b, keys, "left")
+        small.join(hot, keys, "left")
         .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)))
         .drop(SALTS)
     )

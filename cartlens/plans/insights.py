@@ -473,9 +473,6 @@ SELECT session_id, count(DISTINCT user_id) AS users, count(*) AS events, min(tim
        coalesce(bool_or(activity_type = 'checkout' AND status = 'success'), false) AS purchased
 FROM cart_activity WHERE session_id IS NOT NULL GROUP BY session_id"""
 
-CORRUPT_LANDING_LINES_SQL = """
-SELECT source_file, line_no, line FROM activity_landing
-WHERE trim(line) <> '' AND NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"""
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

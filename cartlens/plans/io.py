@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import reports
 from cartlens.plans import cart_sql
 from cartlens.operators.customers import current_customers
-from cartlens.schemas import CUSTOMER_FIELDS, CUSTOMER_MASTER_SCHEMA
+from cartlens.schemas import CUSTOMER_FIELDS, CUSTOMER_MASTER_SCHEMA, REPORT_SCHEMA
 from cartlens.sources import landing, published, raw_files
 from cartlens.sources.ingest import ingest_activity
 from cartlens.sources.tables import activity, activity_landing, customer_landing, customers
@@ -27,7 +27,7 @@ def land_events_as_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the activity log as JSON Lines per landing-day folder and read it back."""
     raw = os.path.join(run_folder(spark, "land_events"), "raw")
     raw_files.write_event_files(activity(spark, data_dir), raw)
-    return raw_files.read_event_files(spark, raw)
+    return raw_files.read_event_files(spark, raw).drop("source_file", "line_no")
 
 
 def land_customers_as_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,13 @@ def publish_daily(
     come out empty are emptied. Returns rows stored per (day, output).
     """
     events = activity(spark, data_dir)
-    cust = customers(spark, data_dir)
-    days = sorted(set(days)) if days is not None else all_landing_days(events)
+    return publish_events(events, customers(spark, data_dir), target, all_landing_days(events) if days is None else days)
+
+
+def publish_events(events: DataFrame, cust: DataFrame, target: str, days: Iterable[dt.date]) -> DataFrame:
+    """Publish both daily outputs of ``days`` under ``target``; only the events of these days are read."""
+    spark, days = events.sparkSession, sorted(set(days))
+    events = events.where(F.col("landing_date").isin(days))
     outputs = {
         REPORT: reports.promotion_report(events, cust),
         ENRICHED: reports.enriched_events(events, cust),
@@ -68,7 +73,7 @@ def publish_daily(
     for name, df in outputs.items():
         path = os.path.join(target, name)
         published.publish_days(df, path, days)
-        c = published.stored_counts(spark, path, df, days, name)
+        c = published.stored_counts(spark, path, df.schema, days, name)
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
@@ -89,7 +94,18 @@ def _published_report(spark: SparkSession, data_dir: str) -> tuple[str, DataFram
 def daily_promotion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the promotion report per landing day and return the stored rows."""
     path, report = _published_report(spark, data_dir)
-    return published.read_published(spark, path, report)
+    return published.read_published(spark, path, report.schema)
+
+
+def report_from_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the activity log and the customers as raw files, publish both daily outputs from them, and return the report."""
+    base = run_folder(spark, "raw_to_report")
+    raw, prod, target = (os.path.join(base, name) for name in ("raw", "prod", "published"))
+    raw_files.write_event_files(activity(spark, data_dir), raw)
+    raw_files.write_customer_files(customers(spark, data_dir).select(*CUSTOMER_FIELDS), prod)
+    events = raw_files.read_event_files(spark, raw)
+    publish_events(events, raw_files.read_customer_files(spark, prod), target, all_landing_days(events))
+    return published.read_published(spark, os.path.join(target, REPORT), REPORT_SCHEMA)
 
 
 def daily_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +114,7 @@ def daily_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = reports.enriched_events(events, customers(spark, data_dir))
     path = os.path.join(run_folder(spark, "enriched"), ENRICHED)
     published.publish_days(enriched, path, all_landing_days(events))
-    return published.read_published(spark, path, enriched)
+    return published.read_published(spark, path, enriched.schema)
 
 
 PREVIEW_SQL = """SELECT * FROM promotion_report
@@ -110,7 +126,7 @@ LIMIT 10"""
 def published_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the promotion report, expose it as the SQL view promotion_report, and preview ten rows."""
     path, report = _published_report(spark, data_dir)
-    published.register_view(spark, path, report, REPORT)
+    published.register_view(spark, path, report.schema, REPORT)
     return spark.sql(PREVIEW_SQL)
 
 
@@ -190,7 +206,7 @@ PUBLISHED_REPORT_PREVIEW_SQL = (
 
 _J = "json_extract_string(line, '$.{0}')"
 
-INGEST_ACTIVITY_FILES_SQL = f"""
+INGEST_ACTIVITY_FILES_SQL = rf"""
 SELECT CAST(strptime(regexp_extract(source_file, 'raw/([0-9]{{8}})/', 1), '%Y%m%d') AS DATE) AS landing_date,
   source_file, line_no, {_J.format('user_id')} AS user_id,
   TRY_CAST(regexp_replace({_J.format('timestamp')}, 'Z$', '') AS TIMESTAMP) AS timestamp,
@@ -203,11 +219,15 @@ SELECT CAST(strptime(regexp_extract(source_file, 'raw/([0-9]{{8}})/', 1), '%Y%m%
   TRY_CAST({_J.format('cart_total_amount')} AS DECIMAL(12,2)) AS cart_total_amount,
   TRY_CAST({_J.format('item_count')} AS BIGINT) AS item_count, {_J.format('payment_method')} AS payment_method
 FROM activity_landing
-WHERE trim(line) <> '' AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"""
+WHERE regexp_matches(line, '\S') AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"""
+
+CORRUPT_LANDING_LINES_SQL = r"""
+SELECT source_file, line_no, line FROM activity_landing
+WHERE regexp_matches(line, '\S') AND NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"""
 
-LANDING_SCHEMA_DRIFT_SQL = """
+LANDING_SCHEMA_DRIFT_SQL = r"""
 WITH l AS (SELECT source_file, line, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS ok
-           FROM activity_landing WHERE trim(line) <> ''),
+           FROM activity_landing WHERE regexp_matches(line, '\S')),
 k AS (SELECT source_file, ok, json_keys(CASE WHEN ok THEN line END) AS keys FROM l)
 SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE NOT ok) AS bad_lines,
   count(*) FILTER (WHERE ok AND NOT list_has_all(keys, ['timestamp', 'user_id', 'session_id', 'activity_type',

@@ -66,7 +66,13 @@ ENRICHED_COLUMNS = (
     + ["total_quantity", "total_cart_price"]
 )
 
-REPORT_COLUMNS = [
-    "landing_date", "user_id", "name", "user_email", "phone_number",
-    "total_quantity", "total_cart_price", "cart_status", "price_bucket",
-]
+#: The published promotion report.
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("landing_date", T.DateType(), True),
+        *[T.StructField(c, T.StringType(), True) for c in ("user_id", "name", "user_email", "phone_number")],
+        T.StructField("total_quantity", T.LongType(), True),
+        T.StructField("total_cart_price", TOTAL_MONEY, True),
+        *[T.StructField(c, T.StringType(), True) for c in ("cart_status", "price_bucket")],
+    ]
+)

@@ -5,40 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.schemas import ACTIVITY_SCHEMA
 from cartlens.sources import landing, raw_files
-from cartlens.sources.workspace import checkpoint_root
 
+QUARANTINE_SCHEMA = "source_file string, line_no bigint, line string"
 
-def ingest_activity(
-    spark: SparkSession, lines: DataFrame, table: str, quarantine: str
-) -> DataFrame:
+
+def ingest_activity(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Append parsed landed lines to the event table and bad lines to the quarantine.
 
-    Files already present in either table are skipped, so rerunning over the
-    same files adds nothing; the check reads only the event partitions of the
-    incoming landing days. Returns the stored event rows of the files taken.
+    ``lines`` holds whole files. Each output takes the files that it does not
+    have yet, so a rerun adds nothing, and a rerun after a stop between the two
+    writes adds what is missing. The check reads only the event partitions of
+    the incoming landing days. Returns the stored event rows of the given files.
     """
-    done = None
-    days = [
-        r[0]
-        for r in lines.select(raw_files.landing_date_of(F.col("source_file")).alias("d")).distinct().collect()
-        if r[0] is not None
-    ]
+    day = raw_files.landing_date_of(F.col("source_file"))
+    days = [r[0] for r in lines.select(day.alias("d")).distinct().collect() if r[0] is not None]
+
+    def not_in(stored: DataFrame) -> DataFrame:
+        return lines.join(stored.select("source_file").distinct(), "source_file", "left_anti")
+
+    new = bad = lines
     if exists(spark, table):
-        # The event table is partitioned by landing_date: only the incoming days are read.
-        done = spark.read.parquet(table).where(F.col("landing_date").isin(days)).select("source_file")
+        new = not_in(spark.read.schema(ACTIVITY_SCHEMA).parquet(table).where(F.col("landing_date").isin(days)))
     if exists(spark, quarantine):
-        seen = spark.read.parquet(quarantine).select("source_file")
-        done = seen if done is None else done.unionByName(seen)
-    new = lines if done is None else lines.join(done.distinct(), "source_file", "left_anti")
-    checkpoint_root(spark)
-    new = new.checkpoint(eager=True)
+        bad = not_in(spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine))
     landing.parse_activity_lines(new).write.mode("append").partitionBy("landing_date").parquet(table)
-    landing.corrupt_lines(new).write.mode("append").parquet(quarantine)
-    taken = new.select("source_file").distinct()
-    return spark.read.parquet(table).join(taken, "source_file", "left_semi").select(
-        *landing.parse_activity_lines(new).columns
-    )
+    landing.corrupt_lines(bad).write.mode("append").parquet(quarantine)
+    stored = spark.read.schema(ACTIVITY_SCHEMA).parquet(table).where(F.col("landing_date").isin(days))
+    return stored.join(lines.select("source_file").distinct(), "source_file", "left_semi").select(*ACTIVITY_SCHEMA.fieldNames())
 
 
 def exists(spark: SparkSession, path: str) -> bool:

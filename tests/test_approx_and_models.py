@@ -80,7 +80,7 @@ def test_pairs_small_blocks_equal_brute_force(spark, odd_dir):
     assert {(r.product_a, r.product_b): r.carts for r in got} == dict(expected)
     # Carts above two products take the block product, the rest list their pairs; carts above
     # two lines count as hot and are split over salts when their sizes are joined back.
-    tiny = SkewPolicy(rows_per_task=2, max_hot_keys=1_000_000)
+    tiny = SkewPolicy(rows_per_task=2)
     mixed = pairs.co_abandoned_pairs(
         events, carts_per_chunk=40, products_per_block=7, max_listed_cart=2, policy=tiny
     ).collect()

@@ -75,6 +75,11 @@ def test_ingest_rerun_adds_nothing(spark, odd_dir):
     first = io.ingest_activity(spark, lines, table, quarantine).count()
     io.ingest_activity(spark, lines, table, quarantine)
     assert spark.read.parquet(table).count() == first
+    # After a stop between the two writes the rerun adds only the bad lines.
+    late = os.path.join(base, "late")
+    io.ingest_activity(spark, lines, table, late)
+    assert spark.read.parquet(table).count() == first
+    assert _rows(spark.read.parquet(late)) == _rows(spark.read.parquet(quarantine))
     assert spark.read.parquet(quarantine).count() == lines.where(
         (F.trim("line") != "") & F.json_object_keys("line").isNull()
     ).count()
@@ -107,6 +112,66 @@ def test_reading_selected_and_missing_days(spark, small_dir):
         raw_files.read_customer_files(spark, os.path.join(raw, "no-such-folder"))
 
 
+def test_report_from_raw_files_equals_the_report(spark, odd_dir):
+    assert _rows(io.report_from_raw_files(spark, odd_dir)) == _rows(io.daily_promotion_report(spark, odd_dir))
+
+
+def test_large_days_are_split_and_numbered_in_order(spark, small_dir):
+    events = activity(spark, small_dir)
+    raw = os.path.join(tempfile.mkdtemp(prefix="raw-"), "raw")
+    # Small partitions stay as they are, so that they stand for the full ones of a large day.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        raw_files.write_event_files(events, raw)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(os.path.join(raw, "*", "part-*"))) > events.select("landing_date").distinct().count()
+    order = ["source_file", "line_no"]
+    back = raw_files.read_event_files(spark, raw)
+    for day in [r[0] for r in events.select("landing_date").distinct().limit(3).collect()]:
+        sides = [df.where(F.col("landing_date") == day).orderBy(*order).select("timestamp").collect() for df in (events, back)]
+        assert sides[0] == sides[1]
+    empty = raw_files.read_event_files(spark, tempfile.mkdtemp(prefix="raw-"))
+    assert empty.count() == 0 and empty.columns == ACTIVITY_COLUMNS
+
+
+def test_csv_keeps_texts_exactly(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    # Made-up ids with blanks, a line break, quotes, a backslash, and none at all.
+    ids = [" a ", "a\nb\r\nc", '"q", x', "back\\", "", "\t"]
+    rows = [(dt.date(2026, 5, 1), i, 1, Decimal("2.50")) for i in ids]
+    totals = spark.createDataFrame(rows, "landing_date date, user_id string, total_quantity long, total_cart_price decimal(22,2)")
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "totals")
+    raw_files.write_totals_csv(totals, out)
+    assert _rows(raw_files.read_totals_csv(spark, out)) == _rows(totals)
+
+
+def test_one_day_is_published_from_its_events_alone(spark, small_dir):
+    events, cust = activity(spark, small_dir), customers(spark, small_dir)
+    days = sorted(r[0] for r in events.select("landing_date").distinct().collect())
+
+    def poisoned(day):
+        # Reading any other day's row raises an error.
+        seen = F.when(F.col("landing_date") == day, F.col("user_id")).otherwise(F.raise_error(F.lit("read another day")))
+        return events.withColumn("user_id", seen)
+
+    stored = io.publish_events(poisoned(days[1]), cust, tempfile.mkdtemp(prefix="publish-"), [days[1]]).collect()
+    assert {r.landing_date for r in stored} == {days[1]} and all(r.rows > 0 for r in stored)
+
+
+def test_customer_bodies_are_whole_arrays(spark):
+    from cartlens.sources import landing
+
+    # Made-up bodies: good, text after the array, two arrays, cut short, one object, empty.
+    bodies = ['[{"user_id": "a"}, {"user_id": "b"}]\n', '[{"user_id": "c"}] junk', '[{"user_id": "d"}][{"user_id": "e"}]', '[{"user_id"', '{"user_id": "f"}', "[]"]
+    files = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "source_file string, body string")
+    files = files.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+    assert {r.user_id for r in landing.parse_customer_bodies(files).collect()} == {"a", "b"}
+    assert {r.source_file for r in landing.rejected_customer_files(files).collect()} == {"1", "2", "3", "4"}
+
+
 def test_only_complete_objects_parse(spark):
     from cartlens.sources import landing
 
@@ -114,6 +179,7 @@ def test_only_complete_objects_parse(spark):
     rows = [
         ("f", 1, '{"a": 1} xyz'), ("f", 2, '{"a": 1}  '), ("f", 3, '{"a": 1'), ("f", 4, "[1]"),
         ("f", 5, '{"a": "}"}'), ("f", 6, '{"a": {"b": 1}}\r'), ("f", 7, "  "),
+        ("f", 8, '{"a": 1}{"b": 2}'), ("f", 9, "\t"), ("f", 10, '{"a": 1},{"b": 2}'), ("f", 11, '{}] [{}'), ("f", 12, '{},0] [{}'),
     ]
     df = spark.createDataFrame(rows, "source_file string, line_no long, line string")
-    assert sorted(r.line_no for r in landing.corrupt_lines(df).collect()) == [1, 3, 4]
+    assert sorted(r.line_no for r in landing.corrupt_lines(df).collect()) == [1, 3, 4, 8, 10, 11, 12]

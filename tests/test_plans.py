@@ -43,7 +43,7 @@ def test_scans_skip_unused_text_columns(spark, small_dir):
     import re
 
     for job in (insights.abandonment_trend_daily, insights.top_failure_reasons, carts.flagged_cart_events):
-        schemas = re.findall(r"ReadSchema: (struct<[^ ]*>)", _plan(job(spark, small_dir)))
+        schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", _plan(job(spark, small_dir)))
         assert schemas
         for schema in schemas:
             for col in ("product_name", "session_id", "order_id"):
@@ -61,3 +61,9 @@ def test_cart_joins_are_salted(spark, small_dir):
     for job in (carts.flagged_cart_events, carts.daily_enriched_events, insights.top_failure_reasons):
         plan = _plan(job(spark, small_dir))
         assert "_salt" in plan, job.__name__
+
+
+def test_data_rules_and_cart_rules_scan_the_log_twice(spark, small_dir):
+    # Besides the stored cart summary, the cart rules read the log once; the data rules read it for rows and for users.
+    assert _plan(insights.event_quality_violations(spark, small_dir)).count("FileScan parquet") == 4
+    assert _plan(carts.abandoned_cart_events(spark, small_dir)).count("FileScan parquet") == 1

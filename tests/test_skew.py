@@ -10,28 +10,28 @@ from cartlens.sources.tables import activity, customers
 from tests.compare import normalise
 
 # Tiny thresholds so that every busy cart and line is treated as hot.
-FORCED = SkewPolicy(rows_per_task=3, max_hot_keys=100_000)
+FORCED = SkewPolicy(rows_per_task=3)
 
 
 def _rows(df):
     return normalise([tuple(r) for r in df.collect()])
 
 
-def test_hot_keys_are_bounded(spark):
+def test_hot_keys_do_not_depend_on_the_other_keys(spark):
     counts = spark.createDataFrame([(f"k{i}", i) for i in range(1, 101)], "k string, rows long")
-    hot = hot_keys(counts, ["k"], "rows", SkewPolicy(rows_per_task=10, max_hot_keys=5))
-    # Total is 5050: a key is hot above max(10, 5050 / 5) = 1010 rows, which no key reaches.
-    assert hot.count() == 0
-    hot = hot_keys(counts, ["k"], "rows", SkewPolicy(rows_per_task=10, max_hot_keys=100_000))
-    got = {r.k: r._salts for r in hot.collect()}
-    assert len(got) == 90 and got["k100"] == 10 and got["k11"] == 2
+    for longest in (5, 100_000):
+        hot = hot_keys(counts, ["k"], "rows", SkewPolicy(rows_per_task=10, max_broadcast_keys=longest))
+        got = {r.k: r._salts for r in hot.collect()}
+        assert len(got) == 90 and got["k100"] == 10 and got["k11"] == 2
+        # Only a list of bounded length is broadcast.
+        assert ("broadcast" in hot._jdf.queryExecution().logical().toString()) == (longest > 90)
 
 
 def test_salted_join_keeps_every_row(spark):
     big = spark.range(1000).select((F.col("id") % 3).cast("string").alias("k"), F.col("id").alias("v"))
     small = spark.createDataFrame([("0", "zero"), ("1", "one"), ("1", "uno")], "k string, name string")
     counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
-    hot = hot_keys(counts, ["k"], "rows", SkewPolicy(rows_per_task=50, max_hot_keys=1000))
+    hot = hot_keys(counts, ["k"], "rows", SkewPolicy(rows_per_task=50))
     salted = salted_join(big, small, ["k"], "left", hot, ["v"])
     plain = big.join(small, ["k"], "left")
     assert _rows(salted.select("k", "v", "name")) == _rows(plain.select("k", "v", "name"))
