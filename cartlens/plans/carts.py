@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import carts, reports
-from cartlens.operators.customers import current_customers
 from cartlens.sources.tables import activity, customers
 
 
@@ -106,8 +105,3 @@ def enriched_events_with_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible customers per day with their discount percentage."""
     return reports.promotion_audience(daily_promotion_report(spark, data_dir))
-
-
-def current_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per customer."""
-    return current_customers(customers(spark, data_dir))
