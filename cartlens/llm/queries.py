@@ -50,7 +50,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    chain = toxicity.fit_toxicity_chain(toxicity.categorised(documents, read_table(spark, data_dir, "labels")))
+    chain = toxicity.fit_toxicity_chain(documents, read_table(spark, data_dir, "labels"))
     return toxicity.score_toxicity(documents, chain)
 
 

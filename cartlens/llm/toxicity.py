@@ -47,35 +47,41 @@ def stem_rates(texts: Sequence[str | None], stems: dict[str, int]) -> np.ndarray
     return rates
 
 
-def categorised(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, insult, contempt, toxic) of the labelled documents, each category 0 or 1.
+def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """(text, insult, contempt, toxic) of about ``per_class`` toxic and as many other documents, each category 0 or 1.
 
     A document is toxic if any of its labels says so, and belongs to a kind of
-    abuse if it also has a word of that kind.
+    abuse if it also has a word of that kind. Labels are picked by a hash of
+    their doc_id before they meet the texts, so this small list is broadcast
+    and no text is shuffled.
     """
-    marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, per_class / sizes.get(1, 1)).otherwise(per_class / sizes.get(0, 1))
+    picked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
     kinds = [
         (F.col("toxic") * F.col("text").rlike(rf"(?i)\b({'|'.join(words)})\b").cast("int")).alias(kind)
         for kind, words in CATEGORY_WORDS.items()
     ]
-    return documents.where("text is not null").select("doc_id", "text").join(marked, "doc_id").select("text", *kinds, "toxic")
+    return documents.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", *kinds, "toxic")
 
 
-def fit_toxicity_chain(labelled: DataFrame, per_class: int = 4000, n_stems: int = 256, folds: int = 3) -> ToxicityChain:
-    """Fit one logistic model per category of CATEGORIES on ``labelled`` (text and the categories).
+def fit_toxicity_chain(
+    documents: DataFrame, labels: DataFrame, per_class: int = 4000, n_stems: int = 256, folds: int = 3
+) -> ToxicityChain:
+    """Fit one logistic model per category of CATEGORIES on ``documents`` with ``labels`` (doc_id, toxic 0/1).
 
-    About ``per_class`` toxic and as many other documents are used, picked by a
-    hash of the text. The stems are those that toxic documents have more often by the
+    About ``per_class`` toxic and as many other documents are used. The stems are those that toxic documents have more often by the
     largest margin, if it is over four standard errors. A later model is trained on earlier categories'
     probabilities from models that did not see the document (out of fold), as
     it will meet them in new texts. This sample, whose size does not depend on the
     table's, is all that comes to the driver.
     """
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
+    picked = labelled_sample(documents, labels, per_class).persist()
+    n = {r["toxic"]: r["count"] for r in picked.groupBy("toxic").count().collect()}
+    if len(n) < 2:
+        picked.unpersist()
         return ToxicityChain({}, {})
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    picked = labelled.where(place < F.when(F.col("toxic") == 1, per_class / sizes[1]).otherwise(per_class / sizes[0])).persist()
 
     def count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = {0: Counter(), 1: Counter()}
@@ -85,8 +91,7 @@ def fit_toxicity_chain(labelled: DataFrame, per_class: int = 4000, n_stems: int
         rows = [(s, seen[1][s], seen[0][s]) for s in seen[0].keys() | seen[1].keys()]
         yield pd.DataFrame(rows, columns=["stem", "toxic", "other"])
 
-    n = {r["toxic"]: r["count"] for r in picked.groupBy("toxic").count().collect()}
-    n1, n0 = n.get(1, 1), n.get(0, 1)
+    n1, n0 = n[1], n[0]
     contrast = F.col("toxic") / n1 - F.col("other") / n0
     share = (F.col("toxic") + F.col("other")) / (n1 + n0)
     chance = F.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))

@@ -40,7 +40,7 @@ def test_toxicity_chain(spark):
     rows = [(i, text(i % 3 == 0), "x") for i in range(600)]
     table = spark.createDataFrame([*rows, (1, rows[1][1], "x"), (900, None, "x"), (901, "", "x"), (902, "word " * 100_000, "x")], "doc_id long, text string, toxic string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(400)] + [(3, 1), (4, None), (None, 1)], "doc_id long, toxic int")
-    chain = toxicity.fit_toxicity_chain(toxicity.categorised(table, labels))
+    chain = toxicity.fit_toxicity_chain(table, labels)
     found = toxicity.score_toxicity(table, chain).collect()
     assert len(found) == 604
     held = [r for r in found if 400 <= r.doc_id < 600]
@@ -48,6 +48,6 @@ def test_toxicity_chain(spark):
     insulted = {i for i, t, _ in rows if "idiot" in t or "moron" in t}
     assert sum((r.p_insult > 0.5) == (r.doc_id in insulted) for r in held) >= 0.9 * len(held)
     assert not any(r.toxic for r in found if r.doc_id >= 900)
-    nothing = toxicity.fit_toxicity_chain(toxicity.categorised(table, labels.limit(0)))
+    nothing = toxicity.fit_toxicity_chain(table, labels.limit(0))
     assert toxicity.score_toxicity(table, nothing).where("toxic").count() == 0
     assert toxicity.score_toxicity(table.limit(0), chain).count() == 0
