@@ -328,12 +328,16 @@ def _value(value_mode: str) -> Column:
     raise ValueError(f"value_mode must be 'unit_price_sum' or 'line_value', not {value_mode!r}")
 
 
-def product_totals(rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum") -> DataFrame:
-    """Quantity and value per line over its counting rows (nulls skipped, empty sums 0)."""
-    keys = cart_keys(scope)
+def line_totals(rows: DataFrame, keys: list[str], value_mode: str = "unit_price_sum") -> DataFrame:
+    """Quantity and value per line (``keys``, product_id) over its counting rows (nulls skipped, empty sums 0)."""
     return _totals(_line_sums(rows, keys, value_mode), keys + ["product_id"], "final_quantity", "product_cart_price")
 
 
+def product_totals(rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum") -> DataFrame:
+    """Quantity and value per line of each cart."""
+    return line_totals(rows, cart_keys(scope), value_mode)
+
+
 def cart_totals(rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum") -> DataFrame:
     """Quantity and value per cart over the counting rows of its lines.
 

@@ -16,7 +16,8 @@ from cartlens.operators.carts import (
     flagged_rows,
 )
 from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join
-from cartlens.schemas import CUSTOMER_FIELDS, ENRICHED_COLUMNS
+from cartlens.schemas import CUSTOMER_FIELDS, ENRICHED_COLUMNS, TOTAL_MONEY
+from cartlens.sources.workspace import checkpoint_root
 
 
 def segment_carts(totals: DataFrame, min_quantity: int = 2, min_value: int = 1, threshold: int = 100) -> DataFrame:
@@ -67,6 +68,34 @@ def promotion_report(
     )
 
 
+def promotion_corrections(events: DataFrame, late_events: DataFrame) -> DataFrame:
+    """Carts whose discount bucket changes when ``late_events`` join ``events``, with both buckets and values.
+
+    Only landing days that ``events`` already has are compared, and of these
+    only the days that late events touch are computed. A cart without counting
+    lines is not eligible and worth 0.
+    """
+    checkpoint_root(events.sparkSession)
+    late = late_events.select(*events.columns).checkpoint()
+    touched = [r[0] for r in late.select("landing_date").distinct().collect() if r[0] is not None]
+    known = events.where(F.col("landing_date").isin(touched))
+    days = [r[0] for r in known.select("landing_date").distinct().collect()]
+    late = late.where(F.col("landing_date").isin(days))
+
+    def bucket(rows: DataFrame, name: str) -> DataFrame:
+        return cart_segments(rows).select(
+            *cart_keys(), F.col("price_bucket").alias(f"{name}_bucket"), F.col("total_cart_price").alias(f"{name}_cart_price")
+        )
+
+    both = bucket(known, "old").join(bucket(known.unionByName(late), "new"), cart_keys(), "full")
+    both = both.fillna("Not_Eligible", ["old_bucket", "new_bucket"]).withColumns(
+        {c: F.coalesce(c, F.lit(0)).cast(TOTAL_MONEY) for c in ("old_cart_price", "new_cart_price")}
+    )
+    return both.where("old_bucket <> new_bucket").select(
+        *cart_keys(), "old_bucket", "new_bucket", "old_cart_price", "new_cart_price"
+    )
+
+
 def trend_totals(
     events: DataFrame, scope: str = "day", policy: SkewPolicy = DEFAULT_POLICY, summary: DataFrame | None = None
 ) -> DataFrame:

@@ -133,3 +133,25 @@ PROMOTION_AUDIENCE_EXPORT_SQL = _with(
     " FROM segments s JOIN customer_master c ON s.user_id = c.user_id"
     " WHERE s.price_bucket IN ('Bucket5', 'Bucket10')"
 )
+
+PURCHASED_ORDER_LINES_SQL = f"""
+WITH orders AS (
+  SELECT landing_date, user_id, timestamp AS ordered_at, min(order_id) AS order_id FROM cart_activity
+  WHERE activity_type = 'checkout' AND status = 'success' AND user_id IS NOT NULL AND timestamp IS NOT NULL
+  GROUP BY ALL),
+bought AS (
+  SELECT a.* EXCLUDE (order_id), o.ordered_at, o.order_id, a.activity_type IN {RESET_TYPES_SQL} AS is_reset
+  FROM (SELECT * FROM cart_activity WHERE activity_type IN {CART_TYPES_SQL} AND product_id IS NOT NULL) a
+  ASOF JOIN orders o
+    ON a.landing_date = o.landing_date AND a.user_id = o.user_id AND a.timestamp <= o.ordered_at),
+ranked AS (
+  SELECT *,
+    max(CASE WHEN is_reset THEN timestamp END) OVER (PARTITION BY landing_date, user_id, ordered_at, product_id) AS reset_time,
+    row_number() OVER (PARTITION BY landing_date, user_id, ordered_at, product_id, is_reset
+                       ORDER BY timestamp DESC, source_file, line_no) AS n
+  FROM bought)
+SELECT landing_date, user_id, ordered_at, product_id, order_id,
+  coalesce(sum(quantity) FILTER (WHERE counts), 0) AS final_quantity,
+  coalesce(sum(cart_price) FILTER (WHERE counts), 0) AS product_cart_price
+FROM (SELECT *, reset_time IS NULL OR (is_reset AND n = 1) OR (NOT is_reset AND timestamp > reset_time) AS counts FROM ranked)
+GROUP BY ALL"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import carts, reports
+from cartlens.operators import carts, orders, reports
 from cartlens.sources.tables import activity, customers
 
 
@@ -62,6 +62,11 @@ def abandoned_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.cart_totals(carts.abandoned_rows(activity(spark, data_dir)))
 
 
+def purchased_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity and value of each product behind every successful checkout."""
+    return orders.purchased_lines(activity(spark, data_dir))
+
+
 def trend_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart's totals over flagged cart events, as in the trend table."""
     return reports.trend_totals(activity(spark, data_dir))

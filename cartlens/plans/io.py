@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import reports
 from cartlens.plans import cart_sql
-from cartlens.operators.customers import current_customers
+from cartlens.operators.customers import current_customers, profile_history
 from cartlens.schemas import CUSTOMER_FIELDS, CUSTOMER_MASTER_SCHEMA, REPORT_SCHEMA
 from cartlens.sources import landing, published, raw_files
 from cartlens.sources.ingest import ingest_activity
@@ -183,6 +183,19 @@ def customer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_customers(spark, customers(spark, data_dir), customer_landing(spark, data_dir), target)
 
 
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's profile over the master and the landed files, with the time it was current."""
+    landed = landing.parse_customer_bodies(customer_landing(spark, data_dir))
+    return profile_history(customers(spark, data_dir).select(*CUSTOMER_MASTER_SCHEMA.fieldNames()).unionByName(landed))
+
+
+def promotion_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotions decided from the activity log that newly landed files of the same days prove wrong."""
+    return reports.promotion_corrections(
+        activity(spark, data_dir), landing.parse_activity_lines(activity_landing(spark, data_dir))
+    )
+
+
 # Reference SQL (DuckDB) for the tests.
 
 LAND_EVENTS_AS_JSON_LINES_SQL = """
@@ -238,7 +251,7 @@ SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE NOT ok) AS bad_lin
     'payment_method'], x))) FILTER (WHERE ok)))), []) AS extra_keys
 FROM k GROUP BY source_file"""
 
-CUSTOMER_MASTER_UPSERT_SQL = """
+_CUSTOMER_RECORDS = """
 WITH parsed AS (
   SELECT json_extract_string(o, '$.user_id') AS user_id, json_extract_string(o, '$.name') AS name,
          json_extract_string(o, '$.user_email') AS user_email, json_extract_string(o, '$.phone_number') AS phone_number,
@@ -248,13 +261,29 @@ WITH parsed AS (
   FROM (SELECT source_file, landed_at, unnest(CAST(body AS JSON[])) AS o FROM customer_landing
         WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END)),
 records AS (SELECT user_id, name, user_email, phone_number, address, device_type, region, ip_address, source_file,
-                   landed_at FROM customer_master UNION ALL SELECT * FROM parsed),
+                   landed_at FROM customer_master UNION ALL SELECT * FROM parsed)"""
+
+CUSTOMER_MASTER_UPSERT_SQL = _CUSTOMER_RECORDS + """,
 ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY landed_at DESC, source_file DESC,
       name DESC NULLS LAST, user_email DESC NULLS LAST, phone_number DESC NULLS LAST, address DESC NULLS LAST,
       device_type DESC NULLS LAST, region DESC NULLS LAST, ip_address DESC NULLS LAST) AS rn
     FROM records WHERE user_id IS NOT NULL)
 SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1"""
 
+CUSTOMER_PROFILE_HISTORY_SQL = _CUSTOMER_RECORDS + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id, landed_at ORDER BY source_file DESC,
+      name DESC NULLS LAST, user_email DESC NULLS LAST, phone_number DESC NULLS LAST, address DESC NULLS LAST,
+      device_type DESC NULLS LAST, region DESC NULLS LAST, ip_address DESC NULLS LAST) AS rn
+    FROM records WHERE user_id IS NOT NULL),
+profiles AS (SELECT user_id, landed_at, row(name, user_email, phone_number, address, device_type, region, ip_address) AS p,
+                    name, user_email, phone_number, address, device_type, region, ip_address
+             FROM ranked WHERE rn = 1),
+versions AS (SELECT * FROM (SELECT *, lag(p) OVER (PARTITION BY user_id ORDER BY landed_at) AS before FROM profiles)
+             WHERE before IS NULL OR before IS DISTINCT FROM p)
+SELECT user_id, name, user_email, phone_number, address, device_type, region, ip_address, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY user_id ORDER BY landed_at) AS valid_to
+FROM versions"""
+
 INGEST_CUSTOMER_FILES_SQL = """
 SELECT json_extract_string(o, '$.user_id') AS user_id, json_extract_string(o, '$.name') AS name,
        json_extract_string(o, '$.user_email') AS user_email, json_extract_string(o, '$.phone_number') AS phone_number,
@@ -276,3 +305,17 @@ PUBLISH_DAILY_OUTPUTS_SQL = (
     + "\nUNION ALL\n"
     + _daily(cart_sql.DAILY_ENRICHED_EVENTS_SQL, ENRICHED)
 )
+
+_ALL_EVENTS = f"""all_events AS (
+  SELECT {cart_sql.ACTIVITY_COLS_SQL} FROM cart_activity UNION ALL
+  SELECT {cart_sql.ACTIVITY_COLS_SQL} FROM ({INGEST_ACTIVITY_FILES_SQL}))"""
+
+PROMOTION_CORRECTIONS_SQL = f"""
+WITH before AS (WITH {cart_sql.cart_ctes()} SELECT * FROM segments),
+after AS (WITH {_ALL_EVENTS}, {cart_sql.cart_ctes(source="all_events")} SELECT * FROM segments)
+SELECT * FROM (
+  SELECT landing_date, user_id, coalesce(b.price_bucket, 'Not_Eligible') AS old_bucket,
+         coalesce(a.price_bucket, 'Not_Eligible') AS new_bucket,
+         coalesce(b.total_cart_price, 0) AS old_cart_price, coalesce(a.total_cart_price, 0) AS new_cart_price
+  FROM before b FULL JOIN after a USING (landing_date, user_id))
+WHERE old_bucket <> new_bucket AND landing_date IN (SELECT landing_date FROM cart_activity)"""
