@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import reports
 from cartlens.plans import cart_sql
 from cartlens.operators.customers import current_customers, profile_history
-from cartlens.schemas import CUSTOMER_FIELDS, CUSTOMER_MASTER_SCHEMA, REPORT_SCHEMA
+from cartlens.schemas import ACTIVITY_SCHEMA, CUSTOMER_FIELDS, CUSTOMER_MASTER_SCHEMA, REPORT_SCHEMA
 from cartlens.sources import landing, published, raw_files
 from cartlens.sources.ingest import ingest_activity
 from cartlens.sources.tables import activity, activity_landing, customer_landing, customers
@@ -21,6 +21,7 @@ from cartlens.sources.workspace import checkpoint_root, run_folder
 
 REPORT = "promotion_report"
 ENRICHED = "enriched_events"
+ACTIVITY = "activity"
 
 
 def land_events_as_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +98,30 @@ def daily_promotion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.read_published(spark, path, report.schema)
 
 
-def report_from_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the activity log and the customers as raw files, publish both daily outputs from them, and return the report."""
-    base = run_folder(spark, "raw_to_report")
-    raw, prod, target = (os.path.join(base, name) for name in ("raw", "prod", "published"))
-    raw_files.write_event_files(activity(spark, data_dir), raw)
-    raw_files.write_customer_files(customers(spark, data_dir).select(*CUSTOMER_FIELDS), prod)
-    events = raw_files.read_event_files(spark, raw)
-    publish_events(events, raw_files.read_customer_files(spark, prod), target, all_landing_days(events))
-    return published.read_published(spark, os.path.join(target, REPORT), REPORT_SCHEMA)
+def publish_raw_folders(
+    spark: SparkSession, raw_dir: str, prod_dir: str, target: str, days: Iterable[dt.date] | None = None
+) -> DataFrame:
+    """The daily run from raw files to published tables; returns the promotion report of ``days`` (default: every day folder).
+
+    Event lines of the days' folders are parsed once into ``target``/activity
+    and those that do not parse go to ``target``/corrupt_lines; customer files
+    likewise to ``target``/customers and ``target``/corrupt_customer_files. Both daily
+    outputs are then published from there. Every write replaces what an
+    earlier run stored for the same days, so a rerun leaves the same tables.
+    """
+    days = raw_files.landed_days(spark, raw_dir) if days is None else sorted(set(days))
+    lines = raw_files.read_event_lines(spark, raw_dir, days)
+    bad = landing.corrupt_lines(lines).withColumn("landing_date", raw_files.landing_date_of(F.col("source_file")))
+    published.publish_days(landing.parse_activity_lines(lines), os.path.join(target, ACTIVITY), days)
+    published.publish_days(bad, os.path.join(target, "corrupt_lines"), days)
+
+    files, customer_path = raw_files.read_customer_bodies(spark, prod_dir), os.path.join(target, "customers")
+    landing.parse_customer_bodies(files).write.mode("overwrite").parquet(customer_path)
+    landing.rejected_customer_files(files).write.mode("overwrite").parquet(os.path.join(target, "corrupt_customer_files"))
+
+    events = published.read_published(spark, os.path.join(target, ACTIVITY), ACTIVITY_SCHEMA)
+    publish_events(events, spark.read.schema(CUSTOMER_MASTER_SCHEMA).parquet(customer_path), target, days)
+    return published.read_published(spark, os.path.join(target, REPORT), REPORT_SCHEMA).where(F.col("landing_date").isin(days))
 
 
 def daily_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:

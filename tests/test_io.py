@@ -112,8 +112,29 @@ def test_reading_selected_and_missing_days(spark, small_dir):
         raw_files.read_customer_files(spark, os.path.join(raw, "no-such-folder"))
 
 
-def test_report_from_raw_files_equals_the_report(spark, odd_dir):
-    assert _rows(io.report_from_raw_files(spark, odd_dir)) == _rows(io.daily_promotion_report(spark, odd_dir))
+def test_daily_run_from_raw_folders(spark, odd_dir):
+    base = tempfile.mkdtemp(prefix="daily-")
+    raw, prod, target = (os.path.join(base, x) for x in ("raw", "prod", "published"))
+    raw_files.write_event_files(activity(spark, odd_dir), raw)
+    raw_files.write_customer_files(customers(spark, odd_dir).select(*CUSTOMER_FIELDS), prod)
+    days = raw_files.landed_days(spark, raw)
+    # Made-up damage: a cut line, a cut customer file, and a day without events.
+    with open(os.path.join(raw, days[0].strftime("%Y%m%d"), "more.json"), "w") as f:
+        f.write('\n{"user_id": "u1", "times\n')
+    with open(os.path.join(prod, "cut.json"), "w") as f:
+        f.write('[{"user_id": "u1"}, {"user')
+    os.mkdir(os.path.join(raw, "20200101"))
+    expected = _rows(io.daily_promotion_report(spark, odd_dir))
+    assert _rows(io.publish_raw_folders(spark, raw, prod, target)) == expected
+    tables = [io.ACTIVITY, "corrupt_lines", "customers", io.REPORT, io.ENRICHED]
+    first = [_rows(spark.read.parquet(os.path.join(target, t))) for t in tables]
+    assert first[1].total() == 1
+    assert spark.read.parquet(os.path.join(target, "corrupt_customer_files")).count() == 1
+    assert _rows(io.publish_raw_folders(spark, raw, prod, target)) == expected
+    assert [_rows(spark.read.parquet(os.path.join(target, t))) for t in tables] == first
+    one = io.publish_raw_folders(spark, raw, prod, target, days[:1])
+    assert {r[0] for r in one.select("landing_date").distinct().collect()} <= {days[0]}
+    assert [_rows(spark.read.parquet(os.path.join(target, t))) for t in tables] == first
 
 
 def test_large_days_are_split_and_numbered_in_order(spark, small_dir):
