@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import bpe, mixing, pii, quality, queries, simhash
+from cartlens.llm.columns import unused
 from cartlens.sources.tables import read_table
 from cartlens.sources.workspace import run_folder
 
@@ -26,13 +27,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    masked = pii.replace_personal_data(docs, queries.SURROGATE_KEY, count="n_replaced")
+    masked = pii.replace_personal_data(docs, queries.SURROGATE_KEY, *unused(docs, "n_replaced"))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the training mix, repeated for each epoch that takes them."""
-    return mixing.draw_mix(docs, queries.mix_levels(), queries.MIX).select(*docs.columns)
+    return mixing.draw_mix(docs, queries.mix_levels(), queries.MIX, *unused(docs, "epoch")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
