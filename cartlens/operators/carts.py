@@ -289,14 +289,16 @@ def _line_sums(rows: DataFrame, keys: list[str], value_mode: str) -> DataFrame:
         F.sum(F.when(after, value)).alias("_va"),
         F.max(F.when(reset, F.col("quantity"))).alias("_qr"),
         F.max(F.when(reset, value)).alias("_vr"),
+        F.bool_or(reset).alias("_reset"),
     )
 
 
-def _totals(sums: DataFrame, keys: list[str], quantity_name: str, value_name: str) -> DataFrame:
+def _totals(sums: DataFrame, keys: list[str], quantity_name: str, value_name: str, *more: Column) -> DataFrame:
     zero = F.lit(0)
     return sums.groupBy(*keys).agg(
         (F.coalesce(F.sum("_qa"), zero) + F.coalesce(F.sum("_qr"), zero)).cast("bigint").alias(quantity_name),
         (F.coalesce(F.sum("_va"), zero) + F.coalesce(F.sum("_vr"), zero)).cast(TOTAL_MONEY).alias(value_name),
+        *more,
     )
 
 
@@ -328,9 +330,15 @@ def _value(value_mode: str) -> Column:
     raise ValueError(f"value_mode must be 'unit_price_sum' or 'line_value', not {value_mode!r}")
 
 
-def line_totals(rows: DataFrame, keys: list[str], value_mode: str = "unit_price_sum") -> DataFrame:
-    """Quantity and value per line (``keys``, product_id) over its counting rows (nulls skipped, empty sums 0)."""
-    return _totals(_line_sums(rows, keys, value_mode), keys + ["product_id"], "final_quantity", "product_cart_price")
+def line_totals(
+    rows: DataFrame, keys: list[str], value_mode: str = "unit_price_sum", has_reset: str | None = None
+) -> DataFrame:
+    """Quantity and value per line (``keys``, product_id) over its counting rows (nulls skipped, empty sums 0).
+
+    ``has_reset`` names a further column that tells whether the line has an update or remove.
+    """
+    more = [F.bool_or("_reset").alias(has_reset)] if has_reset else []
+    return _totals(_line_sums(rows, keys, value_mode), keys + ["product_id"], "final_quantity", "product_cart_price", *more)
 
 
 def product_totals(rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum") -> DataFrame:
