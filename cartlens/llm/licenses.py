@@ -6,30 +6,63 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GNU_HEADER = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} License as published by "
+    "the Free Software Foundation; either version {1} of the License, or (at your option) any later version. This program is "
+    "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY "
+    "or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} License for more details."
+)
 #: Statements by which authors put a work under a license, with its SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("GPL-3.0", _GNU_HEADER.format("General Public", "3")),
+    ("GPL-2.0", _GNU_HEADER.format("General Public", "2")),
+    ("AGPL-3.0", _GNU_HEADER.format("Affero General Public", "3")),
+    ("LGPL-3.0", _GNU_HEADER.format("Lesser General Public", "3")),
+    ("LGPL-2.1", _GNU_HEADER.format("Lesser General Public", "2.1")),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 ]
+#: Full texts by SPDX identifier; the short ones also stand at the head of source files.
+FULL_TEXTS = [(p.stem, p.read_text()) for p in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))]
+HEADER_TERMS = 400
 #: Words of which every license statement has one.
 MARKS = r"(?i)licen[cs]e|permission is hereby granted|public license|redistribution and use|creative commons"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying)([-.][^/]*)?$"
 TERM = r"[a-z]+|\d+(?:\.\d+)?"
+#: Terms by which passages of a text are laid on templates.
+ANCHORS = ["license", "licence", "licensed", "licenced", "permission", "redistribution"]
+#: Long texts are searched for passages in pieces of so many terms.
+PIECE = 4096
 
 
 def template_weights(
@@ -46,40 +79,98 @@ def template_weights(
     return rows, idf, 1 + math.log(1 + len(templates))
 
 
-def stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.5) -> DataFrame:
-    """(file, license, score) for the files of ``files`` (file, text) that state a license.
+def passage_shapes(templates: Sequence[tuple[str, str]]) -> list[tuple[str, int, int]]:
+    """(anchor, terms before it, terms in all) of the templates, by the first anchor in each."""
+    shapes = set()
+    for _, text in templates:
+        terms = re.findall(TERM, text.lower())
+        at = next((i for i, t in enumerate(terms) if t in ANCHORS), None)
+        if at is not None:
+            shapes.add((terms[at], at, len(terms)))
+    return sorted(shapes)
 
-    Every line with a license word is compared with every template by the
-    cosine of their TF-IDF vectors, as a join on terms with the short list of
-    template terms. A file's license is that of its best line, if this reaches
-    ``threshold``; ties go to the name that sorts first.
-    """
+
+def _passages(terms: Column, shapes: Sequence[tuple[str, int, int]]) -> Column:
+    """The stretches of ``terms`` that have an anchor where a template has it, however the lines are broken."""
+    reach = max((length for *_, length in shapes), default=0)
+
+    def within(start: Column) -> Column:
+        first = F.greatest(start - reach, F.lit(0))
+        piece = F.slice(terms, first + 1, start - first + PIECE + reach)
+        places = F.filter(
+            F.transform(piece, lambda t, i: F.struct(t.alias("term"), i.alias("at"))),
+            lambda p: p["term"].isin(ANCHORS) & (p["at"] >= start - first) & (p["at"] < start - first + PIECE),
+        )
+
+        def cut(p: Column) -> Column:
+            cuts = [
+                F.when(
+                    F.regexp_replace(p["term"], "licence", "license") == anchor,
+                    F.slice(piece, F.greatest(p["at"] - before, F.lit(0)) + 1, F.least(p["at"], F.lit(before)) + length - before),
+                )
+                for anchor, before, length in shapes
+            ]
+            return F.array_compact(F.array(*cuts))
+
+        return F.flatten(F.transform(places, cut))
+
+    if not shapes:
+        return F.array().cast("array<array<string>>")
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(terms), F.lit(PIECE)), within))
+
+
+def _best_scores(units: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+    """(file, license, score) of the pairs of ``units`` (file, unit, terms) and templates that reach ``threshold``."""
     weights, idf, unknown = template_weights(templates)
-    spark = files.sparkSession
+    spark = units.sparkSession
     terms = spark.createDataFrame([(*r, idf[r[2]]) for r in weights], "template int, license string, term string, weight double, idf double")
     known = spark.createDataFrame(list(idf.items()), "term string, idf double")
-    lines = (
-        files.where(F.col("text").rlike(MARKS))
-        .select("file", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(MARKS))
-    )
     counted = (
-        lines.select("file", "line_no", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(f"({TERM})"))).alias("term"))
-        .groupBy("file", "line_no", "term").agg(F.count(F.lit(1)).alias("n"))
+        units.select("file", "unit", F.explode("terms").alias("term"))
+        .groupBy("file", "unit", "term").agg(F.count(F.lit(1)).alias("n"))
     )
     # Both lists are as long as the templates, so they can be broadcast.
     norms = (
-        counted.join(F.broadcast(known), "term", "left").groupBy("file", "line_no")
+        counted.join(F.broadcast(known), "term", "left").groupBy("file", "unit")
         .agg(F.sqrt(F.sum(F.pow(F.col("n") * F.coalesce("idf", F.lit(unknown)), F.lit(2)))).alias("norm"))
     )
-    scores = (
-        counted.join(F.broadcast(terms), "term").groupBy("file", "line_no", "template", "license")
+    return (
+        counted.join(F.broadcast(terms), "term").groupBy("file", "unit", "template", "license")
         .agg(F.sum(F.col("n") * F.col("idf") * F.col("weight")).alias("dot"))
-        .join(norms, ["file", "line_no"]).withColumn("score", F.round(F.col("dot") / F.col("norm"), 6))
+        .join(norms, ["file", "unit"]).withColumn("score", F.round(F.col("dot") / F.col("norm"), 6))
+        .where(F.col("score") >= threshold).select("file", "license", "score")
+    )
+
+
+def stated_licenses(
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    threshold: float = 0.5,
+    full_texts: Sequence[tuple[str, str]] = FULL_TEXTS,
+) -> DataFrame:
+    """(file, license, score) for the files of ``files`` (file, text) that state a license.
+
+    Texts are compared by the cosine of their TF-IDF vectors, as a join on
+    terms with the list of template terms: the whole text with the full license
+    texts, and every line with a license word and every passage around one with
+    the statements and the short license texts. Passages are as long as the
+    template and do not depend on line breaks. A file's license is that of its
+    best match, if this reaches ``threshold``; ties go to the name that sorts
+    first.
+    """
+    short = [*templates, *(t for t in full_texts if len(re.findall(TERM, t[1].lower())) <= HEADER_TERMS)]
+    terms = F.regexp_extract_all(F.lower("text"), F.lit(f"({TERM})"))
+    marked = files.where(F.col("text").rlike(MARKS)).select("file", "text", terms.alias("terms"))
+    lines = F.transform(
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(MARKS)),
+        lambda line: F.regexp_extract_all(F.lower(line), F.lit(f"({TERM})")),
     )
+    passages = F.array_distinct(F.concat(lines, _passages(F.col("terms"), passage_shapes(short))))
+    units = marked.select("file", F.posexplode(passages).alias("unit", "terms"))
+    whole = marked.select("file", F.lit(0).alias("unit"), "terms")
     best = F.min(F.struct((-F.col("score")).alias("minus"), "license")).alias("best")
     return (
-        scores.where(F.col("score") >= threshold).groupBy("file").agg(best)
+        _best_scores(units, short, threshold).unionByName(_best_scores(whole, full_texts, threshold)).groupBy("file").agg(best)
         .select("file", F.col("best.license").alias("license"), (-F.col("best.minus")).alias("score"))
     )
 

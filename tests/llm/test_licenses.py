@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartlens.llm.licenses import scan_licenses
+from cartlens.llm.licenses import FULL_TEXTS, scan_licenses
 
 
 def test_own_and_inherited_licenses(spark):
@@ -29,3 +29,33 @@ def test_own_and_inherited_licenses(spark):
         7: (None, None, None), 8: (None, None, None), 9: (None, None, None), 10: (None, None, None),
     }
     assert scan_licenses(table.limit(0)).count() == 0
+
+
+GNU_HEADER = """\
+ * Copyright (C) 2019 Some Author
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+"""
+
+
+def test_wrapped_headers_and_whole_license_files(spark):
+    texts = dict(FULL_TEXTS)
+    code = "\n".join(f"int value_{i} = compute(other, {i});" for i in range(3000))
+    prose = "some words of a story " * 2000
+    cases = [(name, text) for name, text in FULL_TEXTS]
+    cases += [(name, " ".join(text.split())) for name, text in FULL_TEXTS]
+    cases += [(f"GPL-{v}.0", f"/*\n{GNU_HEADER.format(v)} */\n{code}") for v in (2, 3)]
+    cases += [("MIT", "".join(f"# {line}\n" for line in texts["MIT"].splitlines()) + code)]
+    cases += [("MIT", f"{prose} Released under the MIT License. {prose}"), ("GPL-2.0", f"{prose}\n{texts['GPL-2.0']}\n{prose}")]
+    cases += [(None, f"{prose} He lost his driving license. {prose}")]
+    files = spark.createDataFrame([(i, f"{i}/COPYING", text) for i, (_, text) in enumerate(cases)], "doc_id long, path string, text string")
+    found = {r.doc_id: r.license for r in scan_licenses(files).collect()}
+    assert [found[i] for i in range(len(cases))] == [name for name, _ in cases]
