@@ -15,33 +15,61 @@ from pyspark.sql import functions as F
 from cartlens.llm.columns import unused
 from cartlens.sources.workspace import checkpoint_root
 
-#: Titles that announce a person's name, with the gender they tell.
+#: Titles that announce a person's name, with the gender they tell (n: none).
 TITLES = {
     "Mr": "m", "Mr.": "m", "Mister": "m", "Herr": "m", "Herrn": "m", "Monsieur": "m", "Señor": "m", "Sr.": "m", "Г-н": "m", "Господин": "m",
     "Mrs": "f", "Mrs.": "f", "Ms": "f", "Ms.": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Mme": "f", "Señora": "f", "Sra.": "f",
     "Г-жа": "f", "Госпожа": "f",
+    "M.": "m", "Señorita": "f", "Srta.": "f", "Mlle": "f", "Mademoiselle": "f", "Sr": "m", "Sra": "f",
+    "Dr": "n", "Dr.": "n", "Doctor": "n", "Doktor": "n", "Docteur": "n", "Dra.": "f", "Doctora": "f",
+    "Prof": "n", "Prof.": "n", "Professor": "n", "Professeur": "n", "Profesor": "m", "Profesora": "f", "Professorin": "f",
 }
 SYLLABLES = {
     "latin": ["ba", "bel", "cor", "da", "del", "fa", "gar", "ha", "jo", "ka", "lin", "lo", "mar", "ne", "or", "pe", "ri", "sam", "te", "vi", "wen", "zo"],
     "cyrillic": ["ба", "вел", "гор", "да", "жел", "за", "кар", "ла", "ми", "на", "ор", "пет", "ри", "сам", "те", "фи", "хо", "ше", "ю"],
 }
-#: Endings by script and part of the name: given name of a man or woman, surname of a man or woman.
+#: Endings by script and part of the name: given name and surname of a man, a woman, or either.
 ENDINGS = {
-    "latin": {"given_m": ["us", "on", "rik"], "given_f": ["ia", "ina", "etta"], "surname_m": ["man", "sen", "er"], "surname_f": ["man", "sen", "er"]},
-    "cyrillic": {"given_m": ["ан", "ир", "ей"], "given_f": ["ана", "ина", "ия"], "surname_m": ["ов", "ин", "ев"], "surname_f": ["ова", "ина", "ева"]},
+    "latin": {
+        "given_m": ["us", "on", "rik"], "given_f": ["ia", "ina", "etta"], "given_n": ["is", "el", "yn"],
+        "surname_m": ["man", "sen", "er"], "surname_f": ["man", "sen", "er"], "surname_n": ["man", "sen", "er"],
+    },
+    "cyrillic": {
+        "given_m": ["ан", "ир", "ей"], "given_f": ["ана", "ина", "ия"], "given_n": ["ша", "ня", "ля"],
+        "surname_m": ["ов", "ин", "ев"], "surname_f": ["ова", "ина", "ева"], "surname_n": ["енко", "ук", "ых"],
+    },
 }
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)?"
+#: Groups of digits as in 612 34 56 78 or 170 12 34 567, 91 123 45 67, 555-123-4567, and 170 1234567 or 30 12345-67.
+_PAIRS, _THREE_PAIRS = r"(?:[ .-]\d\d){2,3}[ .-]\d{2,3}(?!\d)", r"[ ./-]\d{3}(?:[ .-]\d\d){2}(?!\d)"
+_BLOCKS = r"(?:\(\d{2,5}\)|(?<!\d)\d{2,5})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)"
+_LONG = r"\d{5,9}(?:-\d{1,4})?(?!\d)"
+_PHONES = [
+    # With a country code: 8 digits or more in any of these groupings.
+    rf"(?:\+|(?<![\w.,])00)\d{{1,3}}[ ./-]?(?:\(0\) ?)?(?:\d(?:[ .-]\d\d){{4}}(?!\d)|\d{{2,5}}{_PAIRS}|\d{{2,3}}{_THREE_PAIRS}|{_BLOCKS}"
+    rf"|\(?\d{{2,5}}\)?[ ./-]{{1,2}}{_LONG}|\d{{8,12}}(?!\d))",
+    rf"(?:\+\d{{1,3}}[ .-]?)?{_BLOCKS}",
+    r"\+\d{8,15}(?!\d)",
+    # With a leading zero, as in 01 23 45 67 89 and 030 12345678.
+    rf"(?<![\w.,])0(?:\d(?:[ .-]\d\d){{4}}(?!\d)|\d{{2,4}}(?:{_PAIRS}|{_THREE_PAIRS}|[ /-]{_LONG})|\d{{8,11}}(?!\w))",
+    rf"\(0\d{{1,4}}\) ?(?:\d\d{_PAIRS}|\d{{3}}(?:[ .-]\d\d){{2}}(?!\d)|{_LONG})",
+    # Without: 9 digits from 6 on, or 10 digits.
+    rf"(?<![\w.,])(?:[6-9]\d\d(?:[ .-]\d\d){{3}}(?!\d)|[89]\d{_THREE_PAIRS}|(?:[2-9]\d{{9}}|[6-9]\d{{8}})(?!\w|[.,]\d))",
+    r"(?:\([2-9]\d\d\) ?|(?<![\w.,])[2-9]\d\d[ .-])\d{7}(?!\w)",
+]
+#: What goes before the digits that tell a number from others: the country code, or the zero that stands in for it.
+_DIALLED = re.compile(r"(?:\+|00)\d{1,3}(?=\D)(?:\W*\(0\))?|\(?0(?!\d\d\)?[ .-]*\d{3}[ .-]\d{4}$)")
 _PATTERNS = {
     "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "secret": r"(?<![\w/+-])(?=[\w/+-]*\d)(?=[\w/+-]*[A-Za-z])[A-Za-z0-9_/+-]{24,}(?![\w/+-])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|(?<!\d)\d{2,5})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{8,15}(?!\d)",
+    "card": r"(?<![\d+])(?!00\d{1,3}[ -]|0\d(?:[ -]\d\d){4}(?!\d))\d(?:[ -]?\d){12,18}(?!\d)",
+    "phone": "|".join(_PHONES),
 }
 NUMBERS = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in _PATTERNS.items()))
-PERSON = re.compile(
-    rf"(?<!\w)(?P<title>{'|'.join(sorted(map(re.escape, TITLES), key=len, reverse=True))})\s(?P<names>{_NAME}(?: {_NAME}){{0,2}})"
-)
+_TITLE = "|".join(sorted(map(re.escape, TITLES), key=len, reverse=True))
+#: Several titles may follow each other; the M. of P.M. is none.
+PERSON = re.compile(rf"(?<!\w)(?!(?<=\.)M\.)(?P<title>{_TITLE})(?:\s(?:{_TITLE})(?!\w))*\s(?P<names>{_NAME}(?: {_NAME}){{0,2}})")
 #: Texts without a digit, an at sign or a title cannot hold any of the above.
 MAY_HOLD = rf"[0-9@]|(?=[{''.join(sorted({t[0] for t in TITLES}))}])(?:{'|'.join(re.escape(t) for t in TITLES)})"
 
@@ -69,8 +97,8 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     found, names = [], {}
     for m in (m for span in _near_triggers(text) for m in NUMBERS.finditer(text, *span)):
         kind, start = m.lastgroup, m.start()
-        if kind == "phone" and (country := re.match(r"\+\d{1,3}(?=\D)", m.group())):
-            start += country.end()
+        if kind == "phone" and (before := _DIALLED.match(m.group())):
+            start += before.end()
         value = text[start : m.end()]
         found.append((start, m.end(), kind, re.sub(r"\D", "", value) if kind in ("phone", "card") else value.lower()))
     for m in PERSON.finditer(text) if any(t in text for t in TITLES) else ():

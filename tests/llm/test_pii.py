@@ -56,3 +56,19 @@ def test_surrogates_are_distinct_and_not_real(spark, monkeypatch):
     entities = spark.createDataFrame([("phone", f"{i:07d}") for i in range(30)] + [("phone", "7")], "kind string, value string")
     rows = pii.assign_surrogates(entities, "key").collect()
     assert len(rows) == 31 and len({r.surrogate for r in rows}) == 31 and "7" not in {r.surrogate for r in rows}
+
+
+def test_usual_phone_formats_and_titles():
+    same = ["030 12345678", "030/12345678", "(030) 12345678", "+49 30 12345678", "+49 (0)30 12345678", "0049 30 12345678"]
+    others = [
+        "01 23 45 67 89", "01.23.45.67.89", "0123456789", "+33 1 23 45 67 89", "0170 1234567", "+49 170 1234567", "0171 123 45 67",
+        "5551234567", "555-123-4567", "(555) 123-4567", "+1 555 123 4567", "612 34 56 78", "612345678", "+34 91 123 45 67", "07700 900123",
+    ]
+    for number in [*same, *others]:
+        text = f"call {number}, or write 12 times"
+        ((start, end, kind, value),) = pii.find_entities(text)
+        assert kind == "phone" and text[end:] == ", or write 12 times"
+        assert (value == "3012345678") == (number in same)
+    assert not pii.find_entities("On 2024-01-15 10:30, 12.05.2023 and 1999-2004, at 5 P.M. Today: 1,234,567,890 or 3.14159265358")
+    for text in ("Dr. Weber", "Dr Weber", "Prof. Dr. Weber", "Professor Weber", "Frau Dr. Weber", "M. Weber"):
+        assert [x[3] for x in pii.find_entities(text)] == ["Weber"]
