@@ -171,19 +171,23 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     Each round draws a surrogate for every open entity, keeps the first of
     those that drew the same and are free, and lets the others draw again.
+    Names of all kinds share one space, in which letter case does not count.
     """
 
     @F.pandas_udf("string")
     def drawn(kinds: pd.Series, values: pd.Series, attempts: pd.Series) -> pd.Series:
         return pd.Series([surrogate(key, *x) for x in zip(kinds, values, attempts)], dtype=object)
 
-    real = entities.select("kind", F.col("value").alias("surrogate"))
+    space = F.when(F.col("kind").rlike("^(given|surname)"), "name").otherwise(F.col("kind")).alias("space")
+    real = entities.select(space, F.lower("value").alias("written"))
     done, waiting, attempt = None, entities, 0
     while True:
         draws = waiting.withColumn("surrogate", drawn("kind", "value", F.lit(attempt))).checkpoint()
-        taken = real if done is None else real.unionByName(done.select("kind", "surrogate"))
-        won = draws.groupBy("kind", "surrogate").agg(F.min("value").alias("value")).join(taken, ["kind", "surrogate"], "left_anti")
-        won = won.select("kind", "value", "surrogate").checkpoint()
+        written = F.lower("surrogate").alias("written")
+        taken = real if done is None else real.unionByName(done.select(space, written))
+        first = F.min(F.struct("value", "kind", "surrogate")).alias("first")
+        won = draws.groupBy(space, written).agg(first).join(taken, ["space", "written"], "left_anti")
+        won = won.select("first.kind", "first.value", "first.surrogate").checkpoint()
         done = won if done is None else done.unionByName(won)
         waiting = draws.join(won, ["kind", "value"], "left_anti").select("kind", "value")
         if waiting.isEmpty():

@@ -72,3 +72,12 @@ def test_usual_phone_formats_and_titles():
     assert not pii.find_entities("On 2024-01-15 10:30, 12.05.2023 and 1999-2004, at 5 P.M. Today: 1,234,567,890 or 3.14159265358")
     for text in ("Dr. Weber", "Dr Weber", "Prof. Dr. Weber", "Professor Weber", "Frau Dr. Weber", "M. Weber"):
         assert [x[3] for x in pii.find_entities(text)] == ["Weber"]
+
+
+def test_names_of_all_kinds_have_distinct_surrogates(spark):
+    names = [(kind, f"{kind[-1]}name{i}") for kind in ("surname_m", "surname_f", "surname_n") for i in range(700)]
+    names += [("surname_m", pii.surrogate("key", "surname_f", "fname0")), ("surname_f", "MNAME0")]
+    rows = pii.assign_surrogates(spark.createDataFrame(names, "kind string, value string"), "key").collect()
+    assert {(r.kind, r.value) for r in rows} == set(names) and len(rows) == len(names)
+    surrogates = {r.surrogate.lower() for r in rows}
+    assert len(surrogates) == len(names) and not surrogates & {value.lower() for _, value in names}
