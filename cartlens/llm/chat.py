@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Iterator
@@ -22,7 +23,8 @@ _MARK = r"(/?s>|/?INST\])"
 CONVERSATIONS_PER_PACK = 256
 PACK_SCHEMA = """pack long, token_ids array<int>, position_ids array<int>,
     segments array<struct<start int, stop int, text_start int, text_stop int, trained boolean, attends array<struct<start int, stop int>>>>,
-    conversations array<struct<conv_id long, segment int>>"""
+    conversations array<struct<conv_id long, segment int, after struct<pack long, segment int>>>,
+    after array<struct<start int, stop int, pack long, segment int>>, ends array<int>"""
 
 
 def escape(text: str) -> str:
@@ -105,33 +107,97 @@ def format_conversations(messages: DataFrame, ranks: bytes, trained_role: str =
 
     Turns follow each other by ``turn``, ties and repeated rows by role and
     text; null roles and texts are empty; rows without a conv_id are one
-    conversation. Conversations with the same first turn go to one pack and
-    share the turns that they have in common, each written once. A first turn
-    that more than CONVERSATIONS_PER_PACK conversations share is spread over
-    several packs, so that no task has to hold them all.
+    conversation. Every distinct beginning is written once in all packs.
+
+    Beginnings that more than CONVERSATIONS_PER_PACK conversations share stand
+    in packs of their own, with negative numbers, one for each first turn;
+    ``ends`` are the segments there after which other packs go on. These name
+    the segment that a conversation continues, and in ``after`` the one that
+    each range of their tokens continues: tokens there also see that segment
+    and what it attends, and their positions count on from it. A conversation
+    that is no longer than its common beginning has no segment of its own.
+    Segment -1 stands for none.
     """
     checkpoint_root(messages.sparkSession)
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = messages.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    whole = whole.withColumn("first", F.xxhash64(F.col("turns")[0]["role"], F.col("turns")[0]["text"])).checkpoint()
+
+    @F.pandas_udf("array<string>")
+    def beginnings(conversations: pd.Series) -> pd.Series:
+        out = []
+        for turns in conversations:
+            digest, keys = hashlib.sha256(), []
+            for t in turns:
+                for part in (t["role"].encode(), t["text"].encode()):
+                    digest.update(len(part).to_bytes(8, "big") + part)
+                keys.append(digest.hexdigest())
+            out.append(keys)
+        return pd.Series(out, dtype=object)
+
+    whole = whole.withColumn("keys", beginnings("turns")).checkpoint()
     packs = math.ceil(whole.count() / CONVERSATIONS_PER_PACK) or 1
-    common = whole.groupBy("first").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CONVERSATIONS_PER_PACK)
-    part = F.pmod(F.xxhash64("conv_id"), F.coalesce(F.ceil(F.col("n") / CONVERSATIONS_PER_PACK), F.lit(1)))
-    placed = whole.join(common, "first", "left").select(
-        F.pmod(F.xxhash64("first", part), F.lit(packs)).alias("pack"), "conv_id", "turns"
+    keyed = whole.select("conv_id", F.posexplode("keys").alias("at", "key"))
+    common = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CONVERSATIONS_PER_PACK).select("key")
+    depths = keyed.join(common, "key").groupBy(F.col("conv_id").alias("id")).agg((F.max("at") + 1).alias("depth"))
+    # Without a common beginning the first turn's own key finds no match below.
+    split = (
+        whole.join(depths, F.col("conv_id").eqNullSafe(F.col("id")), "left").withColumn("depth", F.coalesce("depth", F.lit(0)))
+        .withColumn("key", F.col("keys")[F.greatest("depth", F.lit(1)) - 1])
     )
 
-    def write(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("conv_id")
+    def write_common(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("key")
         turns, last = prefix_tree([[(t["role"], t["text"]) for t in c] for c in group["turns"]])
         ids, positions, segments, of_turn = write_tree(turns, ranks, trained_role)
-        members = [{"conv_id": None if pd.isna(c) else int(c), "segment": of_turn[t]} for c, t in zip(group["conv_id"], last)]
+        ends = [of_turn[t] for t in last]
+        return pd.DataFrame({
+            "pack": group["pack"].head(1).to_numpy(), "token_ids": [ids], "position_ids": [positions], "segments": [segments],
+            "conversations": [[]], "after": [[]], "ends": [ends], "keys": [group["key"].tolist()],
+            "offsets": [[positions[segments[e]["stop"] - 1] + 1 for e in ends]],
+        })
+
+    number = F.xxhash64(F.col("keys")[0]).bitwiseOR(F.lit(-(2**63)))
+    beginning = F.struct(number.alias("pack"), F.slice("turns", F.lit(1), F.col("depth")).alias("turns"))
+    shared = (
+        split.where("depth > 0").groupBy("key").agg(F.first(beginning).alias("first")).select("key", "first.*")
+        .groupBy("pack").applyInPandas(write_common, PACK_SCHEMA + ", keys array<string>, offsets array<int>").checkpoint()
+    )
+    ends = shared.select(F.col("pack").alias("after_pack"), F.explode(F.arrays_zip("keys", "ends", "offsets")).alias("end")).select(
+        "after_pack", F.col("end.keys").alias("key"), F.col("end.ends").alias("after_segment"), F.col("end.offsets").alias("offset")
+    )
+    following = F.when(F.size("keys") > F.col("depth"), F.get("keys", F.col("depth"))).otherwise(F.col("conv_id").cast("string"))
+    placed = split.join(ends, "key", "left").select(
+        F.pmod(F.xxhash64(following), F.lit(packs)).alias("pack"), "conv_id",
+        F.slice("turns", F.col("depth") + 1, F.size("turns")).alias("turns"),
+        F.coalesce("after_pack", F.lit(0)).alias("after_pack"), F.coalesce("after_segment", F.lit(-1)).alias("after_segment"),
+        F.coalesce("offset", F.lit(0)).alias("offset"),
+    )
+
+    def write(group: pd.DataFrame) -> pd.DataFrame:
+        ids, positions, segments, members, after = [], [], [], [], []
+        for (pack, segment, offset), part in group.sort_values("conv_id").groupby(["after_pack", "after_segment", "offset"]):
+            turns, last = prefix_tree([[(t["role"], t["text"]) for t in c] for c in part["turns"]])
+            new_ids, new_positions, new_segments, of_turn = write_tree(turns, ranks, trained_role)
+            start, first = len(ids), len(segments)
+            for s in new_segments:
+                for x in (s, *s["attends"]):
+                    x |= {k: v + start for k, v in x.items() if k in ("start", "stop", "text_start", "text_stop")}
+            ids += new_ids
+            positions += [p + int(offset) for p in new_positions]
+            segments += new_segments
+            before = {"pack": int(pack), "segment": int(segment)}
+            if segment >= 0 and new_ids:
+                after.append({"start": start, "stop": len(ids), **before})
+            members += [
+                {"conv_id": None if pd.isna(c) else int(c), "segment": first + of_turn[t] if t else -1, "after": before}
+                for c, t in zip(part["conv_id"], last)
+            ]
         return pd.DataFrame({
             "pack": group["pack"].head(1).to_numpy(), "token_ids": [ids], "position_ids": [positions],
-            "segments": [segments], "conversations": [members],
+            "segments": [segments], "conversations": [members], "after": [after], "ends": [[]],
         })
 
-    return placed.groupBy("pack").applyInPandas(write, PACK_SCHEMA)
+    return placed.groupBy("pack").applyInPandas(write, PACK_SCHEMA).unionByName(shared.drop("keys", "offsets"))
 
 
 def read_conversations(packs: DataFrame, ranks: bytes) -> DataFrame:
@@ -140,6 +206,7 @@ def read_conversations(packs: DataFrame, ranks: bytes) -> DataFrame:
     ``formatted`` is the text as a model sees it, ``turns`` the roles and texts
     in it, and ``trained`` all text under the loss mask, both without escapes.
     """
+    checkpoint_root(packs.sparkSession)
     size = vocabulary_size(ranks)
 
     def text(ids: np.ndarray) -> str:
@@ -154,13 +221,13 @@ def read_conversations(packs: DataFrame, ranks: bytes) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, segments, members in zip(batch["token_ids"], batch["segments"], batch["conversations"]):
+            for pack, ids, segments, members in zip(batch["pack"], batch["token_ids"], batch["segments"], batch["conversations"]):
                 by_start = {s["start"]: s for s in segments}
                 rows = []
                 for member in members:
-                    own = segments[member["segment"]]
+                    own = segments[member["segment"]] if member["segment"] >= 0 else None
                     path, trained = [], []
-                    for part in [*own["attends"], own]:
+                    for part in [*own["attends"], own] if own else []:
                         at = part["start"]
                         while at < part["stop"]:
                             segment = by_start[at]
@@ -170,9 +237,25 @@ def read_conversations(packs: DataFrame, ranks: bytes) -> DataFrame:
                             at = segment["stop"]
                     turns = [p.removeprefix(START).removesuffix(END).split(SPLIT) for p in path]
                     turns = [{"role": unescape(role), "text": unescape(body)} for role, body in turns]
-                    rows.append((member["conv_id"], "".join(path), turns, "".join(trained)))
-                yield pd.DataFrame(rows, columns=["conv_id", "formatted", "turns", "trained"]).astype({"conv_id": "Int64"})
+                    after = member["after"]
+                    # Without a common beginning the pack's own number spreads the rows over the join below.
+                    rows.append((after["pack"] if after["segment"] >= 0 else pack, after["segment"], member["conv_id"], "".join(path), turns, "".join(trained)))
+                columns = ["pack", "segment", "conv_id", "formatted", "turns", "trained"]
+                yield pd.DataFrame(rows, columns=columns).astype({"pack": "int64", "segment": "int32", "conv_id": "Int64"})
 
-    return packs.select("token_ids", "segments", "conversations").mapInPandas(
-        read, "conv_id long, formatted string, turns array<struct<role string, text string>>, trained string"
+    schema = "pack long, segment int, conv_id long, formatted string, turns array<struct<role string, text string>>, trained string"
+    packs = packs.select("pack", "token_ids", "segments", "conversations", "ends").checkpoint()
+    own = packs.where("pack >= 0").drop("ends").mapInPandas(read, schema)
+    # The common beginnings are read like conversations that have the number of their last segment.
+    end = "struct(cast(e as long) as conv_id, e as segment, named_struct('pack', pack, 'segment', -1) as after)"
+    common = packs.where("pack < 0").withColumn("conversations", F.expr(f"transform(ends, e -> {end})")).drop("ends").mapInPandas(read, schema)
+    common = common.select(
+        "pack", F.col("conv_id").cast("int").alias("segment"),
+        F.col("formatted").alias("formatted_before"), F.col("turns").alias("turns_before"), F.col("trained").alias("trained_before"),
+    )
+    return own.join(common, ["pack", "segment"], "left").select(
+        "conv_id",
+        F.concat(F.coalesce("formatted_before", F.lit("")), "formatted").alias("formatted"),
+        F.when(F.col("turns_before").isNull(), F.col("turns")).otherwise(F.concat("turns_before", "turns")).alias("turns"),
+        F.concat(F.coalesce("trained_before", F.lit("")), "trained").alias("trained"),
     )

@@ -47,3 +47,22 @@ def test_tree_is_written_once_depth_first():
     assert positions[second["start"]] == positions[first["start"]]
     assert segments[of_turn[last[3]]]["attends"] == [] and positions[segments[of_turn[last[3]]]["start"]] == 0
     assert len(ids) == len(positions) == segments[-1]["stop"]
+
+
+def test_common_beginnings_are_written_once_in_all_packs(spark, monkeypatch):
+    monkeypatch.setattr(chat, "CONVERSATIONS_PER_PACK", 4)
+    rows, expected = [], {}
+    for c in range(60):
+        turns = [("system", "Be kind."), ("user", f"topic {c % 3}"), ("assistant", f"About {c % 3}"), ("user", f"question {c % 30}")]
+        expected[c] = turns[: 1 if c >= 50 else 4]
+        rows += [(c, t, *turn) for t, turn in enumerate(expected[c])]
+    packs = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), RANKS).collect()
+    distinct = {tuple(turns[: n + 1]) for turns in expected.values() for n in range(len(turns))}
+    assert sum(len(p.segments) for p in packs) == len(distinct)
+    by_number = {p.pack: p for p in packs}
+    for p in packs:
+        for x in p.after:
+            before = by_number[x.pack]
+            assert p.position_ids[x.start] == before.position_ids[before.segments[x.segment].stop - 1] + 1
+    got = {r.conv_id: r for r in chat.read_conversations(spark.createDataFrame(packs, chat.PACK_SCHEMA), RANKS).collect()}
+    assert {c: [(t.role, t.text) for t in r.turns] for c, r in got.items()} == expected
