@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import bpe, chat, langid, lexical, mixing, pii, quality, simhash, topk, toxicity
+from cartlens.llm import bpe, chat, jaccard, langid, lexical, mixing, pii, quality, simhash, topk, toxicity
 from cartlens.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -105,3 +105,8 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 best documents for every benchmark item."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return lexical.search(documents, read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of 5-word shingles and near-duplicate component of every document."""
+    return jaccard.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
