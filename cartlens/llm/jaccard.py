@@ -19,13 +19,18 @@ from cartlens.operators.components import connected_components
 from cartlens.sources.workspace import checkpoint_root
 
 ORDERS = 3
-#: The commonest n-grams, which every order puts last. Any list gives right results; a longer one gives fewer candidates.
+#: So many of the commonest n-grams come last in every order. Any number gives right results; more give fewer candidates.
 COMMON = 1 << 19
+#: Buckets of the table that knows common n-grams by their top bits; rare ones of the same buckets come last, too.
+BUCKET_BITS = 23
+#: Longest list of candidates that is broadcast to fetch their texts; a longer one is joined.
+BROADCAST_SETS = 1 << 20
 #: Sets that share an early n-gram are paired up to this number; more are chained and compared in one cluster.
 GROUP = 16
 #: N-grams that one task compares; larger clusters are cut into blocks of this size, and every two blocks are compared.
 GRAMS_PER_BLOCK = 1 << 20
 ALL_ORDERS = (1 << ORDERS) - 1
+LINK = -1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,19 +48,20 @@ def ngrams(text: bytes | None, size: int = 5) -> np.ndarray:
     return np.unique((grams ^ (grams >> np.uint64(31))).view(np.int64))
 
 
-def first_grams(grams: np.ndarray, order: int, common: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
+def first_grams(grams: np.ndarray, order: int, common: np.ndarray, percent: int) -> np.ndarray:
     """The first n-grams of a set under one order, as many as two similar sets need to share one.
 
-    ``common`` has the commonest n-grams in numeric order and ``ranks`` their
-    places from rare to common; the others come before them in an order of their own.
+    ``common`` has a frequency class for every bucket of n-grams, 0 for rare
+    ones. Classes come in turn; within a class every order has its own sequence.
     """
     take = len(grams) - -(-len(grams) * percent // 100) + 1
-    places = (grams.view(np.uint64) ^ np.uint64(order)) * (_ODD + np.uint64(2 * order))
-    places = (places ^ (places >> np.uint64(29))) * _ODD >> np.uint64(1)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-        places = np.where(common[at] == grams, ranks[at] + np.uint64(1 << 63), places)
-    return grams[np.argpartition(places, take - 1)[:take]] if take < len(grams) else grams
+    if take >= len(grams):
+        return grams
+    bits = grams.view(np.uint64)
+    places = (bits ^ np.uint64(order)) * (_ODD + np.uint64(2 * order))
+    places = (places ^ (places >> np.uint64(29))) * _ODD >> np.uint64(8)
+    places |= common[bits >> np.uint64(64 - BUCKET_BITS)].astype(np.uint64) << np.uint64(56)
+    return grams[np.argpartition(places, take - 1)[:take]]
 
 
 def similar_sets(sets: Sequence[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -84,8 +90,8 @@ def similar_sets(sets: Sequence[np.ndarray], percent: int) -> list[tuple[int, in
     return links
 
 
-def _common_grams(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The COMMON commonest n-grams over distinct sets, in numeric order, and their places from rare to common."""
+def _common_grams(texts: DataFrame, size: int) -> np.ndarray:
+    """The frequency class of every bucket of n-grams: 0, or the number of binary digits of its commonest one's count."""
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -94,9 +100,11 @@ def _common_grams(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
             yield pd.DataFrame({"gram": grams[count > 1], "n": count[count > 1]})
 
     counts = texts.select("text").mapInPandas(repeated, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    common = counts.orderBy(F.desc("n"), "gram").limit(COMMON).toArrow()["gram"].to_numpy()
-    numeric = np.argsort(common)
-    return common[numeric], (len(common) - numeric).astype(np.uint64)
+    common = counts.orderBy(F.desc("n"), "gram").limit(COMMON).toArrow()
+    grams, n = (common[c].to_numpy() for c in ("gram", "n"))
+    classes = np.zeros(1 << BUCKET_BITS, np.uint8)
+    np.maximum.at(classes, grams.view(np.uint64) >> np.uint64(64 - BUCKET_BITS), np.frexp(n)[1].astype(np.uint8))
+    return classes
 
 
 def _shared_early(early: DataFrame, percent: int) -> DataFrame:
@@ -122,18 +130,18 @@ def _shared_early(early: DataFrame, percent: int) -> DataFrame:
             many = np.bincount(group)[group] > GROUP
             ids, sizes = batch["set_id"].to_numpy()[row], batch["size"].to_numpy()[row]
             sent = first | ~many
-            yield pd.DataFrame({
-                "key": keys[sent], "a": ids[sent], "b": ids[sent], "size": sizes[sent],
-                "orders": np.where(many[sent], ALL_ORDERS, 1 << orders[sent]),
-            })
-            linked = pd.DataFrame({"a": ids[~sent], "b": ids[first][group[~sent]]}).drop_duplicates()
-            yield linked.assign(key=linked["a"], size=0, orders=ALL_ORDERS)[["key", "a", "b", "size", "orders"]]
+            bits = np.where(many[sent], ALL_ORDERS, 1 << orders[sent])
+            yield pd.DataFrame({"key": keys[sent], "set_id": ids[sent], "info": sizes[sent] << ORDERS | bits})
+            linked = pd.DataFrame({"key": ids[first][group[~sent]], "set_id": ids[~sent]})
+            yield linked.drop_duplicates().assign(info=LINK)
 
     def paired(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        posted = (batch["a"] == batch["b"]).to_numpy()
-        yield batch.loc[~posted, ["a", "b", "orders"]]
-        keys, ids, size, orders = (batch.loc[posted, c].to_numpy() for c in ("key", "a", "size", "orders"))
+        links = batch[batch["info"] == LINK]
+        yield pd.DataFrame({"a": links["key"], "b": links["set_id"], "orders": ALL_ORDERS})
+        posted = batch[(batch["info"] != LINK) & batch["key"].duplicated(keep=False)]
+        keys, ids, info = (posted[c].to_numpy() for c in ("key", "set_id", "info"))
         group = np.cumsum(np.r_[True, keys[1:] != keys[:-1]][: len(keys)]) - 1
+        size, orders = info >> ORDERS, info & ALL_ORDERS
         many = (np.bincount(group) > GROUP) | (np.bincount(group, orders == ALL_ORDERS) > 0)
         for shift in range(1, min(GROUP, len(keys))):
             left, right = slice(None, -shift), slice(shift, None)
@@ -142,8 +150,8 @@ def _shared_early(early: DataFrame, percent: int) -> DataFrame:
             at = np.flatnonzero((group[left] == group[right]) & (ids[left] != ids[right]) & np.where(chained, shift == 1, near))
             yield pd.DataFrame({"a": ids[at], "b": ids[at + shift], "orders": np.where(chained[at], ALL_ORDERS, orders[at])})
 
-    posted = early.mapInPandas(keyed, "key long, a long, b long, size long, orders int")
-    pairs = _by_key(posted.repartition("key").sortWithinPartitions("key", "a"), paired, "a long, b long, orders int")
+    posted = early.mapInPandas(keyed, "key long, set_id long, info int")
+    pairs = _by_key(posted.repartition("key").sortWithinPartitions("key", "set_id"), paired, "a long, b long, orders int")
     return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.bit_or("orders").alias("orders"))
 
 
@@ -199,7 +207,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("text_hash"))
-    common, ranks = _common_grams(texts, size)
+    common = _common_grams(texts, size)
 
     @F.pandas_udf("set_id long, size long, early array<long>")
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -210,14 +218,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
                 set_id = xxhash.xxh64_intdigest(grams.tobytes()) - (1 << 63)
                 new = len(grams) and set_id not in seen
                 seen.add(set_id)
-                out.append((set_id, len(grams), first_grams(grams, 0, common, ranks, percent) if new else None))
+                out.append((set_id, len(grams), first_grams(grams, 0, common, percent) if new else None))
             yield pd.DataFrame(out, columns=["set_id", "size", "early"])
 
     rows = texts.select("doc_id", "text_hash", measured("text").alias("m")).select("doc_id", "text_hash", "m.*").checkpoint()
     sharing = _shared_early(rows.where("early is not null").select("set_id", "size", F.lit(0).alias("order"), "early"), percent).checkpoint()
 
     candidates = sharing.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holder = rows.join(candidates, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("m")).select("set_id", "m.*")
+    holder = rows.join(candidates, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("m")).select("set_id", "m.*").checkpoint()
+    holder = F.broadcast(holder) if holder.count() <= BROADCAST_SETS else holder
     same = texts["doc_id"].eqNullSafe(holder["doc_id"]) & (texts["text_hash"] == holder["text_hash"])
 
     @F.pandas_udf("array<long>")
@@ -229,7 +238,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     def further(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for order in range(1, ORDERS):
-                early = [first_grams(g, order, common, ranks, percent) for g in batch["grams"]]
+                early = [first_grams(g, order, common, percent) for g in batch["grams"]]
                 yield pd.DataFrame({"set_id": batch["set_id"], "size": batch["grams"].map(len), "order": order, "early": early})
 
     more = _shared_early(sets.mapInPandas(further, "set_id long, size long, order int, early array<long>"), percent)

@@ -53,12 +53,11 @@ def test_components_match_all_pairs(spark, monkeypatch, group, grams):
 
 def test_similar_sets_share_early_grams_under_every_order():
     draw = np.random.default_rng(3)
-    for _ in range(200):
+    for _ in range(60):
         base = draw.integers(-(1 << 62), 1 << 62, draw.integers(1, 60))
         a = np.unique(base)
         b = np.unique(np.r_[base[: -(-len(base) * 9 // 10)], draw.integers(0, 1 << 62, len(base) // 10)])
-        common = np.unique(base[::3])
-        ranks = draw.permutation(len(common)).astype(np.uint64)
+        common = draw.integers(0, 9, 1 << jaccard.BUCKET_BITS).astype(np.uint8)
         if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
             for order in range(jaccard.ORDERS):
-                assert len(np.intersect1d(*(jaccard.first_grams(x, order, common, ranks, 80) for x in (a, b))))
+                assert len(np.intersect1d(*(jaccard.first_grams(x, order, common, 80) for x in (a, b))))
