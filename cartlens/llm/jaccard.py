@@ -137,18 +137,21 @@ def _shared_early(early: DataFrame, percent: int) -> DataFrame:
 
     def paired(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
         links = batch[batch["info"] == LINK]
-        yield pd.DataFrame({"a": links["key"], "b": links["set_id"], "orders": ALL_ORDERS})
         posted = batch[(batch["info"] != LINK) & batch["key"].duplicated(keep=False)]
         keys, ids, info = (posted[c].to_numpy() for c in ("key", "set_id", "info"))
         group = np.cumsum(np.r_[True, keys[1:] != keys[:-1]][: len(keys)]) - 1
         size, orders = info >> ORDERS, info & ALL_ORDERS
         many = (np.bincount(group) > GROUP) | (np.bincount(group, orders == ALL_ORDERS) > 0)
+        found = [(links["key"], links["set_id"], np.full(len(links), ALL_ORDERS))]
         for shift in range(1, min(GROUP, len(keys))):
             left, right = slice(None, -shift), slice(shift, None)
             near = np.minimum(size[left], size[right]) * 100 >= np.maximum(size[left], size[right]) * percent
-            chained = many[group[right]]
-            at = np.flatnonzero((group[left] == group[right]) & (ids[left] != ids[right]) & np.where(chained, shift == 1, near))
-            yield pd.DataFrame({"a": ids[at], "b": ids[at + shift], "orders": np.where(chained[at], ALL_ORDERS, orders[at])})
+            chained, same = many[group[right]], group[left] == group[right]
+            if not same.any():
+                break
+            at = np.flatnonzero(same & (ids[left] != ids[right]) & np.where(chained, shift == 1, near))
+            found.append((ids[at], ids[at + shift], np.where(chained[at], ALL_ORDERS, orders[at])))
+        yield pd.DataFrame(dict(zip(("a", "b", "orders"), map(np.concatenate, zip(*found)))))
 
     posted = early.mapInPandas(keyed, "key long, set_id long, info int")
     pairs = _by_key(posted.repartition("key").sortWithinPartitions("key", "set_id"), paired, "a long, b long, orders int")
@@ -175,11 +178,9 @@ def _by_key(rows: DataFrame, whole: Callable[[pd.DataFrame], Iterator[pd.DataFra
 
 
 def _links(clustered: DataFrame, percent: int) -> DataFrame:
-    """(a, b) that connect all similar sets of each cluster; ``clustered`` is (cluster, set_id, grams)."""
-    blocks = F.ceil(F.sum(F.size("grams")) / GRAMS_PER_BLOCK)
-    sizes = clustered.groupBy("cluster").agg(blocks.alias("blocks"))
+    """(a, b) that connect all similar sets of each cluster; ``clustered`` is (cluster, blocks, set_id, grams)."""
     groups = (
-        clustered.join(sizes, "cluster")
+        clustered
         .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "set_id", "grams")
@@ -222,29 +223,39 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
             yield pd.DataFrame(out, columns=["set_id", "size", "early"])
 
     rows = texts.select("doc_id", "text_hash", measured("text").alias("m")).select("doc_id", "text_hash", "m.*").checkpoint()
-    sharing = _shared_early(rows.where("early is not null").select("set_id", "size", F.lit(0).alias("order"), "early"), percent).checkpoint()
 
-    candidates = sharing.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holder = rows.join(candidates, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("m")).select("set_id", "m.*").checkpoint()
-    holder = F.broadcast(holder) if holder.count() <= BROADCAST_SETS else holder
-    same = texts["doc_id"].eqNullSafe(holder["doc_id"]) & (texts["text_hash"] == holder["text_hash"])
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        """(set_id, text) with one text for every set in ``pairs``."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        holder = rows.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("m"))
+        holder = holder.select("set_id", "m.*").checkpoint()
+        same = texts["doc_id"].eqNullSafe(holder["doc_id"]) & (texts["text_hash"] == holder["text_hash"])
+        return texts.join(F.broadcast(holder) if holder.count() <= BROADCAST_SETS else holder, same).select("set_id", "text")
+
+    early = rows.where("early is not null").select("set_id", "size", F.lit(0).alias("order"), "early")
+    pairs = _shared_early(early, percent).checkpoint()
+    for order in range(1, ORDERS):
+
+        @F.pandas_udf("size long, order int, early array<long>")
+        def further(batch: pd.Series) -> pd.DataFrame:
+            sets = [ngrams(t, size) for t in batch]
+            early = [first_grams(g, order, common, percent) for g in sets]
+            return pd.DataFrame({"size": [len(g) for g in sets], "order": order, "early": early})
+
+        shared = _shared_early(texts_of(pairs).select("set_id", further("text").alias("m")).select("set_id", "m.*"), percent)
+        passed = (1 << order + 1) - 1
+        both = pairs.unionByName(shared).groupBy("a", "b").agg(F.bit_or("orders").alias("orders"))
+        pairs = both.where(F.col("orders").bitwiseAND(F.lit(passed)) == passed).checkpoint()
 
     @F.pandas_udf("array<long>")
     def all_grams(batch: pd.Series) -> pd.Series:
         return pd.Series([ngrams(t, size) for t in batch])
 
-    sets = texts.join(holder, same).select("set_id", all_grams("text").alias("grams")).checkpoint()
-
-    def further(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for order in range(1, ORDERS):
-                early = [first_grams(g, order, common, percent) for g in batch["grams"]]
-                yield pd.DataFrame({"set_id": batch["set_id"], "size": batch["grams"].map(len), "order": order, "early": early})
-
-    more = _shared_early(sets.mapInPandas(further, "set_id long, size long, order int, early array<long>"), percent)
-    passing = sharing.unionByName(more).groupBy("a", "b").agg(F.bit_or("orders").alias("orders")).where(F.col("orders") == ALL_ORDERS)
-    clusters = connected_components(passing, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
-    linked = connected_components(_links(sets.join(clusters, "set_id"), percent), "a", "b").withColumnRenamed("node", "set_id")
+    clusters = connected_components(pairs, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    sizes = rows.select("set_id", "size").distinct().join(clusters, "set_id").groupBy("cluster").agg(F.sum("size").alias("size"))
+    clusters = clusters.join(sizes, "cluster").select("set_id", "cluster", F.ceil(F.col("size") / GRAMS_PER_BLOCK).alias("blocks"))
+    sets = texts_of(pairs).select("set_id", all_grams("text").alias("grams")).join(clusters, "set_id")
+    linked = connected_components(_links(sets, percent).checkpoint(), "a", "b").withColumnRenamed("node", "set_id")
 
     nodes = rows.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")).join(linked, "set_id", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "set_id"))
