@@ -157,6 +157,11 @@ def abandoned_rows(
     return flags.where("abandoned").select(*events.columns, SALTS)
 
 
+def is_flagged() -> Column:
+    """Whether a row of :func:`flag_cart_rows` survives the lossy merge, see :func:`flag_cart_events`."""
+    return F.col("abandoned") | ~F.col("type_has_abandoned")
+
+
 def flagged_rows(
     events: DataFrame,
     lossless: bool = False,
@@ -167,7 +172,7 @@ def flagged_rows(
     """Flagged cart rows with the cart's salt count, for the line operators."""
     flags = flag_cart_rows(events, scope, True, policy, summary)
     if not lossless:
-        flags = flags.where(F.col("abandoned") | ~F.col("type_has_abandoned"))
+        flags = flags.where(is_flagged())
     return flags.select(*events.columns, "abandoned", SALTS)
 
 
@@ -213,13 +218,15 @@ def _line_state(rows: DataFrame, line: list[str], payload: Sequence[str]) -> Dat
     )
 
 
-def _joined_lines(rows: DataFrame, keys: list[str], payload: Sequence[str]) -> tuple[list[str], DataFrame]:
+def _joined_lines(
+    rows: DataFrame, keys: list[str], payload: Sequence[str], stored: bool = False
+) -> tuple[list[str], DataFrame]:
     """The rows of each line joined to the line's latest reset, flagged ``_after`` and ``_is_reset``.
 
     ``_after``: an add strictly after the reset, or any row of a line without
     one. ``_is_reset``: a copy of the latest reset row itself. The needed
     columns of the rows are checkpointed once to the session's checkpoint
-    folder: the reset aggregate and the join both read that copy, so the
+    folder, unless the rows are ``stored`` already: the reset aggregate and the join both read that copy, so the
     upstream scan and cart join run once, and the lineage is cut, so a lost
     executor does not send the job back to the scan. A line of a heavy cart
     (``_salts`` set by :func:`flag_cart_rows`) is spread over its cart's
@@ -235,8 +242,9 @@ def _joined_lines(rows: DataFrame, keys: list[str], payload: Sequence[str]) -> t
         salts.alias("_n"),
         F.pmod(F.xxhash64(*[F.col(c) for c in ROW_ID]), salts).cast("int").alias(SALT),
     )
-    checkpoint_root(rows.sparkSession)
-    in_line = in_line.checkpoint(eager=True)
+    if not stored:
+        checkpoint_root(rows.sparkSession)
+        in_line = in_line.checkpoint(eager=True)
     state = _line_state(in_line, line, ["timestamp"])
     spread = state.select(
         *line,
@@ -275,13 +283,13 @@ def _counting(rows: DataFrame, keys: list[str], payload: Sequence[str]) -> DataF
     )
 
 
-def _line_sums(rows: DataFrame, keys: list[str], value_mode: str) -> DataFrame:
-    """Per (line, salt): quantity and value of the adds after the reset, and of the reset itself.
+def _line_sums(rows: DataFrame, keys: list[str], value_mode: str, stored: bool = False) -> DataFrame:
+    """Per (line, salt): quantity and value of the adds after the reset, and of the reset itself, and their number.
 
     The reset's copies are identical, so ``max`` takes its values once. The
     grouping matches the join's partitioning, so it needs no shuffle.
     """
-    line, joined = _joined_lines(rows, keys, ["quantity", "cart_price"])
+    line, joined = _joined_lines(rows, keys, ["quantity", "cart_price"], stored)
     value = _value(value_mode)
     after, reset = F.col("_after"), F.col("_is_reset")
     return joined.groupBy(*line, SALT).agg(
@@ -290,6 +298,7 @@ def _line_sums(rows: DataFrame, keys: list[str], value_mode: str) -> DataFrame:
         F.max(F.when(reset, F.col("quantity"))).alias("_qr"),
         F.max(F.when(reset, value)).alias("_vr"),
         F.bool_or(reset).alias("_reset"),
+        (F.count_if(after) + F.bool_or(reset).cast("bigint")).alias("_open"),
     )
 
 
@@ -346,13 +355,18 @@ def product_totals(rows: DataFrame, scope: str = "day", value_mode: str = "unit_
     return line_totals(rows, cart_keys(scope), value_mode)
 
 
-def cart_totals(rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum") -> DataFrame:
+def cart_totals(
+    rows: DataFrame, scope: str = "day", value_mode: str = "unit_price_sum", open_rows: bool = False, stored: bool = False
+) -> DataFrame:
     """Quantity and value per cart over the counting rows of its lines.
 
     ``value_mode='unit_price_sum'`` adds unit prices, ignoring quantity;
     ``'line_value'`` adds quantity times unit price. Rows from
     :func:`abandoned_rows` or :func:`flagged_rows` carry their cart's salt
     count, which keeps a heavy cart's lines spread over several tasks.
+    ``open_rows`` adds the number of counting rows; ``stored`` rows are not
+    checkpointed again.
     """
     keys = cart_keys(scope)
-    return _totals(_line_sums(rows, keys, value_mode), keys, "total_quantity", "total_cart_price")
+    more = [F.sum("_open").alias("open_rows")] if open_rows else []
+    return _totals(_line_sums(rows, keys, value_mode, stored), keys, "total_quantity", "total_cart_price", *more)

@@ -15,6 +15,7 @@ from cartlens.operators.carts import (
     cart_totals,
     flagged_rows,
 )
+from cartlens.operators.daily import DailyCarts
 from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join
 from cartlens.schemas import CUSTOMER_FIELDS, ENRICHED_COLUMNS, TOTAL_MONEY
 from cartlens.sources.workspace import checkpoint_root
@@ -52,10 +53,14 @@ def promotion_report(
     A customer listed twice gets two rows; users missing from the master get none.
     The join runs after aggregation, so it sees one row per cart.
     """
+    return report_on_totals(cart_totals(abandoned_rows(events, scope, include_failed, policy), scope, value_mode), customers, scope)
+
+
+def report_on_totals(totals: DataFrame, customers: DataFrame, scope: str = "day") -> DataFrame:
+    """The promotion report from the totals of the abandoned carts."""
     keys = cart_keys(scope)
-    segments = cart_segments(events, scope, value_mode, include_failed, policy)
     contact = customers.select("user_id", "name", "user_email", "phone_number")
-    return segments.join(contact, "user_id", "inner").select(
+    return segment_carts(totals).join(contact, "user_id", "inner").select(
         *keys[:-1],
         "user_id",
         "name",
@@ -108,17 +113,19 @@ def enriched_events(
     customers: DataFrame,
     with_flag: bool = False,
     policy: SkewPolicy = DEFAULT_POLICY,
+    carts: DailyCarts | None = None,
 ) -> DataFrame:
     """Every event of each cart with trend totals, with each customer record's profile and the totals.
 
     The per-cart profile (totals x customer records, plus the last checkout
     when ``with_flag``) is small; it meets the events in one salted join on the
     cart key. ``with_flag`` adds ``abandoned``: a cart row after the cart's last
-    successful checkout, or in a cart without one.
+    successful checkout, or in a cart without one. ``carts`` are the events'
+    carts, if they are stored already.
     """
     keys = cart_keys("day")
-    summary = stored_cart_summary(events, "day")
-    totals = trend_totals(events, "day", policy, summary)
+    summary = carts.summary if carts else stored_cart_summary(events, "day")
+    totals = carts.trend_totals.drop("open_rows") if carts else trend_totals(events, "day", policy, summary)
     profile = totals.join(customers.select(*CUSTOMER_FIELDS), "user_id", "inner")
     if with_flag:
         profile = profile.join(summary.select(*keys, "last_checkout"), keys, "inner")

@@ -4,76 +4,87 @@ A user's session starts at their first event, at every login (any status),
 and at the event after a logout or a successful checkout. There is no
 inactivity rule.
 
-The running session number needs the user's events in order. To keep one
-heavy account from landing in a single task, events are split into time
-buckets per user: a window orders the events of one (user, bucket), a small
-per-bucket table carries the session count and the boundary state across
-buckets, and a join adds the bucket's offset to each event.
+The running session number needs the user's events in order. An account with
+more events than one task should order is cut into time ranges of about that
+many events, however short these ranges are. Events are numbered within their
+range, and a short table of ranges carries the session count and the state at
+the boundary on to the next range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.predicates import epoch_micros, is_cart_event, is_successful_checkout, safe_ratio
+from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy
+from cartlens.sources.workspace import checkpoint_root
 
 ORDER = ["timestamp", "source_file", "line_no"]
-# Bucket widths in microseconds; buckets follow the event order whatever the session time zone.
-BUCKET_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
 
 
-def numbered_events(events: DataFrame, bucket: str = "hour") -> DataFrame:
+def _second() -> Column:
+    return F.floor(epoch_micros("timestamp") / 1_000_000)
+
+
+def time_ranges(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """(user_id, second, time_range) for the seconds of users with more than ``policy.rows_per_task`` events.
+
+    Each range holds about that many events. A single second is never cut.
+    """
+    heavy = events.groupBy("user_id").count().where(F.col("count") > policy.rows_per_task).select("user_id")
+    seconds = events.join(heavy, "user_id", "left_semi").groupBy("user_id", _second().alias("second")).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("user_id").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / policy.rows_per_task)
+    return seconds.select("user_id", "second", number.alias("time_range"))
+
+
+def numbered_events(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Events of non-null user and time with ``session_no`` (1, 2, ... per user)."""
-    width = BUCKET_MICROS[bucket]
-    rows = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
-        "_bucket", F.floor(epoch_micros("timestamp") / F.lit(width)).cast("bigint")
-    )
+    checkpoint_root(events.sparkSession)
+    rows = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    cuts = time_ranges(rows, policy).withColumnsRenamed({"second": "_second", "time_range": "_range"}).checkpoint()
     login = F.coalesce(F.col("activity_type") == "login", F.lit(False))
     ender = F.coalesce(F.col("activity_type") == "logout", F.lit(False)) | is_successful_checkout()
-    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy(*ORDER)
-    prev_ender = F.lag(ender.cast("int")).over(in_bucket)
-    # Starts that can be decided inside the bucket; the first row's other
-    # reasons depend on earlier buckets and are added through the offset.
-    local = rows.select(
-        "*",
-        (login | F.coalesce(prev_ender == 1, F.lit(False))).cast("int").alias("_local_start"),
-        prev_ender.isNull().alias("_first_in_bucket"),
-        ender.alias("_ender"),
-        login.alias("_login"),
-    ).withColumn(
-        "_running", F.sum("_local_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    buckets = local.groupBy("user_id", "_bucket").agg(
-        F.sum("_local_start").alias("_starts"),
-        F.max_by("_ender", F.struct(*ORDER)).alias("_last_ender"),
-        F.max(F.when(F.col("_first_in_bucket"), F.col("_login"))).alias("_first_login"),
+    in_range = Window.partitionBy("user_id", "_range").orderBy(*ORDER)
+
+    def starts(of: DataFrame) -> DataFrame:
+        """Whether a session starts at each event, as far as its range tells; ``_after`` is null at the range's first event."""
+        after = of.withColumn("_after", F.lag(ender).over(in_range))
+        return after.withColumn("_start", (login | F.coalesce("_after", F.lit(False))).cast("int"))
+
+    # Only the events of users with several ranges are read twice.
+    ranges = (
+        starts(rows.withColumn("_second", _second()).join(cuts, ["user_id", "_second"]))
+        .groupBy("user_id", "_range")
+        .agg(
+            F.sum("_start").alias("_starts"),
+            F.max_by(ender, F.struct(*ORDER)).alias("_ends"),
+            F.max(F.when(F.col("_after").isNull(), login)).alias("_opens"),
+        )
     )
-    over_buckets = Window.partitionBy("user_id").orderBy("_bucket")
-    prev_last_ender = F.lag("_last_ender").over(over_buckets)
-    # The bucket's first row starts a session when it is the user's first row
-    # or follows an ender, unless it already counted as a login.
-    extra = ((prev_last_ender.isNull() | prev_last_ender) & ~F.col("_first_login")).cast("int")
-    offsets = buckets.withColumn("_extra", extra).withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum(F.col("_starts") + F.col("_extra")).over(
-                over_buckets.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("user_id", "_bucket", "_offset", "_extra")
+    of_user = Window.partitionBy("user_id").orderBy("_range")
+    # A range's first event starts a session after an ender or as the user's first, unless it already counts as a login.
+    first = (F.coalesce(F.lag("_ends").over(of_user), F.lit(True)) & ~F.col("_opens")).cast("int")
+    before = F.coalesce(F.sum(F.col("_starts") + F.col("_first")).over(of_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = ranges.withColumn("_first", first).select("user_id", "_range", (before + F.col("_first")).alias("_offset")).checkpoint()
+
+    running = F.sum("_start").over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    opens = F.first(login).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole_user = F.when(opens, 0).otherwise(1)
     return (
-        local.join(offsets, ["user_id", "_bucket"])
-        .withColumn("session_no", (F.col("_offset") + F.col("_extra") + F.col("_running")).cast("bigint"))
-        .drop("_bucket", "_offset", "_extra", "_running", "_local_start", "_first_in_bucket", "_ender", "_login")
+        starts(rows.withColumn("_second", _second()).join(cuts, ["user_id", "_second"], "left"))
+        .select("*", running.alias("_running"), whole_user.alias("_whole"))
+        .join(offsets, ["user_id", "_range"], "left")
+        .withColumn("session_no", (F.coalesce("_offset", "_whole") + F.col("_running")).cast("bigint"))
+        .select(*events.columns, "session_no")
     )
 
 
-def sessionize(events: DataFrame, bucket: str = "hour") -> DataFrame:
+def sessionize(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row per rebuilt session: start, end, events, cart events and whether it holds a purchase."""
     return (
-        numbered_events(events, bucket)
+        numbered_events(events, policy)
         .groupBy("user_id", "session_no")
         .agg(
             F.min("timestamp").alias("session_start"),

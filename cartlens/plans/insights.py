@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import approx, customers as cust, history, insights, quality, sessions
+from cartlens.operators import approx, customers as cust, daily, history, insights, quality, sessions
 from cartlens.plans import cart_sql
 from cartlens.plans.cart_sql import CART_TYPES_SQL, cart_ctes
 from cartlens.sources.tables import activity, customers
@@ -477,9 +477,7 @@ FROM cart_activity WHERE session_id IS NOT NULL GROUP BY session_id"""
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of each daily-job stage per landing day."""
-    from cartlens.operators.stages import stage_row_counts as counts
-
-    return counts(activity(spark, data_dir), customers(spark, data_dir))
+    return daily.stage_row_counts(activity(spark, data_dir), customers(spark, data_dir))
 
 
 def shared_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import reports
+from cartlens.operators.carts import cart_summary
 from cartlens.plans import cart_sql
 from cartlens.operators.customers import current_customers, profile_history
+from cartlens.operators.daily import daily_carts, stage_row_counts
 from cartlens.schemas import ACTIVITY_SCHEMA, CUSTOMER_FIELDS, CUSTOMER_MASTER_SCHEMA, REPORT_SCHEMA
 from cartlens.sources import landing, published, raw_files
-from cartlens.sources.ingest import ingest_activity
+from cartlens.sources.ingest import exists, ingest_activity
 from cartlens.sources.tables import activity, activity_landing, customer_landing, customers
 from cartlens.sources.workspace import checkpoint_root, run_folder
 
 REPORT = "promotion_report"
 ENRICHED = "enriched_events"
 ACTIVITY = "activity"
+CART_SUMMARY = "cart_summary"
+STAGE_COUNTS = "stage_row_counts"
 
 
 def land_events_as_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +67,20 @@ def publish_daily(
 
 
 def publish_events(events: DataFrame, cust: DataFrame, target: str, days: Iterable[dt.date]) -> DataFrame:
-    """Publish both daily outputs of ``days`` under ``target``; only the events of these days are read."""
+    """Publish both daily outputs of ``days`` under ``target``; only the events of these days are read.
+
+    The cart summary of these days is published first and serves both outputs.
+    It stays there for later use, and so do the row counts of all stages.
+    """
     spark, days = events.sparkSession, sorted(set(days))
     events = events.where(F.col("landing_date").isin(days))
+    summary, path = cart_summary(events), os.path.join(target, CART_SUMMARY)
+    published.publish_days(summary, path, days)
+    carts = daily_carts(events, summary=published.read_published(spark, path, summary.schema).where(F.col("landing_date").isin(days)))
+    published.publish_days(stage_row_counts(events, cust, carts), os.path.join(target, STAGE_COUNTS), days)
     outputs = {
-        REPORT: reports.promotion_report(events, cust),
-        ENRICHED: reports.enriched_events(events, cust),
+        REPORT: reports.report_on_totals(carts.abandoned_totals, cust),
+        ENRICHED: reports.enriched_events(events, cust, carts=carts),
     }
     counts = None
     for name, df in outputs.items():
@@ -164,12 +176,21 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_customers(spark: SparkSession, files: DataFrame, master: str, rejected: str) -> DataFrame:
-    """Append parsed customer files to the customer master and list files that do not parse."""
+    """Append parsed customer files to the customer master and list files that do not parse.
+
+    Each output takes the files that it does not have yet, so a rerun adds
+    nothing, and a rerun after a stop between the two writes adds what is missing.
+    """
     checkpoint_root(spark)
     files = files.checkpoint(eager=True)
-    parsed = landing.parse_customer_bodies(files)
-    parsed.write.mode("append").parquet(master)
-    landing.rejected_customer_files(files).write.mode("append").parquet(rejected)
+
+    def new(path: str) -> DataFrame:
+        if not exists(spark, path):
+            return files
+        return files.join(spark.read.schema("source_file string").parquet(path).distinct(), "source_file", "left_anti")
+
+    landing.parse_customer_bodies(new(master)).write.mode("append").parquet(master)
+    landing.rejected_customer_files(new(rejected)).write.mode("append").parquet(rejected)
     taken = files.select("source_file")
     stored = spark.read.schema(CUSTOMER_MASTER_SCHEMA).parquet(master)
     return stored.join(taken, "source_file", "left_semi").select(*CUSTOMER_MASTER_SCHEMA.fieldNames())

@@ -9,11 +9,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cartlens.operators import reports
-from cartlens.plans import io
+from cartlens.operators import carts, daily, reports
+from cartlens.plans import insights, io
 from cartlens.schemas import ACTIVITY_COLUMNS, CUSTOMER_FIELDS
 from cartlens.sources import published, raw_files
-from cartlens.sources.tables import activity, activity_landing, customers
+from cartlens.sources.tables import activity, activity_landing, customer_landing, customers
 from tests.compare import normalise
 
 
@@ -204,3 +204,44 @@ def test_only_complete_objects_parse(spark):
     ]
     df = spark.createDataFrame(rows, "source_file string, line_no long, line string")
     assert sorted(r.line_no for r in landing.corrupt_lines(df).collect()) == [1, 3, 4, 8, 10, 11, 12]
+
+
+def test_blocks_of_one_file_are_numbered_by_several_tasks(spark):
+    raw = os.path.join(tempfile.mkdtemp(prefix="large-"), "raw")
+    os.makedirs(os.path.join(raw, "20260501"))
+    for name, count in (("a.json", 20_000), ("b.json", 3)):
+        with open(os.path.join(raw, "20260501", name), "w", encoding="utf-8") as f:
+            f.writelines(f'{{"user_id": "{i}"}}\n' for i in range(1, count + 1))
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        lines, rows = raw_files.read_event_lines(spark, raw), raw_files.read_event_files(spark, raw)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert lines.count() == rows.count() == 20_003
+    assert not lines.where(F.get_json_object("line", "$.user_id") != F.col("line_no")).count()
+    assert not rows.where(F.col("user_id") != F.col("line_no")).count()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan.split("Scan ExistingRDD")[0]
+
+
+def test_publishing_builds_the_carts_once(spark, small_dir, monkeypatch):
+    built = []
+    for module, name in ((io, "cart_summary"), (carts, "cart_summary"), (daily, "flag_cart_rows")):
+        build = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *a, build=build, name=name, **k: built.append(name) or build(*a, **k))
+    target = tempfile.mkdtemp(prefix="publish-")
+    io.publish_daily(spark, small_dir, target)
+    assert sorted(built) == ["cart_summary", "flag_cart_rows"]
+    log = spark.read.parquet(os.path.join(target, io.STAGE_COUNTS))
+    assert _rows(log.select(*insights.stage_row_counts(spark, small_dir).columns)) == _rows(insights.stage_row_counts(spark, small_dir))
+
+
+def test_taking_customer_files_twice_adds_nothing(spark, odd_dir):
+    base, files = tempfile.mkdtemp(prefix="customers-"), customer_landing(spark, odd_dir)
+    paths = [os.path.join(base, name) for name in ("master", "rejected")]
+    first = _rows(io.ingest_customers(spark, files, *paths))
+    assert _rows(io.ingest_customers(spark, files, *paths)) == first
+    assert spark.read.parquet(paths[0]).count() == len(first)

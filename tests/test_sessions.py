@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cartlens.operators import sessions
+from cartlens.operators.skew import SkewPolicy
 from cartlens.sources.tables import activity
 from tests.compare import normalise
 from tests.golden import golden_events
 
 
-def test_bucket_size_does_not_change_sessions(spark, odd_dir):
+def test_cutting_users_does_not_change_sessions(spark, odd_dir):
     events = activity(spark, odd_dir)
-    by_hour = normalise([tuple(r) for r in sessions.sessionize(events, "hour").collect()])
-    by_minute = normalise([tuple(r) for r in sessions.sessionize(events, "minute").collect()])
-    by_day = normalise([tuple(r) for r in sessions.sessionize(events, "day").collect()])
-    assert by_hour == by_minute == by_day
+    whole, cut, finely_cut = (
+        normalise([tuple(r) for r in sessions.sessionize(events, SkewPolicy(rows_per_task=n)).collect()]) for n in (10**9, 50, 1)
+    )
+    assert whole == cut == finely_cut
+
+
+def test_busy_hour_is_spread(spark):
+    """An account with all its events in one hour is ordered in ranges of bounded size."""
+    rows = [(i, f"10:{i // 20:02d}", "bot", "login" if i % 7 == 0 else "cart-add", "success", "p1", 1, "1.00", None) for i in range(1, 1000)]
+    events = golden_events(spark, rows)
+    policy = SkewPolicy(rows_per_task=100)
+    sizes = [r.n for r in sessions.time_ranges(events, policy).groupBy("time_range").agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) == 10 and max(sizes) <= 6
+    found = sessions.sessionize(events, policy).agg(F.count(F.lit(1)), F.sum("events")).first()
+    assert tuple(found) == (1 + 999 // 7, 999)
 
 
 def test_boundaries(spark):
