@@ -28,15 +28,15 @@ SYLLABLES = {
     "latin": ["ba", "bel", "cor", "da", "del", "fa", "gar", "ha", "jo", "ka", "lin", "lo", "mar", "ne", "or", "pe", "ri", "sam", "te", "vi", "wen", "zo"],
     "cyrillic": ["ба", "вел", "гор", "да", "жел", "за", "кар", "ла", "ми", "на", "ор", "пет", "ри", "сам", "те", "фи", "хо", "ше", "ю"],
 }
-#: Endings by script and part of the name: given name and surname of a man, a woman, or either.
+#: Endings by script and part of the name, for a man, a woman, or either.
 ENDINGS = {
     "latin": {
         "given_m": ["us", "on", "rik"], "given_f": ["ia", "ina", "etta"], "given_n": ["is", "el", "yn"],
-        "surname_m": ["man", "sen", "er"], "surname_f": ["man", "sen", "er"], "surname_n": ["man", "sen", "er"],
+        "surname": ["man", "sen", "er"],
     },
     "cyrillic": {
         "given_m": ["ан", "ир", "ей"], "given_f": ["ана", "ина", "ия"], "given_n": ["ша", "ня", "ля"],
-        "surname_m": ["ов", "ин", "ев"], "surname_f": ["ова", "ина", "ева"], "surname_n": ["енко", "ук", "ых"],
+        "surname": ["ов", "ин", "ев"], "surname_f": ["ова", "ина", "ева"],
     },
 }
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)?"
@@ -48,15 +48,27 @@ _PHONES = [
     # With a country code: 8 digits or more in any of these groupings.
     rf"(?:\+|(?<![\w.,])00)\d{{1,3}}[ ./-]?(?:\(0\) ?)?(?:\d(?:[ .-]\d\d){{4}}(?!\d)|\d{{2,5}}{_PAIRS}|\d{{2,3}}{_THREE_PAIRS}|{_BLOCKS}"
     rf"|\(?\d{{2,5}}\)?[ ./-]{{1,2}}{_LONG}|\d{{8,12}}(?!\d))",
-    rf"(?:\+\d{{1,3}}[ .-]?)?{_BLOCKS}",
+    # With an area code in brackets, or written as in 555-123-4567.
+    r"\(\d{2,5}\)[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)",
+    r"(?<![\w.,-])[2-9]\d\d-\d{3}-\d{4}(?![\w-])",
     r"\+\d{8,15}(?!\d)",
     # With a leading zero, as in 01 23 45 67 89 and 030 12345678.
+    r"(?<![\w.,-])0\d{1,4}[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])",
     rf"(?<![\w.,])0(?:\d(?:[ .-]\d\d){{4}}(?!\d)|\d{{2,4}}(?:{_PAIRS}|{_THREE_PAIRS}|[ /-]{_LONG})|\d{{8,11}}(?!\w))",
     rf"\(0\d{{1,4}}\) ?(?:\d\d{_PAIRS}|\d{{3}}(?:[ .-]\d\d){{2}}(?!\d)|{_LONG})",
-    # Without: 9 digits from 6 on, or 10 digits.
+    r"\([2-9]\d\d\) ?\d{7}(?!\w)",
+]
+#: Digits that are a phone number only after a word such as PHONE_WORDS: numbers of any other kind look the same.
+_UNMARKED_PHONES = [
+    rf"(?<![\w.,]){_BLOCKS}",
     rf"(?<![\w.,])(?:[6-9]\d\d(?:[ .-]\d\d){{3}}(?!\d)|[89]\d{_THREE_PAIRS}|(?:[2-9]\d{{9}}|[6-9]\d{{8}})(?!\w|[.,]\d))",
-    r"(?:\([2-9]\d\d\) ?|(?<![\w.,])[2-9]\d\d[ .-])\d{7}(?!\w)",
+    r"(?<![\w.,])[2-9]\d\d[ .-]\d{7}(?!\w)",
 ]
+PHONE_WORDS = re.compile(
+    r"(?i)\b(?:tel|telefon\w*|telephone|t[ée]l[ée]phone\w*|tel[ée]fono|phone|fax|mobile?|handy|m[óo]vil|portable|cell|call|ring|whatsapp|sms"
+    r"|anruf\w*|ruf\w*|appel\w*|llam\w*)\b[^\d\n]{0,20}$"
+)
+CARD_WORDS = re.compile(r"(?i)\b(?:card|credit|visa|mastercard|\w*karte|carte|tarjeta)\b[^\d\n]{0,20}$")
 #: What goes before the digits that tell a number from others: the country code, or the zero that stands in for it.
 _DIALLED = re.compile(r"(?:\+|00)\d{1,3}(?=\D)(?:\W*\(0\))?|\(?0(?!\d\d\)?[ .-]*\d{3}[ .-]\d{4}$)")
 _PATTERNS = {
@@ -65,6 +77,7 @@ _PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d+])(?!00\d{1,3}[ -]|0\d(?:[ -]\d\d){4}(?!\d))\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": "|".join(_PHONES),
+    "unmarked": "|".join(_UNMARKED_PHONES),
 }
 NUMBERS = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in _PATTERNS.items()))
 _TITLE = "|".join(sorted(map(re.escape, TITLES), key=len, reverse=True))
@@ -92,11 +105,22 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) of every entity in order; equal entities have equal values however they are written.
 
     Names after a title are split into given names and surname, and the same
-    names elsewhere in the text count as mentions of that person.
+    names elsewhere in the text count as mentions of that person. Digits are a
+    phone number if a country code, a leading zero, brackets or a word before
+    them says so, and a card number if the check digit or such a word does.
     """
     found, names = [], {}
     for m in (m for span in _near_triggers(text) for m in NUMBERS.finditer(text, *span)):
         kind, start = m.lastgroup, m.start()
+        before = text[max(0, start - 40) : start]
+        if kind == "card" and not CARD_WORDS.search(before):
+            digits = re.sub(r"\D", "", m.group())
+            if _luhn(map(int, digits)) or (len(digits) == 13 and digits.startswith(("978", "979"))):
+                continue
+        if kind == "unmarked":
+            if not PHONE_WORDS.search(before):
+                continue
+            kind = "phone"
         if kind == "phone" and (before := _DIALLED.match(m.group())):
             start += before.end()
         value = text[start : m.end()]
@@ -105,7 +129,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         *given, surname = m["names"].split(" ")
         for word in given:
             names.setdefault(word, "given_" + TITLES[m["title"]])
-        names.setdefault(surname, "surname_" + TITLES[m["title"]])
+        names.setdefault(surname, "surname")
     if names:
         taken = iter([*found, (len(text), len(text), "", "")])
         start, end, *_ = next(taken)
@@ -119,17 +143,25 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
-    """A stand-in for ``value`` drawn by ``key``: same kind, script, gender and format; another draw for each attempt."""
+    """A stand-in for ``value`` drawn by ``key``: same kind, script, gender and format; another draw for each attempt.
+
+    After some attempts surrogates grow longer (an IP address becomes one of
+    version 6), so a free one is found even where every value of a format is taken.
+    """
     seed = hashlib.blake2b(f"{kind}\0{value}\0{attempt}".encode(), key=hashlib.blake2b(key.encode()).digest()).digest()
     draw = random.Random(seed)
     if kind.startswith(("given", "surname")):
         script = "cyrillic" if re.search("[Ѐ-ӿ]", value) else "latin"
         stem = "".join(draw.choices(SYLLABLES[script], k=2 + attempt // 4))
-        return (stem + draw.choice(ENDINGS[script][kind])).capitalize()
+        ending = "surname_f" if kind == "surname" and re.search("[ая]$", value) and script == "cyrillic" else kind
+        return (stem + draw.choice(ENDINGS[script][ending])).capitalize()
+    more = "".join(draw.choices(string.digits, k=attempt // 8))
+    if kind == "ip" and more:
+        return "2001:db8:" + ":".join(f"{draw.getrandbits(16):x}" for _ in range(6))
     if kind == "ip":
         return ".".join(str(draw.randint(1, 254)) for _ in range(4))
     if kind == "card":
-        digits = [draw.randint(1, 9), *(draw.randint(0, 9) for _ in value[1:])]
+        digits = [draw.randint(1, 9), *(draw.randint(0, 9) for _ in value[1:]), *map(int, more)]
         if _luhn(map(int, value)) == 0:
             digits[-1] = (digits[-1] - _luhn(digits)) % 10
         return "".join(map(str, digits))
@@ -137,7 +169,7 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
         name, _, ending = value.rpartition(".")
         return _same_classes(name, draw) + "".join(draw.choices(string.ascii_lowercase, k=attempt // 4)) + "." + ending
     letters = "abcdef" if kind == "secret" and re.fullmatch("[0-9a-f]+", value) else string.ascii_lowercase
-    return _same_classes(value, draw, letters)
+    return _same_classes(value, draw, letters) + (more if kind == "phone" else "")
 
 
 def _luhn(digits) -> int:
@@ -158,7 +190,7 @@ def replace_entities(text: str, surrogates: dict[str, str]) -> tuple[str, int]:
         old, new = text[start:end], surrogates[f"{kind}:{value}"]
         if kind in ("phone", "card"):
             digits = iter(new)
-            new = re.sub(r"\d", lambda _: next(digits), old)
+            new = re.sub(r"\d", lambda _: next(digits), old) + "".join(digits)
         elif old.isupper():
             new = new.upper()
         out += text[at:start], new
@@ -199,7 +231,7 @@ def replace_personal_data(documents: DataFrame, key: str, count: str = "n_replac
     """``documents`` with personal data in ``text`` replaced, and the number of replacements in ``count``.
 
     E-mail addresses, phone and card numbers, IP addresses, access tokens and
-    titled persons are found. One entity has one surrogate in the whole table
+    titled persons are found; persons never named with a title are not. One entity has one surrogate in the whole table
     and different entities have different ones, so mentions still refer to the
     same thing. Other columns stay; null and empty texts stay as they are with
     0 replacements; repeated rows are treated alike.
@@ -223,10 +255,13 @@ def replace_personal_data(documents: DataFrame, key: str, count: str = "n_replac
         return pd.DataFrame(rows, columns=["text", "n"])
 
     held = suspects.select(text_hash, "text").mapInPandas(mentions, "text_hash long, kind string, value string").distinct().checkpoint()
-    surrogates = assign_surrogates(held.select("kind", "value").distinct(), key)
+    # A given name after a title without gender is that of the man or woman of this name, if the table has one.
+    known = held.where(F.col("kind").isin("given_m", "given_f")).groupBy("value").agg(F.min("kind").alias("known"))
+    held = held.join(known, "value", "left").withColumn("as", F.when(F.col("kind") == "given_n", F.coalesce("known", "kind")).otherwise(F.col("kind")))
+    surrogates = assign_surrogates(held.select(F.col("as").alias("kind"), "value").distinct(), key).withColumnRenamed("kind", "as")
     entry = F.struct(F.concat_ws(":", "kind", "value"), "surrogate")
     by_text = (
-        held.join(surrogates, ["kind", "value"]).groupBy("text_hash")
+        held.join(surrogates, ["as", "value"]).groupBy("text_hash")
         .agg(F.map_from_entries(F.collect_list(entry)).alias(found)).withColumnRenamed("text_hash", text_hash)
     )
     columns = [F.col(c) for c in documents.columns]

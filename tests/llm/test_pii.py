@@ -15,7 +15,7 @@ TEXT = (
 def test_entities_and_their_values():
     found = {(k, v) for _, _, k, v in pii.find_entities(TEXT)}
     assert found == {
-        ("given_m", "John"), ("surname_m", "Smith"), ("email", "john.smith@mail.example.com"), ("phone", "0175557713"),
+        ("given_m", "John"), ("surname", "Smith"), ("email", "john.smith@mail.example.com"), ("phone", "0175557713"),
         ("ip", "10.0.200.7"), ("card", "4111111111111111"), ("secret", "269b1cea0846965f2d3ecb5cdb87c0edc7a7a587"),
     }
     assert not pii.find_entities("Version 2.0, 4.0. In 1999 he said 12 345 words of 3.5 %. Frau und Mann")
@@ -75,9 +75,36 @@ def test_usual_phone_formats_and_titles():
 
 
 def test_names_of_all_kinds_have_distinct_surrogates(spark):
-    names = [(kind, f"{kind[-1]}name{i}") for kind in ("surname_m", "surname_f", "surname_n") for i in range(700)]
-    names += [("surname_m", pii.surrogate("key", "surname_f", "fname0")), ("surname_f", "MNAME0")]
+    names = [(kind, f"{kind[-1]}name{i}") for kind in ("surname", "given_m", "given_f") for i in range(700)]
+    names += [("surname", pii.surrogate("key", "given_f", "fname0")), ("given_f", "MNAME0")]
     rows = pii.assign_surrogates(spark.createDataFrame(names, "kind string, value string"), "key").collect()
     assert {(r.kind, r.value) for r in rows} == set(names) and len(rows) == len(names)
     surrogates = {r.surrogate.lower() for r in rows}
     assert len(surrogates) == len(names) and not surrogates & {value.lower() for _, value in names}
+
+
+def test_ordinary_numbers_stay():
+    texts = [
+        "12.345.678 Einwohner", "12 345 678 habitants", "123 456 789 euros", "size 612345678 bytes", "from 2020-2021-2022", "ISBN 978-3-16-148410-0",
+        "ISBN 9783161484100", "pi 3.14159", "1.234.567,89 EUR", "order 5551234567", "en 2019 vivían 46.937.060 personas", "call it 1, 2 or 3",
+        "id 1234 5678 9012 3456", "population 1 234 567 890", "10 000 000 de pesetas", "Bestellung 20240115-0012",
+    ]
+    for text in texts:
+        assert not pii.find_entities(text), text
+    assert [x[2] for x in pii.find_entities("card no. 1234 5678 9012 3456, Tel.: 12 345 678")] == ["card", "phone"]
+
+
+def test_one_person_has_one_surrogate_under_any_title(spark):
+    texts = ["Dr. Weber", "Herr Weber", "Frau Weber", "Dr. Anna Weber", "Frau Anna Weber", "Prof. Kim Park"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pii.replace_personal_data(table, "key").collect()}
+    assert len({got[i].split(" ")[-1] for i in range(5)}) == 1
+    assert got[3].split(" ")[1] == got[4].split(" ")[1] != "Anna"
+
+
+def test_full_formats_still_end(spark):
+    entities = [("phone", f"{i:02d}") for i in range(100)] + [("card", f"{i}") for i in range(10)]
+    rows = pii.assign_surrogates(spark.createDataFrame(entities, "kind string, value string"), "key").collect()
+    assert len({(r.kind, r.surrogate) for r in rows}) == 110
+    assert pii.surrogate("key", "ip", "10.0.0.1", 8).startswith("2001:db8:")
+    assert pii.replace_entities("Tel. 030 123456", {"phone:30123456": "987654321"}) == ("Tel. 098 7654321", 1)
