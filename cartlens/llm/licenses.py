@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +63,7 @@ TERM = r"[a-z]+|\d+(?:\.\d+)?"
 #: Terms by which passages of a text are laid on templates.
 ANCHORS = ["license", "licence", "licensed", "licenced", "permission", "redistribution"]
 #: Long texts are searched for passages in pieces of so many terms.
-PIECE = 4096
+PIECE = 1024
 
 
 def template_weights(
@@ -79,44 +80,50 @@ def template_weights(
     return rows, idf, 1 + math.log(1 + len(templates))
 
 
-def passage_shapes(templates: Sequence[tuple[str, str]]) -> list[tuple[str, int, int]]:
-    """(anchor, terms before it, terms in all) of the templates, by the first anchor in each."""
-    shapes = set()
-    for _, text in templates:
+def passage_shapes(templates: Sequence[tuple[str, str]], threshold: float) -> list[tuple[str, int, int, list[str], int]]:
+    """(anchor, terms before it, terms in all, distinct terms, how many a passage must share) of the templates.
+
+    The anchor is the first in each. A cosine is at most the length of the
+    template's vector over the shared terms, so a passage with fewer of them
+    than the heaviest that reach ``threshold`` can't match.
+    """
+    weights = defaultdict(list)
+    for i, _, term, weight in template_weights(templates)[0]:
+        weights[i].append((weight**2, term))
+    shapes = []
+    for i, (_, text) in enumerate(templates):
         terms = re.findall(TERM, text.lower())
         at = next((i for i, t in enumerate(terms) if t in ANCHORS), None)
         if at is not None:
-            shapes.add((terms[at], at, len(terms)))
-    return sorted(shapes)
+            heaviest = accumulate(w for w, _ in sorted(weights[i], reverse=True))
+            need = 1 + sum(total < threshold**2 for total in heaviest)
+            shapes.append((terms[at], at, len(terms), sorted(t for _, t in weights[i]), need))
+    return shapes
 
 
-def _passages(terms: Column, shapes: Sequence[tuple[str, int, int]]) -> Column:
-    """The stretches of ``terms`` that have an anchor where a template has it, however the lines are broken."""
-    reach = max((length for *_, length in shapes), default=0)
+def _passages(marked: DataFrame, shapes: Sequence[tuple[str, int, int, list[str], int]]) -> DataFrame:
+    """(file, terms) of the stretches that have an anchor where a template has it, however the lines are broken."""
+    reach = max((length for _, _, length, *_ in shapes), default=0)
 
-    def within(start: Column) -> Column:
-        first = F.greatest(start - reach, F.lit(0))
-        piece = F.slice(terms, first + 1, start - first + PIECE + reach)
-        places = F.filter(
-            F.transform(piece, lambda t, i: F.struct(t.alias("term"), i.alias("at"))),
-            lambda p: p["term"].isin(ANCHORS) & (p["at"] >= start - first) & (p["at"] < start - first + PIECE),
-        )
+    def piece(start: Column) -> Column:
+        skip = F.least(start, F.lit(reach))
+        return F.struct(F.slice("terms", start - skip + 1, skip + PIECE + reach).alias("terms"), skip.alias("skip"))
 
-        def cut(p: Column) -> Column:
-            cuts = [
-                F.when(
-                    F.regexp_replace(p["term"], "licence", "license") == anchor,
-                    F.slice(piece, F.greatest(p["at"] - before, F.lit(0)) + 1, F.least(p["at"], F.lit(before)) + length - before),
-                )
-                for anchor, before, length in shapes
-            ]
-            return F.array_compact(F.array(*cuts))
+    pieces = marked.select("file", F.explode(F.transform(F.sequence(F.lit(0), F.size("terms"), F.lit(PIECE)), piece)).alias("p"))
+    terms, skip = F.col("p.terms"), F.col("p.skip")
+    places = F.filter(
+        F.transform(terms, lambda t, i: F.struct(F.regexp_replace(t, "^licence", "license").alias("term"), i.alias("at"))),
+        lambda p: p["term"].isin(ANCHORS) & (p["at"] >= skip) & (p["at"] < skip + PIECE),
+    )
+    anchored = pieces.where(F.arrays_overlap(terms, F.array(*map(F.lit, ANCHORS)))).select("file", terms.alias("terms"), F.explode(places).alias("a"))
 
-        return F.flatten(F.transform(places, cut))
+    def cut(anchor: str, before: int, length: int, known: list[str], need: int) -> Column:
+        at = F.col("a.at")
+        passage = F.slice("terms", F.greatest(at - before, F.lit(0)) + 1, F.least(at, F.lit(before)) + length - before)
+        shared = F.size(F.array_intersect(passage, F.array(*map(F.lit, known))))
+        return F.when((F.col("a.term") == anchor) & (shared >= need), passage)
 
-    if not shapes:
-        return F.array().cast("array<array<string>>")
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(terms), F.lit(PIECE)), within))
+    return anchored.select("file", F.explode(F.array_compact(F.array(*[cut(*shape) for shape in shapes]))).alias("terms"))
 
 
 def _best_scores(units: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
@@ -165,9 +172,12 @@ def stated_licenses(
         F.filter(F.split("text", "\n"), lambda line: line.rlike(MARKS)),
         lambda line: F.regexp_extract_all(F.lower(line), F.lit(f"({TERM})")),
     )
-    passages = F.array_distinct(F.concat(lines, _passages(F.col("terms"), passage_shapes(short))))
-    units = marked.select("file", F.posexplode(passages).alias("unit", "terms"))
-    whole = marked.select("file", F.lit(0).alias("unit"), "terms")
+    parts = marked.select("file", F.explode(lines).alias("terms"))
+    if shapes := passage_shapes(short, threshold):
+        parts = parts.unionByName(_passages(marked, shapes))
+    # Equal parts of a file share a unit. All their terms then count as often as there are copies, which no cosine notices.
+    units = parts.select("file", F.xxhash64("terms").alias("unit"), "terms")
+    whole = marked.select("file", F.lit(0).cast("long").alias("unit"), "terms")
     best = F.min(F.struct((-F.col("score")).alias("minus"), "license")).alias("best")
     return (
         _best_scores(units, short, threshold).unionByName(_best_scores(whole, full_texts, threshold)).groupBy("file").agg(best)

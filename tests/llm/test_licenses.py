@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from cartlens.llm.licenses import FULL_TEXTS, scan_licenses
+import math
+import re
+import time
+from collections import Counter
+
+from cartlens.llm.licenses import FULL_TEXTS, TEMPLATES, scan_licenses, stated_licenses, template_weights
 
 
 def test_own_and_inherited_licenses(spark):
@@ -59,3 +64,31 @@ def test_wrapped_headers_and_whole_license_files(spark):
     files = spark.createDataFrame([(i, f"{i}/COPYING", text) for i, (_, text) in enumerate(cases)], "doc_id long, path string, text string")
     found = {r.doc_id: r.license for r in scan_licenses(files).collect()}
     assert [found[i] for i in range(len(cases))] == [name for name, _ in cases]
+
+
+def test_a_license_word_in_every_line_of_a_large_file(spark):
+    """A made-up package lock file of 2 MB ends in time, and the statement in it is found."""
+    entry = '"node_modules/pkg-{0}": {{ "version": "1.{0}.2", "license": "MIT", "resolved": "https://registry.example/pkg-{0}.tgz" }},\n'
+    lock = "".join(map(entry.format, range(18_000)))
+    files = spark.createDataFrame([(1, lock), (2, f"{lock}# Licensed under the Apache License, Version 2.0\n{lock[:1000]}")], "file long, text string")
+    started = time.monotonic()
+    found = {r.file: r.license for r in stated_licenses(files).collect()}
+    assert found.get(2) == "Apache-2.0" and time.monotonic() - started < 120
+
+
+def test_scores_of_single_lines_match_direct_cosines(spark):
+    lines = [text for _, text in TEMPLATES[:12]] + [
+        "released under license", "the GNU General Public License", "MIT License", "license plate", "Licensed under CC BY", "GNU License, version 3 of the work",
+    ]
+    short = TEMPLATES[:12]
+    weights, idf, unknown = template_weights(short)
+    vectors = {}
+    for i, name, term, weight in weights:
+        vectors.setdefault((i, name), {})[term] = weight
+    files = spark.createDataFrame(list(enumerate(lines)), "file long, text string")
+    found = {r.file: (r.license, r.score) for r in stated_licenses(files, short, 0.5, []).collect()}
+    for i, line in enumerate(lines):
+        counts = Counter(re.findall(r"[a-z]+|\d+(?:\.\d+)?", line.lower()))
+        length = math.sqrt(sum((n * idf.get(t, unknown)) ** 2 for t, n in counts.items()))
+        best = max(sum(n * idf.get(t, 0) * v.get(t, 0) for t, n in counts.items()) / length for v in vectors.values())
+        assert (i in found) == (best >= 0.5) and (i not in found or found[i][1] >= round(best, 6))
