@@ -21,6 +21,8 @@ from cartlens.sources.workspace import checkpoint_root
 ORDERS = 3
 #: So many of the commonest n-grams come last in every order. Any number gives right results; more give fewer candidates.
 COMMON = 1 << 19
+#: N-grams among which a task looks for repeated ones at a time.
+GRAMS_AT_ONCE = 1 << 21
 #: Buckets of the table that knows common n-grams by their top bits; rare ones of the same buckets come last, too.
 BUCKET_BITS = 23
 #: Longest list of candidates that is broadcast to fetch their texts; a longer one is joined.
@@ -94,10 +96,21 @@ def _common_grams(texts: DataFrame, size: int) -> np.ndarray:
     """The frequency class of every bucket of n-grams: 0, or the number of binary digits of its commonest one's count."""
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = {grams.tobytes(): grams for grams in (ngrams(t, size) for t in batch["text"])}
-            grams, count = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.int64)]), return_counts=True)
-            yield pd.DataFrame({"gram": grams[count > 1], "n": count[count > 1]})
+        sets: dict[int, np.ndarray] = {}
+        held = 0
+        for text in (t for batch in batches for t in batch["text"]):
+            grams = ngrams(text, size)
+            if sets.setdefault(xxhash.xxh64_intdigest(grams), grams) is grams:
+                held += len(grams)
+            if held > GRAMS_AT_ONCE:
+                yield found(sets)
+                sets, held = {}, 0
+        if sets:
+            yield found(sets)
+
+    def found(sets: dict[int, np.ndarray]) -> pd.DataFrame:
+        grams, count = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+        return pd.DataFrame({"gram": grams[count > 1], "n": count[count > 1]})
 
     counts = texts.select("text").mapInPandas(repeated, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     common = counts.orderBy(F.desc("n"), "gram").limit(COMMON).toArrow()
