@@ -161,7 +161,8 @@ def stated_licenses(
     terms with the list of template terms: the whole text with the full license
     texts, and every line with a license word and every passage around one with
     the statements and the short license texts. Passages are as long as the
-    template and do not depend on line breaks. A file's license is that of its
+    template and do not depend on line breaks. Repeated rows of a file change no
+    cosine. A file's license is that of its
     best match, if this reaches ``threshold``; ties go to the name that sorts
     first.
     """
@@ -198,7 +199,7 @@ def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     keyed = files.select("doc_id", "path", "text", F.xxhash64("path", "text").alias("file"))
-    stated = stated_licenses(keyed.select("file", "text").distinct(), templates, threshold)
+    stated = stated_licenses(keyed.select("file", "text"), templates, threshold)
     rows = keyed.select("doc_id", "path", "file", folder.alias("folder")).join(stated, "file", "left")
     licensed = (
         rows.where(F.col("license").isNotNull() & name.rlike(LICENSE_FILE))
