@@ -19,6 +19,7 @@ BITS = 64
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
 ROWS_PER_BLOCK = 4096
+PLANES_AT_ONCE = 8
 
 
 def text_fingerprint(text: bytes | None, shingle: int = 3) -> int:
@@ -70,8 +71,8 @@ def block_links(keys: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np.n
     The block is stored as 64 bit planes, one bit a row. For every distance d
     between rows, whole planes are compared with themselves shifted by d rows,
     and a carry-save counter of two bits and an overflow bit counts the
-    differing planes of eight pairs a byte at once. Comparison of a shift ends
-    as soon as every counter has overflowed. Returned are the row numbers of a
+    differing planes of eight pairs a byte at once. A block of eight pairs is
+    abandoned as soon as all its counters have overflowed. Returned are the row numbers of a
     spanning forest, not all pairs.
     """
     size = np.diff(np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]))
@@ -83,7 +84,7 @@ def block_links(keys: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np.n
     shift = 1
     while len(rows):
         planes, shifted = np.packbits(bits[:, rows], axis=1), np.packbits(bits[:, rows + shift], axis=1)
-        count = _carry_save_counts(planes, shifted, radius)
+        count = _carry_save_counts(planes, shifted, radius, len(rows))
         near = np.unpackbits(~count, count=len(rows)).astype(bool)
         a, b = rows[near], rows[near] + shift
         for i, j in zip(*(x[root[a] != root[b]].tolist() for x in (a, b))):
@@ -99,21 +100,35 @@ def block_links(keys: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np.n
     return pairs[:, 0], pairs[:, 1]
 
 
-def _carry_save_counts(planes: np.ndarray, shifted: np.ndarray, radius: int) -> np.ndarray:
-    """One bit a pair, set where more than ``radius`` planes differ."""
-    counter = [np.zeros(planes.shape[1], np.uint8) for _ in range((radius + 1).bit_length())]
-    over = np.zeros(planes.shape[1], np.uint8)
-    limit = radius + 1
-    for n, (p, q) in enumerate(zip(planes, shifted)):
-        carry = p ^ q
-        for k, digit in enumerate(counter):
-            counter[k], carry = digit ^ carry, digit & carry
+def _carry_save_counts(planes: np.ndarray, shifted: np.ndarray, radius: int, pairs: int) -> np.ndarray:
+    """One bit for each of ``pairs`` pairs, set where more than ``radius`` planes differ.
+
+    Bits past the last pair are set from the start. After every few planes,
+    bytes with all bits set are taken out of the comparison.
+    """
+    over = np.packbits(np.arange(8 * planes.shape[1]) >= pairs)
+    blocks = np.arange(len(over))
+    counter = np.zeros(((radius + 1).bit_length(), len(over)), np.uint8)
+    for start in range(0, BITS, PLANES_AT_ONCE):
+        some = slice(start, start + PLANES_AT_ONCE)
+        over[blocks] |= _add_planes(counter, planes[some, blocks] ^ shifted[some, blocks], radius + 1)
+        still = over[blocks] != 255
+        blocks, counter = blocks[still], counter[:, still]
+        if not len(blocks):
+            break
+    return over
+
+
+def _add_planes(counter: np.ndarray, differing: np.ndarray, limit: int) -> np.ndarray:
+    """Add bit planes to the digits of ``counter``; returns a bit for each count that was at ``limit`` after some plane."""
+    over = np.zeros(counter.shape[1], np.uint8)
+    for carry in differing:
+        for digit in counter:
+            digit[:], carry = digit ^ carry, digit & carry
         reached = np.full_like(over, 255)
         for k, digit in enumerate(counter):
             reached &= digit if limit >> k & 1 else ~digit
         over |= reached
-        if n % 8 == 7 and (over == 255).all():
-            break
     return over
 
 

@@ -68,6 +68,24 @@ def test_block_links_connect_what_is_near():
     assert root.tolist() == expected
 
 
+def test_blocks_beyond_the_radius_are_abandoned(monkeypatch):
+    compared = []
+    add = simhash._add_planes
+    monkeypatch.setattr(simhash, "_add_planes", lambda counter, planes, limit: compared.append(planes.size) or add(counter, planes, limit))
+    draw = np.random.default_rng(3)
+    for n in (2, 3, 9, 17, 100):
+        prints = draw.integers(-(1 << 63), 1 << 63, n)
+        compared.clear()
+        assert not len(simhash.block_links(np.zeros(n, int), prints, 3)[0])
+        everything = sum(64 * -(-(n - shift) // 8) for shift in range(1, n))
+        assert sum(compared) < 0.5 * everything
+    # One near pair keeps only its own eight pairs in the comparison.
+    prints = np.r_[prints, prints[0] ^ 1]
+    compared.clear()
+    assert len(simhash.block_links(np.zeros(101, int), prints, 3)[0]) == 1
+    assert sum(compared) < 0.5 * sum(64 * -(-(101 - shift) // 8) for shift in range(1, 101))
+
+
 def test_hot_group_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(simhash, "ROWS_PER_BLOCK", 8)
     prints = [1 << i for i in range(40)] + [(1 << 63) - 1]
