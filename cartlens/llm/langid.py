@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -64,23 +64,23 @@ def linear_svm(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, steps: int = 3
 def fit_languages(labelled: DataFrame, families: Mapping[str, str] = FAMILIES, sample: int = 3000) -> LanguageModel:
     """Learn from ``labelled`` (text, lang); rows without a text or language are ignored.
 
-    About ``sample`` documents, as many of each language as possible, are picked
-    by a hash of their text; only they come to the driver, so training does not
-    grow with the table.
+    About ``sample`` distinct texts, as many of each language as possible, are
+    picked by their hash. Copies of a text count once, and only the features of
+    the picked texts come to the driver, so training does not grow with the table.
     """
-    known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(F.xxhash64("text").alias("hash"), "lang", "text")
+    counts = {r["lang"]: max(1, r["n"]) for r in known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     members: dict[str, list[str]] = {}
     for lang in sorted(counts):
         members.setdefault(families.get(lang, lang), []).append(lang)
     if len(counts) < 2:
         return LanguageModel(members, {}, {})
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    place = F.pmod(F.col("hash"), F.lit(1 << 40)) / (1 << 40)
     picked = F.lit(False)
     for lang, n in counts.items():
         picked = picked | ((F.col("lang") == lang) & (place < sample / len(counts) / n))
-    rows = known.where(picked).collect()
-    x = np.stack([np.r_[ngram_features(r["text"]), np.float32(1)] for r in rows]) if rows else np.zeros((0, FEATURES + 1))
+    rows = text_features(known.where(picked)).collect()
+    x = np.stack([np.r_[np.frombuffer(r["features"], np.float32), np.float32(1)] for r in rows]) if rows else np.zeros((0, FEATURES + 1))
     spoken = np.array([r["lang"] for r in rows], object)
 
     def separator(among: list[str], positive: list[str]) -> np.ndarray:
@@ -92,6 +92,25 @@ def fit_languages(labelled: DataFrame, families: Mapping[str, str] = FAMILIES, s
     return LanguageModel(members, of_family, of_language)
 
 
+def text_features(texts: DataFrame) -> DataFrame:
+    """(hash, lang, features) once for each hash and language of ``texts`` (hash, lang, text).
+
+    Each task already leaves out copies, so few are left to bring together.
+    """
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
+        for batch in batches:
+            new = []
+            for key, text in zip(zip(batch["hash"], batch["lang"]), batch["text"]):
+                if key not in seen:
+                    seen.add(key)
+                    new.append((*key, ngram_features(text).tobytes()))
+            yield pd.DataFrame(new, columns=["hash", "lang", "features"])
+
+    return texts.mapInPandas(measure, "hash long, lang string, features binary").dropDuplicates(["hash", "lang"])
+
+
 def predict_language(model: LanguageModel, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(language, score from 0 to 1) for each row of features."""
     x = np.hstack([features, np.ones((len(features), 1), np.float32)])

@@ -29,6 +29,11 @@ def test_languages(spark):
     assert langid.identify_languages(learn.limit(0), model).count() == 0
 
 
+def test_copies_of_a_text_are_learned_once(spark):
+    copies = spark.range(20_000).selectExpr("42L hash", "if(id % 2 = 0, 'en', 'fr') lang", "'the same text' text")
+    assert langid.text_features(copies.repartition(5)).count() == 2
+
+
 def test_toxicity_chain(spark):
     draw = random.Random(5)
     clean = [w for words in WORDS.values() for w in words]
