@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,8 +24,16 @@ RULES = {
     "symbols": ("n_symbols", "word_chars"),
     "capitals": ("n_capitals", "word_chars"),
     "repeated_lines": ("n_dup_lines", "n_lines"),
-    "repeated_words": ("n_repeat_words", "n_words"),
 }
+#: Cutoffs from mild to strict, one for each rule.
+LADDER = (
+    {"symbols": 300, "capitals": 700, "repeated_lines": 900},
+    {"symbols": 200, "capitals": 600, "repeated_lines": 800},
+    {"symbols": 150, "capitals": 500, "repeated_lines": 700},
+    {"symbols": 100, "capitals": 400, "repeated_lines": 600},
+    {"symbols": 75, "capitals": 350, "repeated_lines": 550},
+    {"symbols": 50, "capitals": 300, "repeated_lines": 500},
+)
 
 
 @dataclass(frozen=True)
@@ -35,14 +42,14 @@ class RiskPolicy:
 
     With probability ``1 - error`` over the labelled documents, in every
     stratum at most the share ``max_false_rejection`` of good documents that
-    pass the base rule is rejected. ``levels`` are the strictness steps tried,
-    as the share of good documents beyond each rule's cutoff. ``strata`` are
-    languages with thresholds of their own; all others share one stratum.
+    pass the base rule is rejected. ``ladder`` holds the cutoffs tried, from
+    mild to strict. ``strata`` are languages with thresholds of their own; all
+    others share one stratum.
     """
 
     max_false_rejection: float = 0.01
     error: float = 0.05
-    levels: Sequence[float] = (0.0, 0.0002, 0.0005, 0.001, 0.002, 0.003)
+    ladder: Sequence[Mapping[str, int]] = LADDER
     strata: Sequence[str] = ("de", "en", "es", "fr")
 
 
@@ -50,7 +57,7 @@ class RiskPolicy:
 class Thresholds:
     """Cutoffs in thousandths by stratum and rule; a stratum without an entry rejects nothing."""
 
-    cutoffs: dict[str, dict[str, int]] = field(default_factory=dict)
+    cutoffs: dict[str, Mapping[str, int]] = field(default_factory=dict)
     policy: RiskPolicy = RiskPolicy()
 
 
@@ -117,85 +124,70 @@ def stratum(lang: str, policy: RiskPolicy) -> Column:
     return F.when(F.col(lang).isin(list(policy.strata)), F.col(lang)).otherwise("other")
 
 
-def binomial_upper_bound(failures: int, trials: int, error: float) -> float:
-    """Exact (Clopper-Pearson) upper bound of a rate after ``failures`` in ``trials``, wrong with probability ``error``."""
-    if failures >= trials:
-        return 1.0
-    logs = [math.lgamma(trials + 1) - math.lgamma(k + 1) - math.lgamma(trials - k + 1) for k in range(failures + 1)]
-    low, high = failures / trials, 1.0
-    for _ in range(60):
-        p = (low + high) / 2
-        at_most = math.fsum(math.exp(c + k * math.log(p) + (trials - k) * math.log1p(-p)) for k, c in enumerate(logs))
-        low, high = (p, high) if at_most > error else (low, p)
-    return high
+def chance_of_so_few(failures: int, trials: int, rate: float) -> float:
+    """Exact binomial probability of at most ``failures`` in ``trials`` at ``rate``.
+
+    It is at most e exactly if the Clopper-Pearson upper bound of the rate, wrong with probability e, is at most ``rate``.
+    """
+    ways = [math.lgamma(trials + 1) - math.lgamma(k + 1) - math.lgamma(trials - k + 1) for k in range(failures + 1)]
+    return min(1.0, math.fsum(math.exp(w + k * math.log(rate) + (trials - k) * math.log1p(-rate)) for k, w in enumerate(ways)))
+
+
+def pass_together(chances: Mapping[str, float], error: float) -> list[str]:
+    """The names that pass Holm's correction: the smallest chance has to be at most error / n, the next error / (n - 1), and so on."""
+    passed: list[str] = []
+    for name in sorted(chances, key=lambda s: (chances[s], s)):
+        if chances[name] > error / (len(chances) - len(passed)):
+            break
+        passed.append(name)
+    return passed
 
 
 def fit_thresholds(measured: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> Thresholds:
     """Cutoffs for the rules from ``measured`` (doc_id, lang, stats) and ``labels`` (doc_id, quality 0/1).
 
-    One half of the good documents, split by doc_id, sets a ladder of ever
-    stricter cutoffs; the other half tests them from the mildest on. The last
-    step before the first whose exact binomial bound exceeds the limit is
-    taken. Testing in a fixed order needs no correction over the steps; the
-    error is divided by the number of strata. Documents labelled both ways
-    count as not good. To the driver come at most strata x rules x 1001 counts.
+    The ladder of cutoffs is fixed in advance, so all good documents test it.
+    Each step is tested in all strata together, with Holm's correction, from the
+    mildest step on; steps in a fixed order need no correction of their own. A
+    stratum takes the last step that it passed. The first step that some stratum
+    fails is the last one tested, as the allowed error is then used up. Strata
+    with too few good documents to pass even without a rejection take no part.
+    Documents labelled both ways count as not good. Only counts by stratum and
+    step come to the driver.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     rows = measured.where(~base_failed("stats")).join(good, "doc_id")
-    fit_half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    values = F.array(*[F.struct(F.lit(r).alias("rule"), rule_value("stats", r).alias("value")) for r in RULES])
-    histogram = (
-        rows.where(fit_half)
-        .select(stratum("lang", policy).alias("stratum"), F.inline(values))
-        .groupBy("stratum", "rule", "value").count().collect()
-    )
-    counts: dict[tuple[str, str], dict[int, int]] = defaultdict(dict)
-    for r in histogram:
-        counts[r["stratum"], r["rule"]][r["value"]] = r["count"]
-    ladders = {k: _cutoff_ladder(v, policy.levels) for k, v in counts.items()}
-    strata = sorted({s for s, _ in ladders})
-    if not strata:
-        return Thresholds({}, policy)
-
-    def rejected(step: int) -> Column:
-        out = F.lit(False)
-        for (s, rule), ladder in ladders.items():
-            out = out | ((F.col("stratum") == s) & (rule_value("stats", rule) > ladder[step]))
-        return F.count_if(out).alias(f"rejected_{step}")
-
-    tested = (
-        rows.where(~fit_half).withColumn("stratum", stratum("lang", policy))
-        .groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *[rejected(i) for i in range(len(policy.levels))]).collect()
-    )
-    cutoffs = {}
-    for r in tested:
-        for i in range(len(policy.levels)):
-            error = policy.error / (len(policy.strata) + 1)
-            if binomial_upper_bound(r[f"rejected_{i}"], r["n"], error) > policy.max_false_rejection:
-                break
-            cutoffs[r["stratum"]] = {rule: ladder[i] for (s, rule), ladder in ladders.items() if s == r["stratum"]}
-    return Thresholds(cutoffs, policy)
-
-
-def _cutoff_ladder(counts: dict[int, int], levels: Sequence[float]) -> list[int]:
-    """For each level the smallest value that at most that share of the counted values exceeds."""
-    values = sorted(counts)
-    total, above, ladder = sum(counts.values()), 0, {}
-    for level in sorted(levels):
-        while len(values) > 1 and above + counts[values[-1]] <= level * total:
-            above += counts[values.pop()]
-        ladder[level] = values[-1]
-    return [ladder[level] for level in levels]
+    rejected = [F.count_if(breaks("stats", cutoffs)).alias(f"rejected_{i}") for i, cutoffs in enumerate(policy.ladder)]
+    tested = rows.groupBy(stratum("lang", policy).alias("stratum")).agg(F.count(F.lit(1)).alias("n"), *rejected).collect()
+    counts = {r["stratum"]: r for r in sorted(tested, key=lambda r: r["n"])}
+    while counts:
+        at_best = {s: chance_of_so_few(0, r["n"], policy.max_false_rejection) for s, r in counts.items()}
+        if len(pass_together(at_best, policy.error)) == len(counts):
+            break
+        del counts[next(iter(counts))]
+    chosen: dict[str, Mapping[str, int]] = {}
+    for i, cutoffs in enumerate(policy.ladder):
+        chances = {s: chance_of_so_few(r[f"rejected_{i}"], r["n"], policy.max_false_rejection) for s, r in counts.items()}
+        passed = pass_together(chances, policy.error)
+        chosen |= dict.fromkeys(passed, cutoffs)
+        if len(passed) < len(counts):
+            break
+    return Thresholds(chosen, policy)
+
+
+def breaks(stats: str, cutoffs: Mapping[str, int]) -> Column:
+    """Whether a document is beyond the cutoff of some rule."""
+    over = F.lit(False)
+    for rule, cutoff in cutoffs.items():
+        over = over | (rule_value(stats, rule) > cutoff)
+    return over
 
 
 def verdict(stats: str, lang: str, thresholds: Thresholds) -> Column:
     """Whether a document passes the base rule and the fitted rules of its stratum."""
     kept = ~base_failed(stats)
-    for name, rules in thresholds.cutoffs.items():
-        over = F.lit(False)
-        for rule, cutoff in rules.items():
-            over = over | (rule_value(stats, rule) > cutoff)
-        kept = kept & ~((stratum(lang, thresholds.policy) == name) & over)
+    for name, cutoffs in thresholds.cutoffs.items():
+        kept = kept & ~((stratum(lang, thresholds.policy) == name) & breaks(stats, cutoffs))
     return kept
 
 

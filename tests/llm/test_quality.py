@@ -25,12 +25,27 @@ def test_counts_match_their_definitions():
         )
 
 
-def test_binomial_bound_is_exact():
-    for failures, trials in ((0, 100), (3, 500), (40, 900)):
-        p = quality.binomial_upper_bound(failures, trials, 0.01)
+def test_binomial_chance_is_exact():
+    for failures, trials, p in ((0, 100, 0.03), (3, 500, 0.01), (40, 900, 0.05), (5, 5, 0.2)):
         at_most = sum(math.comb(trials, k) * p**k * (1 - p) ** (trials - k) for k in range(failures + 1))
-        assert abs(at_most - 0.01) < 1e-6
-    assert quality.binomial_upper_bound(5, 5, 0.01) == 1.0
+        assert abs(quality.chance_of_so_few(failures, trials, p) - at_most) < 1e-9
+
+
+def test_holm_correction():
+    assert quality.pass_together({"a": 0.04, "b": 0.001, "c": 0.02}, 0.05) == ["b", "c", "a"]
+    assert quality.pass_together({"a": 0.04, "b": 0.001, "c": 0.03}, 0.05) == ["b"]
+    assert quality.pass_together({}, 0.05) == []
+
+
+def test_each_language_gets_the_strictest_step_that_its_good_documents_allow(spark):
+    # Made-up counts: symbols per thousand characters of good documents; a tenth of the French ones have 120.
+    rows = [(i, lang, 120 if lang == "fr" and i % 10 == 0 else 10) for lang, start, n in (("en", 0, 900), ("fr", 1000, 600), ("de", 2000, 20)) for i in range(start, start + n)]
+    stats = "named_struct('n_words', 100L, 'word_chars', 1000L, 'n_symbols', symbols, 'n_dup_lines', 0L, 'n_repeat_words', 0L, 'n_lines', 9L, 'n_capitals', 20L)"
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, symbols long").selectExpr("doc_id", "lang", f"{stats} stats")
+    labels = measured.selectExpr("doc_id", "1 quality")
+    cutoffs = quality.fit_thresholds(measured, labels).cutoffs
+    # The step at 100 fails for French and is the last one; German has too few documents.
+    assert {k: v["symbols"] for k, v in cutoffs.items()} == {"en": 100, "fr": 150}
 
 
 def documents(spark, n):
