@@ -42,12 +42,18 @@ def test_documents_are_drawn_in_seeded_order(spark):
     out = mixing.draw_mix(table, {"source": F.col("source")}, policy)
     assert out.columns == [*table.columns, "epoch"]
     got = out.collect()
-    sizes = Counter(r[2] for r in rows for _ in (r[1] or "").split())
-    drawn = Counter(r.source for r in got for _ in (r.text or "").split())
-    assert drawn[None] == 6
+    sizes = Counter(r[2] for r in rows for _ in r[1] or "")
+    drawn = Counter(r.source for r in got for _ in r.text or "")
+    assert drawn[None] == 3 * len("one two")
     total = sum(sizes.values())
-    assert 0 <= (total - 6) // 2 - drawn["small"] <= 5 and 0 <= (total - 6) // 2 - drawn["big"] <= 10
+    half = (total - drawn[None]) // 2
+    assert 0 <= half - drawn["small"] <= 9 and 0 <= half - drawn["big"] <= 18
     times = Counter(r.doc_id for r in got if r.source == "small")
     assert set(times.values()) <= {2, 3} or set(times.values()) <= {1, 2}
     assert sorted(map(str, got)) == sorted(map(str, mixing.draw_mix(table.repartition(5), {"source": F.col("source")}, policy).collect()))
     assert mixing.draw_mix(table.limit(0), {"source": F.col("source")}, policy).count() == 0
+
+
+def test_texts_without_spaces_have_their_full_cost(spark):
+    table = spark.createDataFrame([("文" * 1000,), ("w " * 1500,), (None,)], "text string")
+    assert [r[0] for r in table.select(mixing.text_bytes()).collect()] == [3000, 3000, 0]
