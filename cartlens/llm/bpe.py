@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 16_384
 OVERLAP = 1_024
+CHUNKS_AT_ONCE = 64
 
 
 def read_ranks(name: str, folder: str | None = None) -> bytes:
@@ -64,41 +65,55 @@ def boundaries(text: str, start: int, last: bool) -> list[int]:
     return [start + m.end() for m in regex.finditer(PATTERN, text) if last or m.end() + 1 < len(text)]
 
 
-def long_text_pieces(documents: DataFrame, chunk: int, overlap: int) -> DataFrame:
-    """(row, doc_id, chunk_no, piece, whole) for texts longer than ``chunk``: what each chunk has to encode.
-
-    Chunks overlap by ``overlap`` characters and are split into pre-tokens from
-    wherever they begin. A split depends only on what follows it, so from the
-    first boundary that a chunk shares with its predecessor on both agree, and
-    there the predecessor ends and the chunk begins. Where no boundary is shared
-    (one pre-token longer than the overlap), ``whole`` is false from that chunk
-    and its predecessor on, and their text must be joined before encoding.
-    """
+def text_chunks(documents: DataFrame, chunk: int, overlap: int) -> DataFrame:
+    """(row, doc_id, chunk_no, last, part): every text cut into chunks that overlap, each chunk dealt to a task of its own."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row, doc_id, text in batch.itertuples(index=False):
-                out = []
-                for n, start in enumerate(range(0, len(text), chunk)):
-                    part = text[start : start + chunk + overlap]
-                    ends = [start, *boundaries(part, start, start + len(part) == len(text))]
-                    out.append((row, doc_id, n, part, [e for e in ends if e < start + overlap], [e for e in ends if e >= start + chunk]))
-                frame = pd.DataFrame(out, columns=["row", "doc_id", "chunk_no", "part", "head", "tail"])
-                yield frame.astype({"doc_id": "Int64"})
-
-    chunks = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
-        cut, "row long, doc_id long, chunk_no long, part string, head array<long>, tail array<long>"
-    )
+                for first in range(0, len(text), CHUNKS_AT_ONCE * chunk):
+                    starts = range(first, min(len(text), first + CHUNKS_AT_ONCE * chunk), chunk)
+                    out = [(row, doc_id, s // chunk, s + chunk + overlap >= len(text), text[s : s + chunk + overlap]) for s in starts]
+                    yield pd.DataFrame(out, columns=["row", "doc_id", "chunk_no", "last", "part"]).astype({"doc_id": "Int64"})
+
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    chunks = rows.mapInPandas(cut, "row long, doc_id long, chunk_no long, last boolean, part string")
+    # The filter is the one that a join on these columns adds. With it, all uses share one shuffle of the chunks.
+    return chunks.where("row is not null and chunk_no is not null").repartition("row", "chunk_no")
+
+
+def chunk_limits(chunks: DataFrame, chunk: int, overlap: int) -> DataFrame:
+    """(row, chunk_no, whole, from, to): which characters of each chunk it has to encode.
+
+    Chunks are split into pre-tokens from wherever they begin, each on its own.
+    A split depends only on what follows it, so from the first boundary that a
+    chunk shares with its predecessor on both agree, and there the predecessor
+    ends and the chunk begins. Only boundaries are brought together for this.
+    Where none is shared (one pre-token longer than the overlap), ``whole`` is
+    false from that chunk and its predecessor on, and their text must be joined
+    before encoding.
+    """
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            starts = b["chunk_no"] * chunk
+            ends = [[s, *boundaries(p, s, last)] for s, p, last in zip(starts, b["part"], b["last"])]
+            yield b[["row", "chunk_no"]].assign(
+                head=[[e for e in x if e < s + overlap] for s, x in zip(starts, ends)],
+                tail=[[e for e in x if e >= s + chunk] for s, x in zip(starts, ends)],
+            )
+
+    found = chunks.mapInPandas(split, "row long, chunk_no long, head array<long>, tail array<long>")
     order = Window.partitionBy("row").orderBy("chunk_no")
     shared = F.array_min(F.array_intersect("head", F.lag("tail").over(order)))
     begin = F.col("chunk_no") * chunk
-    starts = chunks.withColumn("start", F.when(F.col("chunk_no") == 0, F.lit(0)).otherwise(shared))
+    starts = found.select("row", "chunk_no", F.when(F.col("chunk_no") == 0, F.lit(0)).otherwise(shared).alias("start"))
     lost = F.min(F.when(F.col("start").isNull(), F.col("chunk_no"))).over(Window.partitionBy("row"))
     lost = F.coalesce(lost, F.lit(1 << 62))
     return (
         starts.withColumn("next", F.lead("start").over(order)).withColumn("lost", lost)
         .select(
-            "row", "doc_id", "chunk_no", (F.col("chunk_no") < F.col("lost") - 1).alias("whole"), "part",
+            "row", "chunk_no", (F.col("chunk_no") < F.col("lost") - 1).alias("whole"),
             F.when(F.col("chunk_no") < F.col("lost"), F.col("start") - begin).otherwise(0).alias("from"),
             # Without a usable next start the chunk's own characters are taken, and the last chunk has no others.
             F.when(F.col("chunk_no") < F.col("lost") - 1, F.col("next") - begin).otherwise(
@@ -113,7 +128,8 @@ def encode_documents(documents: DataFrame, ranks: bytes, chunk: int = CHUNK, ove
 
     Null and empty texts have no tokens; control strings are ordinary text.
     Repeated rows and repeated doc_ids give one row each. Texts up to
-    ``chunk`` characters are one piece; longer ones are spread over tasks.
+    ``chunk`` characters are one piece; the chunks of longer ones are dealt over
+    tasks, both to be split into pre-tokens and to be encoded.
     """
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
 
@@ -136,7 +152,10 @@ def encode_documents(documents: DataFrame, ranks: bytes, chunk: int = CHUNK, ove
         return pieces[["doc_id"]].head(1).assign(token_ids=[ids])
 
     short = documents.where(~is_long).select("doc_id", encode("text").alias("token_ids"))
-    pieces = long_text_pieces(documents.where(is_long), chunk, overlap).mapInPandas(
+    chunks = text_chunks(documents.where(is_long), chunk, overlap)
+    # A hash join of the few limits leaves the chunks where they were dealt to.
+    limits = chunk_limits(chunks, chunk, overlap).hint("shuffle_hash")
+    pieces = chunks.join(limits, ["row", "chunk_no"]).mapInPandas(
         encode_pieces, "row long, doc_id long, chunk_no long, ids binary, rest string"
     )
     joined = pieces.groupBy("row").applyInPandas(join_pieces, "doc_id long, token_ids binary")

@@ -26,3 +26,13 @@ def test_chunks_give_the_same_tokens(spark):
         assert ids == bpe.encode_tokens(RANKS, text) and r.n_tokens == len(ids)
         assert bytes(r.decoded).decode() == text
     assert bpe.encode_documents(table.limit(0), RANKS).count() == 0
+
+
+def test_chunks_of_a_text_are_dealt_over_tasks(spark):
+    table = spark.createDataFrame([(1, "some words " * 400)], "doc_id long, text string")
+    encoded = bpe.encode_documents(table, RANKS, chunk=64, overlap=24)
+    assert encoded.collect()[0].n_tokens == len(bpe.encode_tokens(RANKS, "some words " * 400))
+    plan = encoded._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # Both the split and the encoding read the chunks from one shuffle by text and chunk.
+    assert "BroadcastHashJoin" not in plan and "ShuffledHashJoin" in plan
+    assert plan.count("REPARTITION_BY_COL") == 2 and "ReusedExchange" in plan
