@@ -7,13 +7,15 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.bpe import decode_tokens, encode_tokens, vocabulary_size
+from cartlens.operators.skew import hot_keys, salted_join
 from cartlens.sources.workspace import checkpoint_root
 
 #: A turn is written as START role SPLIT text END; each mark is one token above the vocabulary.
@@ -21,10 +23,10 @@ START, SPLIT, END = "<s>", "[INST]", "</s>"
 MARKS = (START, SPLIT, END)
 _MARK = r"(/?s>|/?INST\])"
 CONVERSATIONS_PER_PACK = 256
-PACK_SCHEMA = """pack long, token_ids array<int>, position_ids array<int>,
+PACK_SCHEMA = """pack long, level int, token_ids array<int>, position_ids array<int>,
     segments array<struct<start int, stop int, text_start int, text_stop int, trained boolean, attends array<struct<start int, stop int>>>>,
     conversations array<struct<conv_id long, segment int, after struct<pack long, segment int>>>,
-    after array<struct<start int, stop int, pack long, segment int>>, ends array<int>"""
+    after array<struct<start int, stop int, pack long, segment int>>"""
 
 
 def escape(text: str) -> str:
@@ -109,14 +111,17 @@ def format_conversations(messages: DataFrame, ranks: bytes, trained_role: str =
     text; null roles and texts are empty; rows without a conv_id are one
     conversation. Every distinct beginning is written once in all packs.
 
-    Beginnings that more than CONVERSATIONS_PER_PACK conversations share stand
-    in packs of their own, with negative numbers, one for each first turn;
-    ``ends`` are the segments there after which other packs go on. These name
-    the segment that a conversation continues, and in ``after`` the one that
-    each range of their tokens continues: tokens there also see that segment
-    and what it attends, and their positions count on from it. A conversation
-    that is no longer than its common beginning has no segment of its own.
-    Segment -1 stands for none.
+    The tree of all conversations is cut where few of them go on. A beginning
+    that more than CONVERSATIONS_PER_PACK of them share has level 1, one that
+    more than its square share has level 2, and so on. Packs of level 0 hold
+    the conversations; those of a higher level hold common beginnings in their
+    place, without a conv_id. What goes on in a pack of a lower level names
+    the segment that it continues, and so does, in ``after``, each range of
+    its tokens: tokens there also see that segment and all that it sees, and
+    their positions count on from it. Between two cuts, few beginnings follow
+    the same turn, so no pack grows with the table. A conversation that is no
+    longer than its common beginning has no segment of its own. Segment -1
+    stands for none.
     """
     checkpoint_root(messages.sparkSession)
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -130,53 +135,52 @@ def format_conversations(messages: DataFrame, ranks: bytes, trained_role: str =
             for t in turns:
                 for part in (t["role"].encode(), t["text"].encode()):
                     digest.update(len(part).to_bytes(8, "big") + part)
-                keys.append(digest.hexdigest())
+                keys.append(digest.hexdigest()[:32])
             out.append(keys)
         return pd.Series(out, dtype=object)
 
     whole = whole.withColumn("keys", beginnings("turns")).checkpoint()
-    packs = math.ceil(whole.count() / CONVERSATIONS_PER_PACK) or 1
     keyed = whole.select("conv_id", F.posexplode("keys").alias("at", "key"))
-    common = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CONVERSATIONS_PER_PACK).select("key")
-    depths = keyed.join(common, "key").groupBy(F.col("conv_id").alias("id")).agg((F.max("at") + 1).alias("depth"))
-    # Without a common beginning the first turn's own key finds no match below.
-    split = (
-        whole.join(depths, F.col("conv_id").eqNullSafe(F.col("id")), "left").withColumn("depth", F.coalesce("depth", F.lit(0)))
-        .withColumn("key", F.col("keys")[F.greatest("depth", F.lit(1)) - 1])
+    level = F.greatest(F.ceil(F.log("n") / math.log(CONVERSATIONS_PER_PACK)) - 1, F.lit(1)).cast("int")
+    common = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CONVERSATIONS_PER_PACK)
+    common = common.withColumn("level", level).checkpoint()
+    hot = hot_keys(common, ["key"], "n")
+
+    # A conversation's cuts are the last turns of each level on its way down.
+    cut = F.expr("filter(path, (x, i) -> i = size(path) - 1 or path[i + 1].level < x.level)")
+    cuts = (
+        salted_join(keyed, common.drop("n"), ["key"], "inner", hot, ["conv_id"])
+        .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("at", "level", "key"))).alias("path"))
+        .select(F.col("conv_id").alias("id"), cut.alias("cuts")).checkpoint()
     )
-
-    def write_common(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("key")
-        turns, last = prefix_tree([[(t["role"], t["text"]) for t in c] for c in group["turns"]])
-        ids, positions, segments, of_turn = write_tree(turns, ranks, trained_role)
-        ends = [of_turn[t] for t in last]
-        return pd.DataFrame({
-            "pack": group["pack"].head(1).to_numpy(), "token_ids": [ids], "position_ids": [positions], "segments": [segments],
-            "conversations": [[]], "after": [[]], "ends": [ends], "keys": [group["key"].tolist()],
-            "offsets": [[positions[segments[e]["stop"] - 1] + 1 for e in ends]],
-        })
-
-    number = F.xxhash64(F.col("keys")[0]).bitwiseOR(F.lit(-(2**63)))
-    beginning = F.struct(number.alias("pack"), F.slice("turns", F.lit(1), F.col("depth")).alias("turns"))
+    same = F.col("conv_id").eqNullSafe(F.col("id"))
+    # Every conversation with a common beginning has the same cuts before it, so any of them can give its turns.
     shared = (
-        split.where("depth > 0").groupBy("key").agg(F.first(beginning).alias("first")).select("key", "first.*")
-        .groupBy("pack").applyInPandas(write_common, PACK_SCHEMA + ", keys array<string>, offsets array<int>").checkpoint()
-    )
-    ends = shared.select(F.col("pack").alias("after_pack"), F.explode(F.arrays_zip("keys", "ends", "offsets")).alias("end")).select(
-        "after_pack", F.col("end.keys").alias("key"), F.col("end.ends").alias("after_segment"), F.col("end.offsets").alias("offset")
-    )
-    following = F.when(F.size("keys") > F.col("depth"), F.get("keys", F.col("depth"))).otherwise(F.col("conv_id").cast("string"))
-    placed = split.join(ends, "key", "left").select(
-        F.pmod(F.xxhash64(following), F.lit(packs)).alias("pack"), "conv_id",
-        F.slice("turns", F.col("depth") + 1, F.size("turns")).alias("turns"),
-        F.coalesce("after_pack", F.lit(0)).alias("after_pack"), F.coalesce("after_segment", F.lit(-1)).alias("after_segment"),
-        F.coalesce("offset", F.lit(0)).alias("offset"),
+        cuts.select("id", F.explode(F.expr("transform(cuts, (x, i) -> struct(x as own, get(cuts, i - 1) as before))")).alias("c"))
+        .groupBy("c").agg(F.min(F.struct("id")).alias("holder")).select("c.*", "holder.id")
     )
 
+    def part(before: str, level: Column, name: Column, conv_id: Column, stop: Column) -> list[Column]:
+        start = F.coalesce(F.col(f"{before}.at") + 1, F.lit(0))
+        following = F.coalesce(F.get("keys", start), F.col("conv_id").cast("string"), F.lit(""))
+        return [
+            level.alias("level"), name.alias("name"), conv_id.alias("conv_id"), F.col(f"{before}.key").alias("key"),
+            following.alias("following"), F.slice("turns", start + 1, stop - start).alias("turns"),
+        ]
+
+    no_id = F.lit(None).cast("long")
+    parts = {0: whole.join(cuts, same, "left").withColumn("before", F.get("cuts", F.size("cuts") - 1)).select(
+        part("before", F.lit(0), F.lit(""), F.col("conv_id"), F.size("turns"))
+    )}
+    sizes = {0: whole.count()} | {r["level"]: r["count"] for r in shared.groupBy("own.level").count().collect()}
+    if len(sizes) > 1:
+        held = whole.join(shared, same).select(part("before", F.col("own.level"), F.col("own.key"), no_id, F.col("own.at") + 1)).checkpoint()
+        parts |= {n: held.where(F.col("level") == n) for n in sizes if n}
+
     def write(group: pd.DataFrame) -> pd.DataFrame:
-        ids, positions, segments, members, after = [], [], [], [], []
-        for (pack, segment, offset), part in group.sort_values("conv_id").groupby(["after_pack", "after_segment", "offset"]):
-            turns, last = prefix_tree([[(t["role"], t["text"]) for t in c] for c in part["turns"]])
+        ids, positions, segments, members, after, names, offsets = [], [], [], [], [], [], []
+        for (pack, segment, offset), rows in group.sort_values(["name", "conv_id"]).groupby(["after_pack", "after_segment", "offset"]):
+            turns, last = prefix_tree([[(t["role"], t["text"]) for t in c] for c in rows["turns"]])
             new_ids, new_positions, new_segments, of_turn = write_tree(turns, ranks, trained_role)
             start, first = len(ids), len(segments)
             for s in new_segments:
@@ -188,16 +192,36 @@ def format_conversations(messages: DataFrame, ranks: bytes, trained_role: str =
             before = {"pack": int(pack), "segment": int(segment)}
             if segment >= 0 and new_ids:
                 after.append({"start": start, "stop": len(ids), **before})
-            members += [
-                {"conv_id": None if pd.isna(c) else int(c), "segment": first + of_turn[t] if t else -1, "after": before}
-                for c, t in zip(part["conv_id"], last)
-            ]
+            for conv_id, name, t in zip(rows["conv_id"], rows["name"], last):
+                own = first + of_turn[t] if t else -1
+                members.append({"conv_id": None if pd.isna(conv_id) else int(conv_id), "segment": own, "after": before})
+                names.append(name)
+                offsets.append(positions[segments[own]["stop"] - 1] + 1 if t else int(offset))
         return pd.DataFrame({
-            "pack": group["pack"].head(1).to_numpy(), "token_ids": [ids], "position_ids": [positions],
-            "segments": [segments], "conversations": [members], "after": [after], "ends": [[]],
+            "pack": group["pack"].head(1).to_numpy(), "level": group["level"].head(1).to_numpy(), "token_ids": [ids], "position_ids": [positions],
+            "segments": [segments], "conversations": [members], "after": [after], "names": [names], "offsets": [offsets],
         })
 
-    return placed.groupBy("pack").applyInPandas(write, PACK_SCHEMA).unionByName(shared.drop("keys", "offsets"))
+    ends = messages.sparkSession.createDataFrame([], "key string, after_pack long, after_segment int, offset int")
+    written, first_pack = [], 0
+    for level in sorted(sizes, reverse=True):
+        packs = math.ceil(sizes[level] / CONVERSATIONS_PER_PACK) or 1
+        placed = salted_join(parts[level], ends, ["key"], "left", hot, ["following"]).select(
+            (F.pmod(F.xxhash64("following"), F.lit(packs)) + first_pack).alias("pack"), "level", "name", "conv_id", "turns",
+            F.coalesce("after_pack", F.lit(0)).alias("after_pack"), F.coalesce("after_segment", F.lit(-1)).alias("after_segment"),
+            F.coalesce("offset", F.lit(0)).alias("offset"),
+        )
+        done = placed.groupBy("pack").applyInPandas(write, PACK_SCHEMA + ", names array<string>, offsets array<int>")
+        if level:
+            done = done.checkpoint()
+            end = done.select("pack", F.explode(F.arrays_zip("names", "conversations", "offsets")).alias("end"))
+            ends = ends.unionByName(end.select(
+                F.col("end.names").alias("key"), F.col("pack").alias("after_pack"),
+                F.col("end.conversations.segment").alias("after_segment"), F.col("end.offsets").alias("offset"),
+            ))
+        written.append(done.drop("names", "offsets"))
+        first_pack += packs
+    return reduce(DataFrame.unionByName, written)
 
 
 def read_conversations(packs: DataFrame, ranks: bytes) -> DataFrame:
@@ -237,25 +261,28 @@ def read_conversations(packs: DataFrame, ranks: bytes) -> DataFrame:
                             at = segment["stop"]
                     turns = [p.removeprefix(START).removesuffix(END).split(SPLIT) for p in path]
                     turns = [{"role": unescape(role), "text": unescape(body)} for role, body in turns]
-                    after = member["after"]
-                    # Without a common beginning the pack's own number spreads the rows over the join below.
-                    rows.append((after["pack"] if after["segment"] >= 0 else pack, after["segment"], member["conv_id"], "".join(path), turns, "".join(trained)))
-                columns = ["pack", "segment", "conv_id", "formatted", "turns", "trained"]
-                yield pd.DataFrame(rows, columns=columns).astype({"pack": "int64", "segment": "int32", "conv_id": "Int64"})
-
-    schema = "pack long, segment int, conv_id long, formatted string, turns array<struct<role string, text string>>, trained string"
-    packs = packs.select("pack", "token_ids", "segments", "conversations", "ends").checkpoint()
-    own = packs.where("pack >= 0").drop("ends").mapInPandas(read, schema)
-    # The common beginnings are read like conversations that have the number of their last segment.
-    end = "struct(cast(e as long) as conv_id, e as segment, named_struct('pack', pack, 'segment', -1) as after)"
-    common = packs.where("pack < 0").withColumn("conversations", F.expr(f"transform(ends, e -> {end})")).drop("ends").mapInPandas(read, schema)
-    common = common.select(
-        "pack", F.col("conv_id").cast("int").alias("segment"),
-        F.col("formatted").alias("formatted_before"), F.col("turns").alias("turns_before"), F.col("trained").alias("trained_before"),
-    )
-    return own.join(common, ["pack", "segment"], "left").select(
-        "conv_id",
-        F.concat(F.coalesce("formatted_before", F.lit("")), "formatted").alias("formatted"),
-        F.when(F.col("turns_before").isNull(), F.col("turns")).otherwise(F.concat("turns_before", "turns")).alias("turns"),
-        F.concat(F.coalesce("trained_before", F.lit("")), "trained").alias("trained"),
-    )
+                    after = member["after"] if member["after"]["segment"] >= 0 else {"pack": None, "segment": None}
+                    rows.append((pack, member["segment"], after["pack"], after["segment"], member["conv_id"], "".join(path), turns, "".join(trained)))
+                columns = ["pack", "segment", "after_pack", "after_segment", "conv_id", "formatted", "turns", "trained"]
+                yield pd.DataFrame(rows, columns=columns).astype({"after_pack": "Int64", "after_segment": "Int32", "conv_id": "Int64"})
+
+    schema = """pack long, segment int, after_pack long, after_segment int, conv_id long,
+        formatted string, turns array<struct<role string, text string>>, trained string"""
+    packs = packs.select("pack", "level", "token_ids", "segments", "conversations").checkpoint()
+    levels = sorted({0} | {r["level"] for r in packs.select("level").distinct().collect()}, reverse=True)
+    key, texts = ["after_pack", "after_segment"], ["formatted", "turns", "trained"]
+    followed = packs.select(F.explode("conversations.after").alias("after")).where("after.segment >= 0")
+    followed = followed.groupBy(F.col("after.pack").alias(key[0]), F.col("after.segment").alias(key[1])).agg(F.count(F.lit(1)).alias("n"))
+    hot = hot_keys(followed.checkpoint(), key, "n") if len(levels) > 1 else None
+    before = None
+    for level in levels:
+        rows = packs.where(F.col("level") == level).drop("level").mapInPandas(read, schema)
+        if before is not None:
+            joined = salted_join(rows, before, key, "left", hot, ["conv_id", "pack", "segment"])
+            rows = joined.select("pack", "segment", "conv_id", *(
+                F.when(F.col(f"{c}_before").isNull(), F.col(c)).otherwise(F.concat(f"{c}_before", c)).alias(c) for c in texts
+            ))
+        if level:
+            ends = rows.select(F.col("pack").alias(key[0]), F.col("segment").alias(key[1]), *(F.col(c).alias(f"{c}_before") for c in texts)).checkpoint()
+            before = ends if before is None else before.unionByName(ends)
+    return rows.select("conv_id", *texts)

@@ -33,7 +33,8 @@ def test_round_trip_and_shared_turns(spark, monkeypatch):
     for c, turns in expected.items():
         assert [(t.role, t.text) for t in got[c].turns] == turns
         assert got[c].trained == "".join(text for role, text in turns if role == "assistant")
-    assert chat.format_conversations(table.limit(0), RANKS).count() == 0
+    none = chat.format_conversations(table.limit(0), RANKS)
+    assert none.count() == 0 and chat.read_conversations(none, RANKS).count() == 0
 
 
 def test_tree_is_written_once_depth_first():
@@ -66,3 +67,22 @@ def test_common_beginnings_are_written_once_in_all_packs(spark, monkeypatch):
             assert p.position_ids[x.start] == before.position_ids[before.segments[x.segment].stop - 1] + 1
     got = {r.conv_id: r for r in chat.read_conversations(spark.createDataFrame(packs, chat.PACK_SCHEMA), RANKS).collect()}
     assert {c: [(t.role, t.text) for t in r.turns] for c, r in got.items()} == expected
+
+
+def test_one_first_turn_for_all_gives_packs_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(chat, "CONVERSATIONS_PER_PACK", 4)
+    rows, expected = [], {}
+    for c in range(400):
+        # One made-up system prompt starts every conversation; topics, greetings and questions branch below it.
+        turns = [("system", "Be kind."), ("user", f"topic {c % 40}"), ("assistant", f"About {c % 40}"), ("user", f"question {c % 80}"), ("assistant", f"{c}")]
+        expected[c] = turns[: 1 + c % 5] if c >= 380 else turns
+        rows += [(c, t, *turn) for t, turn in enumerate(expected[c])]
+    packs = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), RANKS).collect()
+    distinct = {tuple(turns[: n + 1]) for turns in expected.values() for n in range(len(turns))}
+    assert sum(len(p.segments) for p in packs) == len(distinct)
+    assert len({p.pack for p in packs}) == len(packs) and max(p.level for p in packs) > 1
+    common = [p for p in packs if p.level]
+    assert len(common) > 8 and max(len(p.conversations) for p in common) < 20
+    got = chat.read_conversations(spark.createDataFrame(packs, chat.PACK_SCHEMA), RANKS).collect()
+    assert len(got) == 400
+    assert {r.conv_id: [(t.role, t.text) for t in r.turns] for r in got} == expected
