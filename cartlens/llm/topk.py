@@ -14,14 +14,14 @@ from cartlens.sources.workspace import checkpoint_root
 
 VECTORS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 1024
-#: Share of each list that is read before each look at the bounds; the last look has read everything.
-DEPTHS = (0.5, 1.0)
+#: The first queries of a block look at the bounds after each of so many equal parts of the lists, and show when to look for the others.
+PROBES, PARTS = 16, 32
 
 
 def no_random_access_top_k(
-    queries: np.ndarray, own_rows: np.ndarray, vectors: np.ndarray, k: int, depths: Sequence[float] = DEPTHS
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query row, vector row, score) of each query's ``k`` best vectors, ties to the smaller vector row.
+    queries: np.ndarray, own_rows: np.ndarray, vectors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(query row, vector row, score) of each query's ``k`` best vectors, ties to the smaller vector row, and the share of the lists that each query read.
 
     Each dimension has its values sorted from the top, for positive query
     weights, and from the bottom, for negative ones. These lists are only read
@@ -30,6 +30,10 @@ def no_random_access_top_k(
     finished once few vectors have an upper bound that reaches its k-th best
     lower bound; only their scores are then resolved. ``own_rows`` is the row
     of each query among ``vectors``, or -1; it is no candidate.
+
+    Every look at the bounds costs as much as a product with all vectors. So
+    only PROBES queries look often; the others look where half of these, and
+    where all of them, were finished, and at the end of the lists.
     """
     n, k = len(vectors), min(k, len(vectors))
     weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float64)
@@ -37,33 +41,39 @@ def no_random_access_top_k(
     order = np.hstack([down, down[::-1]])
     values = np.take_along_axis(np.hstack([vectors, vectors]).astype(np.float64), order, axis=0)
     lists = np.arange(values.shape[1])
-    known, unread = np.repeat(values[-1:], n, axis=0), np.ones(values.shape, bool)
-    waiting, read, found = np.arange(len(queries)), 0, []
-    for share in depths:
-        depth = n if share >= 1 else max(1, int(n * share))
-        known[order[read:depth], lists] = values[read:depth]
-        unread[order[read:depth], lists] = False
-        read = depth
-        lower = weights[waiting] @ known.T
-        upper = lower if depth == n else weights[waiting] @ np.where(unread, values[depth - 1], known).T
-        has_own = np.flatnonzero(own_rows[waiting] >= 0)
-        for bound in (lower, upper):
-            bound[has_own, own_rows[waiting][has_own]] = -np.inf
-        limit = np.partition(lower, n - k, axis=1)[:, n - k]
-        candidates = upper >= limit[:, None]
-        done = (candidates.sum(1) <= 8 * k) | (depth == n)
-        for i in np.flatnonzero(done):
-            rows = np.flatnonzero(candidates[i])
-            scores = vectors[rows] @ queries[waiting[i]]
-            best = np.lexsort((rows, -scores))
-            best = best[rows[best] != own_rows[waiting[i]]][:k]
-            found.append((np.full(len(best), waiting[i]), rows[best], scores[best]))
-        waiting = waiting[~done]
-        if not len(waiting):
-            break
-    if not found:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int)
-    return tuple(np.concatenate(x) for x in zip(*found))
+    depth_read = np.zeros(len(queries), int)
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, vectors.dtype))]
+
+    def read_lists(waiting: np.ndarray, looks: Sequence[int]) -> None:
+        known, unread, read = np.repeat(values[-1:], n, axis=0), np.ones(values.shape, bool), 0
+        for depth in looks:
+            if not len(waiting):
+                return
+            known[order[read:depth], lists] = values[read:depth]
+            unread[order[read:depth], lists] = False
+            read = depth
+            lower = weights[waiting] @ known.T
+            upper = lower if depth == n else weights[waiting] @ np.where(unread, values[depth - 1], known).T
+            has_own = np.flatnonzero(own_rows[waiting] >= 0)
+            for bound in (lower, upper):
+                bound[has_own, own_rows[waiting][has_own]] = -np.inf
+            limit = np.partition(lower, n - k, axis=1)[:, n - k]
+            candidates = upper >= limit[:, None]
+            done = (candidates.sum(1) <= 8 * k) | (depth == n)
+            for i in np.flatnonzero(done):
+                rows = np.flatnonzero(candidates[i])
+                scores = vectors[rows] @ queries[waiting[i]]
+                best = np.lexsort((rows, -scores))
+                best = best[rows[best] != own_rows[waiting[i]]][:k]
+                found.append((np.full(len(best), waiting[i]), rows[best], scores[best]))
+            depth_read[waiting[done]] = depth
+            waiting = waiting[~done]
+
+    probes, others = np.split(np.arange(len(queries)), [PROBES])
+    read_lists(probes, sorted({-(-n * part // PARTS) for part in range(1, PARTS + 1)}))
+    if len(others):
+        read_lists(others, sorted({int(np.sort(depth_read[probes])[len(probes) // 2]), int(depth_read[probes].max()), n}))
+    return *(np.concatenate(x) for x in zip(*found)), depth_read / n
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -110,7 +120,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         ids, query_ids = block["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
         at = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
         own = np.where(ids[at] == query_ids, at, -1)
-        q, v, score = no_random_access_top_k(np.stack(asked["vector"]), own, np.stack(block["vector"]), k)
+        q, v, score, _ = no_random_access_top_k(np.stack(asked["vector"]), own, np.stack(block["vector"]), k)
         return pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[v], "score": score})
 
     key = ["size", "q", "v"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cartlens.llm import topk
@@ -31,3 +32,15 @@ def test_matches_a_full_sort(spark, monkeypatch):
 def test_few_vectors_give_all(spark):
     table = spark.createDataFrame([(i, [i / 10, 0.5]) for i in range(3)], "vec_id long, embedding array<double>")
     assert topk.top_k(topk.integer_vectors(table), F.lit(True), k=20).count() == 6
+
+
+def test_search_ends_before_the_lists_do():
+    draw = np.random.default_rng(5)
+    vectors = draw.integers(-64, 64, (3000, 6))
+    own = np.arange(0, 3000, 50)
+    query, row, score, share = topk.no_random_access_top_k(vectors[own], own, vectors, 5)
+    assert (share < 1).all() and np.median(share) < 0.7
+    for i, o in enumerate(own):
+        scores = vectors @ vectors[o]
+        best = [r for r in np.lexsort((np.arange(3000), -scores)) if r != o][:5]
+        assert row[query == i].tolist() == best and score[query == i].tolist() == scores[best].tolist()
