@@ -12,6 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.sources.workspace import checkpoint_root
+
 _GNU_HEADER = (
     "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} License as published by "
     "the Free Software Foundation; either version {1} of the License, or (at your option) any later version. This program is "
@@ -132,8 +134,9 @@ def _best_scores(units: DataFrame, templates: Sequence[tuple[str, str]], thresho
     spark = units.sparkSession
     terms = spark.createDataFrame([(*r, idf[r[2]]) for r in weights], "template int, license string, term string, weight double, idf double")
     known = spark.createDataFrame(list(idf.items()), "term string, idf double")
+    # The filter is the one that the join with the templates adds. With it, both uses share one count of the terms.
     counted = (
-        units.select("file", "unit", F.explode("terms").alias("term"))
+        units.select("file", "unit", F.explode("terms").alias("term")).where("term is not null")
         .groupBy("file", "unit", "term").agg(F.count(F.lit(1)).alias("n"))
     )
     # Both lists are as long as the templates, so they can be broadcast.
@@ -199,7 +202,8 @@ def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     keyed = files.select("doc_id", "path", "text", F.xxhash64("path", "text").alias("file"))
-    stated = stated_licenses(keyed.select("file", "text"), templates, threshold)
+    checkpoint_root(files.sparkSession)
+    stated = stated_licenses(keyed.select("file", "text"), templates, threshold).checkpoint()
     rows = keyed.select("doc_id", "path", "file", folder.alias("folder")).join(stated, "file", "left")
     licensed = (
         rows.where(F.col("license").isNotNull() & name.rlike(LICENSE_FILE))
@@ -208,7 +212,7 @@ def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     nearest = (
-        rows.select("folder").distinct().where("folder is not null").withColumn("license_dir", F.explode(F.array_distinct(above)))
+        keyed.select(folder.alias("folder")).distinct().where("folder is not null").withColumn("license_dir", F.explode(F.array_distinct(above)))
         .join(licensed, "license_dir")
         .groupBy("folder").agg(F.max_by(F.struct("license_dir", "inherited"), F.length("license_dir")).alias("nearest"))
     )
