@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens.llm import jaccard
 
@@ -61,3 +62,12 @@ def test_similar_sets_share_early_grams_under_every_order():
         if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
             for order in range(jaccard.ORDERS):
                 assert len(np.intersect1d(*(jaccard.first_grams(x, order, common, 80) for x in (a, b))))
+
+
+def test_wanted_rows_are_found_without_a_shuffle(spark):
+    rows = spark.range(40_000).select("id", F.xxhash64("id").alias("place")).repartition(4)
+    found = rows.where(jaccard.marked(rows.where("id % 8 = 0").select("place"))("place"))
+    assert found.where("id % 8 = 0").count() == 5_000 and found.count() < 8_000
+    assert not rows.where(jaccard.marked(rows.where("id < 0").select("place"))("place")).count()
+    few = spark.createDataFrame([(i, "made up text of seven words " + str(i // 2)) for i in range(40)], "doc_id long, text string")
+    assert {r.component_id for r in jaccard.near_duplicates(few).collect()} == set(range(0, 40, 2))
