@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import carts, daily, reports
 from cartlens.plans import insights, io
-from cartlens.schemas import ACTIVITY_COLUMNS, CUSTOMER_FIELDS
+from cartlens.schemas import ACTIVITY_COLUMNS, CUSTOMER_FIELDS, EVENT_FIELDS
 from cartlens.sources import published, raw_files
 from cartlens.sources.tables import activity, activity_landing, customer_landing, customers
 from tests.compare import normalise
@@ -245,3 +245,23 @@ def test_taking_customer_files_twice_adds_nothing(spark, odd_dir):
     first = _rows(io.ingest_customers(spark, files, *paths))
     assert _rows(io.ingest_customers(spark, files, *paths)) == first
     assert spark.read.parquet(paths[0]).count() == len(first)
+
+
+def test_exported_events_take_little_room(spark, small_dir):
+    events = activity(spark, small_dir)
+    raw = os.path.join(tempfile.mkdtemp(prefix="raw-"), "raw")
+    raw_files.write_event_files(events, raw)
+    text = sum(len(line) for line in events.select(*EVENT_FIELDS).toJSON().collect())
+    assert sum(os.path.getsize(p) for p in glob.glob(os.path.join(raw, "*", "part-*"))) < text / 2
+    # Numbering the lines moves only the short table of blocks.
+    plan = raw_files.read_event_lines(spark, raw)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    plain = raw_files.read_event_files(spark, raw, numbered=False)
+    assert _rows(plain) == _rows(raw_files.read_event_files(spark, raw).drop("source_file", "line_no"))
+
+
+def test_events_are_deduplicated_in_one_shuffle(spark, odd_dir):
+    from cartlens.operators import quality
+
+    plan = quality.deduplicated_activity(activity(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
