@@ -49,14 +49,17 @@ def deduplicated_activity(events: DataFrame) -> DataFrame:
 
     Lines read twice are copies; a file landed twice as '<file>.1' repeats the
     original's lines. The copy from the original file is preferred; the
-    suffix is removed from source_file.
+    suffix is removed from source_file. Rows are dealt out once, in the order
+    of their files, before they are compared. The result keeps that order, so
+    each part of it holds few landing days and can be written as it is.
     """
     base = F.regexp_replace("source_file", r"\.1$", "")
     cols = events.columns
     rest = [c for c in cols if c not in ("source_file", "line_no")]
     ranked = events.withColumn("_base", base).withColumn("_is_copy", F.col("source_file") != F.col("_base"))
     return (
-        ranked.groupBy("_base", "line_no")
+        ranked.repartitionByRange("_base", "line_no")
+        .groupBy("_base", "line_no")
         .agg(F.min(F.struct("_is_copy", *rest)).alias("_r"))
         .select(F.col("_base").alias("source_file"), "line_no", *[F.col("_r." + c).alias(c) for c in rest])
         .select(*cols)
