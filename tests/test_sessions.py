@@ -41,3 +41,8 @@ def test_boundaries(spark):
     ]
     got = [(r.session_no, r.events, r.purchased) for r in sessions.sessionize(golden_events(spark, rows)).orderBy("session_no").collect()]
     assert got == [(1, 2, True), (2, 1, False), (3, 2, False), (4, 1, False)]
+
+
+def test_a_busy_account_is_cut_into_small_ranges(spark):
+    events = spark.range(900_000).select(F.lit("busy").alias("user_id"), F.timestamp_seconds(F.col("id") / 10).cast("timestamp_ntz").alias("timestamp"))
+    assert sessions.time_ranges(events).select("time_range").distinct().count() == 5
