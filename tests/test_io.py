@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import carts, daily, reports
 from cartlens.plans import insights, io
-from cartlens.schemas import ACTIVITY_COLUMNS, CUSTOMER_FIELDS, EVENT_FIELDS
+from cartlens.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, CUSTOMER_FIELDS, EVENT_FIELDS
 from cartlens.sources import published, raw_files
 from cartlens.sources.tables import activity, activity_landing, customer_landing, customers
 from tests.compare import normalise
@@ -247,8 +247,16 @@ def test_taking_customer_files_twice_adds_nothing(spark, odd_dir):
     assert spark.read.parquet(paths[0]).count() == len(first)
 
 
-def test_exported_events_take_little_room(spark, small_dir):
-    events = activity(spark, small_dir)
+def _made_up_events(spark, count):
+    made = spark.range(1, count + 1).select(
+        F.lit("2026-05-01").cast("date").alias("landing_date"), F.lit("raw/20260501/a.json").alias("source_file"),
+        F.col("id").alias("line_no"), F.concat(F.lit("user "), F.col("id") % 50).alias("user_id"), F.lit("cart-add").alias("activity_type"),
+    )
+    return spark.createDataFrame([], ACTIVITY_SCHEMA).unionByName(made, allowMissingColumns=True)
+
+
+def test_exported_events_take_little_room(spark):
+    events = _made_up_events(spark, 5_000)
     raw = os.path.join(tempfile.mkdtemp(prefix="raw-"), "raw")
     raw_files.write_event_files(events, raw)
     text = sum(len(line) for line in events.select(*EVENT_FIELDS).toJSON().collect())
@@ -260,8 +268,12 @@ def test_exported_events_take_little_room(spark, small_dir):
     assert _rows(plain) == _rows(raw_files.read_event_files(spark, raw).drop("source_file", "line_no"))
 
 
-def test_events_are_deduplicated_in_one_shuffle(spark, odd_dir):
+def test_events_are_deduplicated_in_one_shuffle(spark):
     from cartlens.operators import quality
 
-    plan = quality.deduplicated_activity(activity(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
+    events = _made_up_events(spark, 100)
+    again = events.withColumn("source_file", F.concat("source_file", F.lit(".1")))
+    once = quality.deduplicated_activity(events.unionByName(events).unionByName(again))
+    plan = once._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+    assert _rows(once) == _rows(events)
