@@ -277,3 +277,13 @@ def test_events_are_deduplicated_in_one_shuffle(spark):
     plan = once._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
     assert _rows(once) == _rows(events)
+
+
+def test_tables_can_be_published_from_the_tasks_that_hold_them(spark):
+    rows = spark.range(0, 400, 1, 4).select(F.expr("date'2026-05-01' + cast(id % 2 as int)").alias("landing_date"), "id")
+    days = io.all_landing_days(rows)
+    for regroup, files in ((False, 4), (True, 1)):
+        path = os.path.join(tempfile.mkdtemp(prefix="publish-"), "rows")
+        assert published.publish_days(rows, path, days, regroup=regroup) == []
+        assert spark.read.parquet(path).count() == 400
+        assert {len(glob.glob(os.path.join(path, f"landing_date={d}", "*.parquet"))) for d in days} == {files}
