@@ -65,3 +65,12 @@ def test_many_days_equal_union_of_single_days(spark, small_dir):
         one = reports.promotion_report(events.where(F.col("landing_date") == d), cust)
         separate = one if separate is None else separate.unionByName(one)
     assert _rows(together) == _rows(separate)
+
+
+def test_only_lines_with_a_reset_are_looked_up(spark):
+    rows = spark.createDataFrame(
+        [("a", "p", "cart-add", 1), ("a", "q", "cart-add", 2), ("a", "q", "cart-update", 3), ("b", "p", "cart-remove", None)],
+        "user_id string, product_id string, activity_type string, at int",
+    ).selectExpr("*", "timestamp_ntz'2026-05-01 10:00:00' + make_dt_interval(0, at) AS timestamp", "'f' AS source_file", "1L AS line_no")
+    state = carts._line_state(rows, ["user_id", "product_id"], ["timestamp"])
+    assert [(r.user_id, r.product_id) for r in state.collect()] == [("a", "q")]
