@@ -8,16 +8,19 @@ The running session number needs the user's events in order. An account with
 more events than one task should order is cut into time ranges of about that
 many events, however short these ranges are. Events are numbered within their
 range, and a short table of ranges carries the session count and the state at
-the boundary on to the next range.
+the boundary on to the next range. This table is broadcast, so events are
+shuffled once to be numbered.
 """
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.predicates import epoch_micros, is_cart_event, is_successful_checkout, safe_ratio
-from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy
+from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy, dealt_out
 from cartlens.sources.workspace import checkpoint_root
 
 ORDER = ["timestamp", "source_file", "line_no"]
@@ -31,31 +34,58 @@ def time_ranges(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataF
     """(user_id, second, time_range) for the seconds of users with more than ``policy.rows_per_task`` events.
 
     Each range holds about that many events. A single second is never cut.
+    Events are added up by hour first, so no task orders all seconds of a user.
+    There are few such users in any table, so they are broadcast.
     """
     heavy = events.groupBy("user_id").count().where(F.col("count") > policy.rows_per_task).select("user_id")
-    seconds = events.join(heavy, "user_id", "left_semi").groupBy("user_id", _second().alias("second")).agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("user_id").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    number = F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / policy.rows_per_task)
-    return seconds.select("user_id", "second", number.alias("time_range"))
+    seconds = (
+        events.join(F.broadcast(heavy), "user_id", "left_semi")
+        .groupBy("user_id", _second().alias("second"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("hour", F.floor(F.col("second") / 3600))
+    )
 
+    def earlier(*keys: str, by: str) -> Column:
+        before = Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("n").over(before), F.lit(0))
 
-def numbered_events(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Events of non-null user and time with ``session_no`` (1, 2, ... per user)."""
+    hours = seconds.groupBy("user_id", "hour").agg(F.sum("n").alias("n"))
+    hours = hours.select("user_id", "hour", earlier("user_id", by="hour").alias("before"))
+    in_hour = seconds.withColumn("in_hour", earlier("user_id", "hour", by="second"))
+    number = F.floor((F.col("before") + F.col("in_hour")) / policy.rows_per_task)
+    return in_hour.join(hours, ["user_id", "hour"]).select("user_id", "second", number.alias("time_range"))
+
+
+def _in_ranges(rows: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
+    """``rows`` with the columns of their time range; there is a range for every ``policy.rows_per_task`` events at most."""
+    found = F.broadcast(ranges.withColumnRenamed("user_id", "_user"))
+    within = (F.col("user_id") == F.col("_user")) & _second().between(F.col("_from"), F.col("_until"))
+    return rows.join(found, within, how).drop("_user", "_from", "_until")
+
+
+def _numbered(events: DataFrame, policy: SkewPolicy) -> tuple[DataFrame, int]:
+    """The events of :func:`numbered_events` with their ``_range``, by which they are dealt out, and their number."""
     checkpoint_root(events.sparkSession)
     rows = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-    cuts = time_ranges(rows, policy).withColumnsRenamed({"second": "_second", "time_range": "_range"}).checkpoint()
+    count = rows.count()
+    cuts = (
+        time_ranges(rows, policy)
+        .groupBy("user_id", F.col("time_range").alias("_range"))
+        .agg(F.min("second").alias("_from"), F.max("second").alias("_until"))
+        .checkpoint()
+    )
     login = F.coalesce(F.col("activity_type") == "login", F.lit(False))
     ender = F.coalesce(F.col("activity_type") == "logout", F.lit(False)) | is_successful_checkout()
     in_range = Window.partitionBy("user_id", "_range").orderBy(*ORDER)
 
     def starts(of: DataFrame) -> DataFrame:
         """Whether a session starts at each event, as far as its range tells; ``_after`` is null at the range's first event."""
-        after = of.withColumn("_after", F.lag(ender).over(in_range))
+        after = dealt_out(of, count, ["user_id", "_range"], policy).withColumn("_after", F.lag(ender).over(in_range))
         return after.withColumn("_start", (login | F.coalesce("_after", F.lit(False))).cast("int"))
 
     # Only the events of users with several ranges are read twice.
     ranges = (
-        starts(rows.withColumn("_second", _second()).join(cuts, ["user_id", "_second"]))
+        starts(_in_ranges(rows, cuts, "inner"))
         .groupBy("user_id", "_range")
         .agg(
             F.sum("_start").alias("_starts"),
@@ -67,32 +97,46 @@ def numbered_events(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> D
     # A range's first event starts a session after an ender or as the user's first, unless it already counts as a login.
     first = (F.coalesce(F.lag("_ends").over(of_user), F.lit(True)) & ~F.col("_opens")).cast("int")
     before = F.coalesce(F.sum(F.col("_starts") + F.col("_first")).over(of_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = ranges.withColumn("_first", first).select("user_id", "_range", (before + F.col("_first")).alias("_offset")).checkpoint()
+    offsets = ranges.withColumn("_first", first).select("user_id", "_range", (before + F.col("_first")).alias("_offset"))
+    cuts = cuts.join(offsets, ["user_id", "_range"]).checkpoint()
 
     running = F.sum("_start").over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     opens = F.first(login).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole_user = F.when(opens, 0).otherwise(1)
-    return (
-        starts(rows.withColumn("_second", _second()).join(cuts, ["user_id", "_second"], "left"))
+    numbered = (
+        starts(_in_ranges(rows, cuts, "left"))
         .select("*", running.alias("_running"), whole_user.alias("_whole"))
-        .join(offsets, ["user_id", "_range"], "left")
         .withColumn("session_no", (F.coalesce("_offset", "_whole") + F.col("_running")).cast("bigint"))
-        .select(*events.columns, "session_no")
+        .select(*events.columns, "_range", "session_no")
     )
+    return numbered, count
+
+
+def numbered_events(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Events of non-null user and time with ``session_no`` (1, 2, ... per user)."""
+    return _numbered(events, policy)[0].drop("_range")
+
+
+def _by_session(events: DataFrame, policy: SkewPolicy, totals: dict[str, tuple[Column, Callable[[str], Column]]]) -> DataFrame:
+    """One row per session; each total has an aggregate for its events within a time range, and one that adds these up."""
+    session = ["user_id", "session_no"]
+    numbered, count = _numbered(events, policy)
+    parts = numbered.groupBy(*session, "_range").agg(*[of_range.alias(name) for name, (of_range, _) in totals.items()])
+    return dealt_out(parts, count, session, policy).groupBy(*session).agg(*[add(name).alias(name) for name, (_, add) in totals.items()])
 
 
 def sessionize(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row per rebuilt session: start, end, events, cart events and whether it holds a purchase."""
-    return (
-        numbered_events(events, policy)
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("timestamp").alias("session_start"),
-            F.max("timestamp").alias("session_end"),
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(is_cart_event()).alias("cart_events"),
-            F.bool_or(is_successful_checkout()).alias("purchased"),
-        )
+    return _by_session(
+        events,
+        policy,
+        {
+            "session_start": (F.min("timestamp"), F.min),
+            "session_end": (F.max("timestamp"), F.max),
+            "events": (F.count(F.lit(1)), F.sum),
+            "cart_events": (F.count_if(is_cart_event()), F.sum),
+            "purchased": (F.bool_or(is_successful_checkout()), F.bool_or),
+        },
     )
 
 

@@ -46,3 +46,19 @@ def test_boundaries(spark):
 def test_a_busy_account_is_cut_into_small_ranges(spark):
     events = spark.range(900_000).select(F.lit("busy").alias("user_id"), F.timestamp_seconds(F.col("id") / 10).cast("timestamp_ntz").alias("timestamp"))
     assert sessions.time_ranges(events).select("time_range").distinct().count() == 5
+
+
+def test_tasks_grow_with_the_events(spark, odd_dir):
+    events = activity(spark, odd_dir)
+    policy = SkewPolicy(rows_per_task=50, shuffled_rows=100)
+    known = events.where("user_id is not null and timestamp is not null").count()
+    for found, whole in ((sessions.sessionize(events, policy), sessions.sessionize(events)),):
+        assert found.rdd.getNumPartitions() == -(-known // 100) > 8
+        assert normalise([tuple(r) for r in found.collect()]) == normalise([tuple(r) for r in whole.collect()])
+
+
+def test_busy_accounts_are_found_without_moving_their_events(spark):
+    """The events of one account are counted where they are read, not gathered in one task."""
+    events = spark.range(1000).select(F.lit("busy").alias("user_id"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("timestamp"))
+    plan = sessions.time_ranges(events, SkewPolicy(rows_per_task=100))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and all("broadcast" in line for line in plan.splitlines() if "LeftSemi" in line)

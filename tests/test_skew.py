@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cartlens.operators import carts, reports
-from cartlens.operators.skew import SkewPolicy, hot_keys, salted_join
+from cartlens.operators.skew import SkewPolicy, dealt_out, hot_keys, salted_join
 from cartlens.sources.tables import activity, customers
 from tests.compare import normalise
 
@@ -37,6 +37,12 @@ def test_salted_join_keeps_every_row(spark):
     assert _rows(salted.select("k", "v", "name")) == _rows(plain.select("k", "v", "name"))
 
 
+def test_tasks_grow_with_the_table(spark):
+    rows = spark.range(1000)
+    assert dealt_out(rows, 1000, ["id"], SkewPolicy(shuffled_rows=20)).rdd.getNumPartitions() == 50
+    assert dealt_out(rows, 1000, ["id"], SkewPolicy(shuffled_rows=200)) is rows
+
+
 def test_reports_equal_with_forced_salting(spark, odd_dir):
     events = activity(spark, odd_dir)
     cust = customers(spark, odd_dir)
