@@ -150,14 +150,16 @@ def session_abandonment(events: DataFrame) -> DataFrame:
     )
 
 
-def checkout_latencies(events: DataFrame) -> DataFrame:
+def checkout_latencies(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per session with a cart-add before its first successful checkout: seconds from the first add to it."""
-    numbered = numbered_events(events)
-    ts = F.col("timestamp")
     add = F.coalesce(F.col("activity_type") == "cart-add", F.lit(False))
-    firsts = numbered.groupBy("user_id", "session_no").agg(
-        F.min(F.when(is_successful_checkout(), F.struct(*ORDER))).alias("_checkout"),
-        F.min(F.when(add, F.struct(*ORDER))).alias("_add"),
+    firsts = _by_session(
+        events,
+        policy,
+        {
+            "_checkout": (F.min(F.when(is_successful_checkout(), F.struct(*ORDER))), F.min),
+            "_add": (F.min(F.when(add, F.struct(*ORDER))), F.min),
+        },
     )
     return firsts.where(F.col("_add").isNotNull() & F.col("_checkout").isNotNull() & (F.col("_add") < F.col("_checkout"))).select(
         "user_id",

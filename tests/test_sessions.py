@@ -52,7 +52,8 @@ def test_tasks_grow_with_the_events(spark, odd_dir):
     events = activity(spark, odd_dir)
     policy = SkewPolicy(rows_per_task=50, shuffled_rows=100)
     known = events.where("user_id is not null and timestamp is not null").count()
-    for found, whole in ((sessions.sessionize(events, policy), sessions.sessionize(events)),):
+    sessionized, latencies = sessions.sessionize(events, policy), sessions.checkout_latencies(events, policy)
+    for found, whole in ((sessionized, sessions.sessionize(events)), (latencies, sessions.checkout_latencies(events))):
         assert found.rdd.getNumPartitions() == -(-known // 100) > 8
         assert normalise([tuple(r) for r in found.collect()]) == normalise([tuple(r) for r in whole.collect()])
 
