@@ -16,7 +16,7 @@ from cartlens.operators.carts import (
     flagged_rows,
 )
 from cartlens.operators.daily import DailyCarts
-from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join
+from cartlens.operators.skew import DEFAULT_POLICY, SkewPolicy, hot_keys, salted_join, total_rows
 from cartlens.schemas import CUSTOMER_FIELDS, ENRICHED_COLUMNS, TOTAL_MONEY
 from cartlens.sources.workspace import checkpoint_root
 
@@ -136,6 +136,8 @@ def enriched_events(
         "inner",
         hot_keys(summary, keys, "rows", policy),
         ROW_ID,
+        count=total_rows(summary, "rows"),
+        policy=policy,
     )
     out = joined.select(*ENRICHED_COLUMNS, *(["last_checkout"] if with_flag else []))
     if with_flag:

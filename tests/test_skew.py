@@ -43,6 +43,16 @@ def test_tasks_grow_with_the_table(spark):
     assert dealt_out(rows, 1000, ["id"], SkewPolicy(shuffled_rows=200)) is rows
 
 
+def test_cart_rows_of_a_large_table_meet_their_carts_in_more_tasks(spark, odd_dir):
+    events = activity(spark, odd_dir)
+    policy = SkewPolicy(shuffled_rows=100)
+    for scope in ("day", "all"):
+        few, many = (carts.abandoned_events(events, scope, policy=p) for p in (SkewPolicy(), policy))
+        known = events.where("user_id is not null").count()
+        assert many.rdd.getNumPartitions() == -(-known // 100) > 8
+        assert _rows(many) == _rows(few)
+
+
 def test_reports_equal_with_forced_salting(spark, odd_dir):
     events = activity(spark, odd_dir)
     cust = customers(spark, odd_dir)
