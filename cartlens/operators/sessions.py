@@ -14,7 +14,7 @@ shuffled once to be numbered.
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,50 +30,58 @@ def _second() -> Column:
     return F.floor(epoch_micros("timestamp") / 1_000_000)
 
 
-def time_ranges(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
-    """(user_id, second, time_range) for the seconds of users with more than ``policy.rows_per_task`` events.
+def time_ranges(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """(keys, second, time_range) for the seconds of users with more than ``policy.rows_per_task`` events.
 
     Each range holds about that many events. A single second is never cut.
     Events are added up by hour first, so no task orders all seconds of a user.
-    There are few such users in any table, so they are broadcast.
+    There are few such users in any table, so they are broadcast. Other ``keys``
+    than the user, such as those of a daily cart, are cut in the same way.
     """
-    heavy = events.groupBy("user_id").count().where(F.col("count") > policy.rows_per_task).select("user_id")
+    heavy = events.groupBy(*keys).count().where(F.col("count") > policy.rows_per_task).select(*keys)
     seconds = (
-        events.join(F.broadcast(heavy), "user_id", "left_semi")
-        .groupBy("user_id", _second().alias("second"))
+        events.join(F.broadcast(heavy), [*keys], "left_semi")
+        .groupBy(*keys, _second().alias("second"))
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("hour", F.floor(F.col("second") / 3600))
     )
 
-    def earlier(*keys: str, by: str) -> Column:
-        before = Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    def earlier(*within: str, by: str) -> Column:
+        before = Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("n").over(before), F.lit(0))
 
-    hours = seconds.groupBy("user_id", "hour").agg(F.sum("n").alias("n"))
-    hours = hours.select("user_id", "hour", earlier("user_id", by="hour").alias("before"))
-    in_hour = seconds.withColumn("in_hour", earlier("user_id", "hour", by="second"))
+    hours = seconds.groupBy(*keys, "hour").agg(F.sum("n").alias("n"))
+    hours = hours.select(*keys, "hour", earlier(*keys, by="hour").alias("before"))
+    in_hour = seconds.withColumn("in_hour", earlier(*keys, "hour", by="second"))
     number = F.floor((F.col("before") + F.col("in_hour")) / policy.rows_per_task)
-    return in_hour.join(hours, ["user_id", "hour"]).select("user_id", "second", number.alias("time_range"))
+    return in_hour.join(hours, [*keys, "hour"]).select(*keys, "second", number.alias("time_range"))
 
 
-def _in_ranges(rows: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
+def range_bounds(events: DataFrame, policy: SkewPolicy = DEFAULT_POLICY, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The :func:`time_ranges` as a stored table (keys, _range, _from, _until), with the first and last second of each."""
+    checkpoint_root(events.sparkSession)
+    return (
+        time_ranges(events, policy, keys)
+        .groupBy(*keys, F.col("time_range").alias("_range"))
+        .agg(F.min("second").alias("_from"), F.max("second").alias("_until"))
+        .checkpoint()
+    )
+
+
+def in_ranges(rows: DataFrame, ranges: DataFrame, how: str, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """``rows`` with the columns of their time range; there is a range for every ``policy.rows_per_task`` events at most."""
-    found = F.broadcast(ranges.withColumnRenamed("user_id", "_user"))
-    within = (F.col("user_id") == F.col("_user")) & _second().between(F.col("_from"), F.col("_until"))
-    return rows.join(found, within, how).drop("_user", "_from", "_until")
+    found = F.broadcast(ranges.withColumnsRenamed({k: "_of_" + k for k in keys}))
+    within = _second().between(F.col("_from"), F.col("_until"))
+    for k in keys:
+        within = within & (F.col(k) == F.col("_of_" + k))
+    return rows.join(found, within, how).drop("_from", "_until", *["_of_" + k for k in keys])
 
 
 def _numbered(events: DataFrame, policy: SkewPolicy) -> tuple[DataFrame, int]:
     """The events of :func:`numbered_events` with their ``_range``, by which they are dealt out, and their number."""
-    checkpoint_root(events.sparkSession)
     rows = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
     count = rows.count()
-    cuts = (
-        time_ranges(rows, policy)
-        .groupBy("user_id", F.col("time_range").alias("_range"))
-        .agg(F.min("second").alias("_from"), F.max("second").alias("_until"))
-        .checkpoint()
-    )
+    cuts = range_bounds(rows, policy)
     login = F.coalesce(F.col("activity_type") == "login", F.lit(False))
     ender = F.coalesce(F.col("activity_type") == "logout", F.lit(False)) | is_successful_checkout()
     in_range = Window.partitionBy("user_id", "_range").orderBy(*ORDER)
@@ -85,7 +93,7 @@ def _numbered(events: DataFrame, policy: SkewPolicy) -> tuple[DataFrame, int]:
 
     # Only the events of users with several ranges are read twice.
     ranges = (
-        starts(_in_ranges(rows, cuts, "inner"))
+        starts(in_ranges(rows, cuts, "inner"))
         .groupBy("user_id", "_range")
         .agg(
             F.sum("_start").alias("_starts"),
@@ -104,7 +112,7 @@ def _numbered(events: DataFrame, policy: SkewPolicy) -> tuple[DataFrame, int]:
     opens = F.first(login).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole_user = F.when(opens, 0).otherwise(1)
     numbered = (
-        starts(_in_ranges(rows, cuts, "left"))
+        starts(in_ranges(rows, cuts, "left"))
         .select("*", running.alias("_running"), whole_user.alias("_whole"))
         .withColumn("session_no", (F.coalesce("_offset", "_whole") + F.col("_running")).cast("bigint"))
         .select(*events.columns, "_range", "session_no")

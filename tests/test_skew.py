@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cartlens.operators import carts, reports
+from cartlens.operators import carts, orders, reports
 from cartlens.operators.skew import SkewPolicy, dealt_out, hot_keys, salted_join
 from cartlens.sources.tables import activity, customers
 from tests.compare import normalise
@@ -90,3 +90,19 @@ def test_only_lines_with_a_reset_are_looked_up(spark):
     ).selectExpr("*", "timestamp_ntz'2026-05-01 10:00:00' + make_dt_interval(0, at) AS timestamp", "'f' AS source_file", "1L AS line_no")
     state = carts._line_state(rows, ["user_id", "product_id"], ["timestamp"])
     assert [(r.user_id, r.product_id) for r in state.collect()] == [("a", "q")]
+
+
+def test_purchases_of_a_busy_account_are_found_across_its_time_ranges(spark, odd_dir):
+    events = activity(spark, odd_dir)
+    cut = orders.purchased_lines(events, SkewPolicy(rows_per_task=3, shuffled_rows=200))
+    assert _rows(cut) == _rows(orders.purchased_lines(events))
+
+
+def test_lines_without_salts_are_shuffled_once(spark):
+    rows = spark.range(10).selectExpr(
+        "'a' AS user_id", "'p' AS product_id", "if(id = 4, 'cart-update', 'cart-add') AS activity_type", "1L AS quantity", "1.5BD AS cart_price",
+        "timestamp_ntz'2026-05-01 10:00:00' + make_dt_interval(0, 0, int(id)) AS timestamp", "'f' AS source_file", "id AS line_no",
+    )
+    totals = carts.line_totals(rows, ["user_id"])
+    assert [r.final_quantity for r in totals.collect()] == [6]
+    assert totals._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
