@@ -59,6 +59,18 @@ def golden_events(spark: SparkSession, rows=EVENTS, day: dt.date = DAY, file: st
     return spark.createDataFrame(event_tuples(rows, day, file), ACTIVITY_SCHEMA)
 
 
+def busy_events(spark: SparkSession, count: int = 900) -> DataFrame:
+    """A day on which one account has half of the events; they go through all steps from login to logout."""
+    steps = ["login", "cart-add", "cart-add", "cart-update", "checkout", "cart-add", "cart-remove", "cart-add", "logout"]
+    rows = []
+    for i in range(count):
+        user = "busy" if i % 2 else f"u{i % 14}"
+        kind = steps[i // 14 % 9]
+        product = f"p{i % 3}" if kind.startswith("cart") else None
+        rows.append((i, f"{i // 60:02d}:{i % 60:02d}", user, kind, "success", product, product and i % 4, product and "1.50", None))
+    return golden_events(spark, rows)
+
+
 def event_tuples(rows, day: dt.date = DAY, file: str = FILE) -> list[tuple]:
     """Activity-table tuples of (line, HH:MM, user, type, status, product, quantity, price, reason) rows."""
     data = []

@@ -8,7 +8,7 @@ from cartlens.operators import sessions
 from cartlens.operators.skew import SkewPolicy
 from cartlens.sources.tables import activity
 from tests.compare import normalise
-from tests.golden import golden_events
+from tests.golden import busy_events, golden_events
 
 
 def test_cutting_users_does_not_change_sessions(spark, odd_dir):
@@ -48,13 +48,12 @@ def test_a_busy_account_is_cut_into_small_ranges(spark):
     assert sessions.time_ranges(events).select("time_range").distinct().count() == 5
 
 
-def test_tasks_grow_with_the_events(spark, odd_dir):
-    events = activity(spark, odd_dir)
-    policy = SkewPolicy(rows_per_task=50, shuffled_rows=100)
-    known = events.where("user_id is not null and timestamp is not null").count()
+def test_tasks_grow_with_the_events(spark):
+    events = busy_events(spark, 900)
+    policy = SkewPolicy(rows_per_task=50, shuffled_rows=50)
     sessionized, latencies = sessions.sessionize(events, policy), sessions.checkout_latencies(events, policy)
     for found, whole in ((sessionized, sessions.sessionize(events)), (latencies, sessions.checkout_latencies(events))):
-        assert found.rdd.getNumPartitions() == -(-known // 100) > 8
+        assert found.rdd.getNumPartitions() == 18
         assert normalise([tuple(r) for r in found.collect()]) == normalise([tuple(r) for r in whole.collect()])
 
 

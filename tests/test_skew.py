@@ -8,6 +8,7 @@ from cartlens.operators import carts, orders, reports
 from cartlens.operators.skew import SkewPolicy, dealt_out, hot_keys, salted_join
 from cartlens.sources.tables import activity, customers
 from tests.compare import normalise
+from tests.golden import busy_events
 
 # Tiny thresholds so that every busy cart and line is treated as hot.
 FORCED = SkewPolicy(rows_per_task=3)
@@ -43,13 +44,12 @@ def test_tasks_grow_with_the_table(spark):
     assert dealt_out(rows, 1000, ["id"], SkewPolicy(shuffled_rows=200)) is rows
 
 
-def test_cart_rows_of_a_large_table_meet_their_carts_in_more_tasks(spark, odd_dir):
-    events = activity(spark, odd_dir)
-    policy = SkewPolicy(shuffled_rows=100)
+def test_cart_rows_of_a_large_table_meet_their_carts_in_more_tasks(spark):
+    events = busy_events(spark, 900)
+    policy = SkewPolicy(shuffled_rows=50)
     for scope in ("day", "all"):
         few, many = (carts.abandoned_events(events, scope, policy=p) for p in (SkewPolicy(), policy))
-        known = events.where("user_id is not null").count()
-        assert many.rdd.getNumPartitions() == -(-known // 100) > 8
+        assert many.rdd.getNumPartitions() == 18
         assert _rows(many) == _rows(few)
 
 
@@ -92,9 +92,10 @@ def test_only_lines_with_a_reset_are_looked_up(spark):
     assert [(r.user_id, r.product_id) for r in state.collect()] == [("a", "q")]
 
 
-def test_purchases_of_a_busy_account_are_found_across_its_time_ranges(spark, odd_dir):
-    events = activity(spark, odd_dir)
-    cut = orders.purchased_lines(events, SkewPolicy(rows_per_task=3, shuffled_rows=200))
+def test_purchases_of_a_busy_account_are_found_across_its_time_ranges(spark):
+    events = busy_events(spark, 900)
+    cut = orders.purchased_lines(events, SkewPolicy(rows_per_task=3, shuffled_rows=50))
+    assert cut.count() > 100
     assert _rows(cut) == _rows(orders.purchased_lines(events))
 
 
