@@ -53,6 +53,15 @@ def test_cart_rows_of_a_large_table_meet_their_carts_in_more_tasks(spark):
         assert _rows(many) == _rows(few)
 
 
+def test_rows_of_many_lines_meet_their_resets_in_more_tasks(spark):
+    events = busy_events(spark, 900)
+    for scope in ("day", "all"):
+        rows = carts.abandoned_rows(events, scope, policy=SkewPolicy(rows_per_task=100))
+        few, many = (carts.open_cart_lines(rows, scope, p) for p in (SkewPolicy(), SkewPolicy(shuffled_rows=5)))
+        assert many.rdd.getNumPartitions() == -(-rows.where("product_id is not null").count() // 5) > 8
+        assert _rows(many) == _rows(few) != []
+
+
 def test_reports_equal_with_forced_salting(spark, odd_dir):
     events = activity(spark, odd_dir)
     cust = customers(spark, odd_dir)
